@@ -20,7 +20,7 @@ from threatlake.operators.dedup import last_in_feed
 def answer_intervals(answers: DataFrame, key: str) -> DataFrame:
     """Last answer per (key, run_date) plus ``valid_to``: the key's next answered day."""
     daily = last_in_feed(answers, [key, "run_date"])
-    w = Window.partitionBy(key).orderBy("run_date")
+    w = Window.partitionBy(key).orderBy("valid_from")
     return (daily.withColumnRenamed("run_date", "valid_from")
             .withColumn("valid_to", F.lead("valid_from").over(w)))
 
@@ -29,11 +29,11 @@ def asof_join(requests: DataFrame, req_key: str, req_date: str, answers: DataFra
               ans_key: str, columns: Sequence[str], prefix: str = "") -> DataFrame:
     """Left-join to each request the latest answer with the same key landed on or before
     ``req_date``.  Adds ``columns`` of the answer (renamed with ``prefix``) and a boolean
-    ``<prefix>found``."""
+    ``<prefix>answered``."""
     iv = answer_intervals(answers, ans_key).select(
         F.col(ans_key).alias("_ak"), "valid_from", "valid_to",
-        *[F.col(c).alias(prefix + c) for c in columns], F.lit(True).alias(prefix + "found"))
+        *[F.col(c).alias(prefix + c) for c in columns], F.lit(True).alias(prefix + "answered"))
     cond = ((F.col(req_key) == F.col("_ak")) & (F.col("valid_from") <= F.col(req_date))
             & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col(req_date))))
     out = requests.join(iv, cond, "left").drop("_ak", "valid_from", "valid_to")
-    return out.withColumn(prefix + "found", F.coalesce(F.col(prefix + "found"), F.lit(False)))
+    return out.withColumn(prefix + "answered", F.coalesce(F.col(prefix + "answered"), F.lit(False)))

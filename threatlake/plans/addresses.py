@@ -82,7 +82,7 @@ def enriched_ips_table(t: Tables) -> DataFrame:
     m = asof_join(m, "ip_address", "run_date", t.reputation, "target", ["classification"],
                   prefix="_r_")
     m = _flag_blocklisted(t, m)
-    m = techniques(m, F.col("malware"), t.items("label_dims"), "techniques")
+    m = techniques(m, F.col("malware"), t.land.raw("label_dims"), "techniques")
     return m.select(
         "period_end", "ip_address", "status", "malware",
         F.when(F.coalesce(F.col("_g_country"), F.lit("")) != "", F.col("_g_country"))
@@ -91,7 +91,7 @@ def enriched_ips_table(t: Tables) -> DataFrame:
         F.col("_g_asn").alias("asn"),
         F.coalesce(F.col("_x_ports"), F.array().cast("array<bigint>")).alias("ports"),
         F.coalesce(F.col("_x_vulns"), F.array().cast("array<string>")).alias("known_cves"),
-        F.col("_x_found").alias("has_exposure"),
+        F.col("_x_answered").alias("has_exposure"),
         F.col("_r_classification").alias("reputation"), "blocklisted", "techniques")
 
 
@@ -120,7 +120,7 @@ def top_countries_table(t: Tables, n: int = 10) -> DataFrame:
     totals = counts.groupBy("period_end").agg(F.sum("count").alias("_total"))
     ranked = top_n(counts.join(totals, "period_end"), ["period_end"],
                    [F.col("count").desc(), F.col("country").asc()], n)
-    named = country_names(ranked, "country", t.items("label_dims"), "country_name")
+    named = country_names(ranked, "country", t.land.raw("label_dims"), "country_name")
     return named.select("period_end", "rank", "country", "country_name", "count",
                         share_pct(F.col("count"), F.col("_total")).alias("share"))
 
@@ -176,7 +176,7 @@ def cross_confirmed_ips(spark: SparkSession, root: str) -> DataFrame:
     m = asof_join(m, "ip_address", "run_date", t.reputation, "target", ["classification"],
                   prefix="_r_")
     m = _flag_blocklisted(t, m)
-    signals = (F.col("blocklisted").cast("int") + F.col("_x_found").cast("int")
+    signals = (F.col("blocklisted").cast("int") + F.col("_x_answered").cast("int")
                + F.coalesce(F.col("_r_classification") == "malicious", F.lit(False)).cast("int"))
     return m.groupBy("period_end").agg(F.count_if(signals >= 2).alias("confirmed"),
                                        F.count(F.lit(1)).alias("total"))

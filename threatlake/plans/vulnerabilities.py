@@ -73,7 +73,7 @@ def cwe_distribution_table(t: Tables) -> DataFrame:
     totals = counts.groupBy("period_end").agg(F.sum("count").alias("_total"))
     ranked = top_n(counts.join(totals, "period_end"), ["period_end"],
                    [F.col("count").desc(), F.col("cwe").asc()], None)
-    named = cwe_names(ranked, "cwe", t.items("label_dims"), "name")
+    named = cwe_names(ranked, "cwe", t.land.raw("label_dims"), "name")
     return named.select("period_end", "rank", "cwe", "name", "count",
                         share_pct(F.col("count"), F.col("_total")).alias("share"))
 
