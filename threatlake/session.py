@@ -14,7 +14,8 @@ from pyspark.sql import SparkSession
 
 def build_session(master: str | None = None, app_name: str = "threatlake",
                   shuffle_partitions: int | None = None,
-                  driver_memory: str | None = None) -> SparkSession:
+                  driver_memory: str | None = None,
+                  checkpoint: str | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect.
 
     Adaptive execution stays on: it coalesces small shuffle partitions, turns joins with a
@@ -33,6 +34,10 @@ def build_session(master: str | None = None, app_name: str = "threatlake",
     if driver_memory:
         # Only takes effect when this call starts the JVM (local runs and tests).
         builder = builder.config("spark.driver.memory", driver_memory)
+    if checkpoint:
+        # Shared folder for checkpoints and written intermediate tables; on a cluster the
+        # deployment sets it, so only local runs and tests pass one here.
+        builder = builder.config("spark.checkpoint.dir", checkpoint)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
@@ -46,14 +51,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     On a cluster this setting must point at shared storage.  When it is unset (local runs
     and tests) a fresh folder is created and registered for this session only.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    current = spark.sparkContext.getCheckpointDir()
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
+        if not current:
+            spark.sparkContext.setCheckpointDir(configured)
         return configured
-    current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    # Unset: a local run.  The static setting cannot change at runtime, so register a
+    # fresh folder with the context for this session only.
     path = tempfile.mkdtemp(prefix="threatlake-ckpt-", dir=os.environ.get("TMPDIR", "/tmp"))
-    spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
     return path
