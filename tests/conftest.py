@@ -7,9 +7,14 @@ from __future__ import annotations
 
 import os
 import sys
+import time
 
 import pytest
 
+# Collected timestamps are shown in the process zone; pin it so they read as UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 

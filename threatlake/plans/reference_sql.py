@@ -1,8 +1,268 @@
 """DuckDB SQL stating what some queries return, over the landed tables as views.
 
-Each constant is named for what it computes; tests compare the Spark query with it.
+Each constant is one self-contained statement over views named like the landed tables
+(``cve_feed``, ``kev_feed``, ...).  They restate the rules independently of the Spark
+plans so tests can compare the two; they are not used by any job.
+
+Times: the feed time text is checked against the accepted shape, then cast with an explicit
+offset (naive and `` UTC`` text is UTC) and returned as naive UTC timestamps.
 """
 
 from __future__ import annotations
 
-ALL: dict[str, str] = {}
+# Accepted feed time text: date, optional clock and fraction, optional zone.
+_TIME_SHAPE = r"(\d{4}-\d{2}-\d{2})([ T](\d{2}:\d{2}:\d{2})(\.\d+)?)?(Z| UTC|[+-]\d{2}:\d{2})?"
+
+
+def _ts(text: str) -> str:
+    """SQL expression: feed time text -> naive UTC timestamp, null when invalid."""
+    return (
+        f"(CASE WHEN regexp_full_match({text}, '{_TIME_SHAPE}') THEN timezone('UTC', try_cast("
+        f"regexp_extract({text}, '^(\\d{{4}}-\\d{{2}}-\\d{{2}})', 1) || ' ' || "
+        f"coalesce(nullif(regexp_extract({text}, '^.{{10}}[ T](\\d{{2}}:\\d{{2}}:\\d{{2}})', 1), ''), "
+        f"'00:00:00') || regexp_extract({text}, '^.{{10}}[ T].{{8}}(\\.\\d+)', 1) || "
+        f"CASE WHEN regexp_matches({text}, '[+-]\\d{{2}}:\\d{{2}}$') THEN right({text}, 6) "
+        f"ELSE '+00:00' END AS TIMESTAMPTZ)) END)")
+
+
+def _round(x: str, decimals: int = 1) -> str:
+    """Round half to even on the exact binary value, as a double."""
+    return f"CAST(printf('%.{decimals}f', {x}) AS DOUBLE)"
+
+
+def _whole_days(start: str, end: str) -> str:
+    return f"CAST(trunc((epoch_us({end}) - epoch_us({start})) / 86400000000.0) AS BIGINT)"
+
+
+def _landed(table: str) -> str:
+    """One row per landed item with its UTC run date and feed-order columns."""
+    return (f"SELECT *, CAST(timezone('UTC', fetched_at) AS DATE) AS run_date, "
+            f"timezone('UTC', fetched_at) AS landed_at FROM {table} "
+            f"QUALIFY row_number() OVER (PARTITION BY fetch_id, pos ORDER BY fetched_at) = 1")
+
+
+def _runs(table: str) -> str:
+    return (f"SELECT DISTINCT CAST(CAST(timezone('UTC', fetched_at) AS DATE) AS TIMESTAMP) "
+            f"AS period_end FROM {table}")
+
+
+_CVE_ID = "^CVE-[0-9]{4}-[0-9]{4,}$"
+
+KEV_RECORDS = f"""
+WITH items AS ({_landed('kev_feed')}),
+typed AS (
+  SELECT fetch_id, pos, run_date, landed_at, cveID AS cve_id, vendorProject AS vendor_project,
+         product, vulnerabilityName AS vulnerability_name, {_ts('dateAdded')} AS date_added,
+         shortDescription AS short_description, requiredAction AS required_action,
+         {_ts('dueDate')} AS due_date, knownRansomwareCampaignUse AS known_ransomware_campaign_use
+  FROM items)
+SELECT fetch_id, pos, run_date, cve_id, vendor_project, product, vulnerability_name, date_added,
+       short_description, required_action, due_date, known_ransomware_campaign_use
+FROM typed
+WHERE regexp_matches(cve_id, '{_CVE_ID}') AND date_added IS NOT NULL AND due_date IS NOT NULL
+  AND known_ransomware_campaign_use IN ('Known', 'Unknown')
+"""
+
+_PERIOD_KEV = f"""
+items AS ({_landed('kev_feed')}),
+kev AS (
+  SELECT fetch_id, pos, run_date, landed_at, cveID AS cve_id, vendorProject AS vendor_project,
+         product, {_ts('dateAdded')} AS date_added, {_ts('dueDate')} AS due_date,
+         knownRansomwareCampaignUse AS known_ransomware_campaign_use
+  FROM items),
+valid AS (
+  SELECT * FROM kev
+  WHERE regexp_matches(cve_id, '{_CVE_ID}') AND date_added IS NOT NULL AND due_date IS NOT NULL
+    AND known_ransomware_campaign_use IN ('Known', 'Unknown')),
+kev_runs AS ({_runs('kev_feed')}),
+period_kev AS (
+  SELECT r.period_end, f.cve_id, f.vendor_project, f.product, f.date_added, f.due_date,
+         f.known_ransomware_campaign_use
+  FROM kev_runs r
+  JOIN (SELECT * FROM valid QUALIFY row_number() OVER (
+          PARTITION BY cve_id ORDER BY landed_at, fetch_id, pos) = 1) f
+    ON f.run_date <= CAST(r.period_end AS DATE)
+   AND f.date_added BETWEEN r.period_end - INTERVAL 7 DAY AND r.period_end)
+"""
+
+PERIOD_KEV = f"""
+WITH {_PERIOD_KEV}
+SELECT * FROM period_kev
+"""
+
+REMEDIATION_WINDOW = f"""
+WITH {_PERIOD_KEV}
+SELECT r.period_end, count(k.cve_id) AS rows,
+       {_round(f"avg({_whole_days('k.date_added', 'k.due_date')})")} AS mean_days
+FROM kev_runs r LEFT JOIN period_kev k ON k.period_end = r.period_end
+GROUP BY r.period_end
+"""
+
+KEV_COUNTS = f"""
+WITH {_PERIOD_KEV}
+SELECT r.period_end, count(k.cve_id) AS new_kev,
+       count(k.cve_id) FILTER (WHERE k.due_date <= r.period_end + INTERVAL 7 DAY) AS urgent,
+       count(k.cve_id) FILTER (WHERE k.known_ransomware_campaign_use = 'Known') AS ransomware
+FROM kev_runs r LEFT JOIN period_kev k ON k.period_end = r.period_end
+GROUP BY r.period_end
+"""
+
+_CVE_TYPED = f"""
+citems AS ({_landed('cve_feed')}),
+cmetric AS (
+  SELECT *, CASE WHEN len(coalesce(cve.metrics.cvssMetricV31, [])) > 0
+                 THEN cve.metrics.cvssMetricV31[1]
+                 WHEN len(coalesce(cve.metrics.cvssMetricV30, [])) > 0
+                 THEN cve.metrics.cvssMetricV30[1] END AS m
+  FROM citems),
+ctyped AS (
+  SELECT fetch_id, pos, run_date, landed_at, cve.id AS cve_id,
+         {_ts('cve.published')} AS published_date,
+         {_ts('cve.lastModified')} AS last_modified_date,
+         m.cvssData.baseScore AS cvss_v3_score, m.cvssData.baseSeverity AS cvss_v3_severity,
+         coalesce(list_filter(cve.descriptions, lambda d: d.lang = 'en')[1].value, '') AS description,
+         coalesce(flatten(list_transform(coalesce(cve.weaknesses, []), lambda w: list_transform(
+             list_filter(coalesce(w.description, []),
+                         lambda d: d.lang = 'en' AND coalesce(d.value, '') <> ''),
+             lambda d: d.value))), []) AS cwe_ids,
+         list_filter(list_transform(
+             flatten(flatten(list_transform(coalesce(cve.configurations, []), lambda c:
+                 list_transform(coalesce(c.nodes, []), lambda n:
+                     list_transform(coalesce(n.cpeMatch, []), lambda x: x.criteria))))),
+             lambda s: string_split(s, ':')[4]), lambda v: coalesce(v, '') <> '')[1] AS vendor,
+         coalesce(list_filter(list_transform(coalesce(cve.references, []), lambda r: r.url),
+                              lambda u: coalesce(u, '') <> ''), []) AS "references"
+  FROM cmetric),
+cvalid AS (
+  SELECT * FROM ctyped
+  WHERE regexp_matches(cve_id, '{_CVE_ID}') AND published_date IS NOT NULL
+    AND last_modified_date IS NOT NULL
+    AND (cvss_v3_score IS NULL OR cvss_v3_score BETWEEN 0 AND 10)
+    AND (cvss_v3_severity IS NULL OR cvss_v3_severity IN ('CRITICAL', 'HIGH', 'MEDIUM', 'LOW')))
+"""
+
+CVE_RECORDS = f"""
+WITH {_CVE_TYPED}
+SELECT fetch_id, pos, run_date, cve_id, published_date, last_modified_date, cvss_v3_score,
+       cvss_v3_severity, description, cwe_ids, vendor, "references"
+FROM cvalid
+"""
+
+_PERIOD_CVES = f"""
+{_CVE_TYPED},
+cve_runs AS ({_runs('cve_feed')}),
+period_cves AS (
+  SELECT r.period_end, c.cve_id, c.published_date, c.last_modified_date, c.cvss_v3_score,
+         c.cvss_v3_severity, c.description, c.cwe_ids, c.vendor
+  FROM cve_runs r
+  JOIN cvalid c ON c.run_date <= CAST(r.period_end AS DATE)
+   AND c.published_date BETWEEN r.period_end - INTERVAL 7 DAY AND r.period_end
+  QUALIFY row_number() OVER (PARTITION BY r.period_end, c.cve_id
+                             ORDER BY c.last_modified_date DESC, c.landed_at, c.fetch_id, c.pos) = 1)
+"""
+
+PERIOD_CVES = f"""
+WITH {_PERIOD_CVES}
+SELECT * FROM period_cves
+"""
+
+CVE_SEVERITY_COUNTS = f"""
+WITH {_PERIOD_CVES},
+counts AS (
+  SELECT r.period_end,
+         count(c.cve_id) FILTER (WHERE c.cvss_v3_severity = 'CRITICAL') AS critical,
+         count(c.cve_id) FILTER (WHERE c.cvss_v3_severity = 'HIGH') AS high
+  FROM cve_runs r LEFT JOIN period_cves c ON c.period_end = r.period_end
+  GROUP BY r.period_end)
+SELECT period_end, critical, high,
+       CASE WHEN critical + high > 0
+            THEN {_round('critical / (critical + high) * 100')} END AS critical_share
+FROM counts
+"""
+
+TIME_TO_KEV = f"""
+WITH {_PERIOD_CVES}, {_PERIOD_KEV},
+pairs AS (
+  SELECT c.period_end, {_whole_days('c.published_date', 'k.date_added')} AS days
+  FROM period_cves c JOIN period_kev k ON k.period_end = c.period_end AND k.cve_id = c.cve_id
+  WHERE c.cvss_v3_severity = 'CRITICAL')
+SELECT r.period_end, count(p.days) AS sample_size,
+       {_round('avg(p.days)')} AS mean_days, {_round('median(p.days)')} AS median_days
+FROM cve_runs r LEFT JOIN pairs p ON p.period_end = r.period_end
+GROUP BY r.period_end
+"""
+
+TOP_CVES = f"""
+WITH {_PERIOD_CVES}
+SELECT period_end,
+       CAST(row_number() OVER (PARTITION BY period_end ORDER BY cvss_v3_score DESC NULLS FIRST,
+            published_date DESC NULLS FIRST, cve_id ASC) AS INTEGER) AS rank,
+       cve_id, cvss_v3_score, cvss_v3_severity, published_date, vendor
+FROM period_cves
+QUALIFY rank <= 10
+"""
+
+TOP_VENDORS = f"""
+WITH {_PERIOD_CVES},
+counts AS (
+  SELECT period_end, vendor, count(*) AS count FROM period_cves
+  WHERE vendor IS NOT NULL GROUP BY period_end, vendor)
+SELECT period_end,
+       CAST(row_number() OVER (PARTITION BY period_end ORDER BY count DESC,
+            CAST(vendor AS BLOB)) AS INTEGER) AS rank,
+       vendor, count
+FROM counts
+QUALIFY rank <= 10
+"""
+
+_PERIOD_BREACHES = f"""
+bitems AS ({_landed('breach_feed')}),
+btyped AS (
+  SELECT fetch_id, pos, run_date, landed_at, Name AS name,
+         CASE WHEN Title IS NULL OR Title = '' THEN Name ELSE Title END AS title,
+         coalesce(Domain, '') AS domain, {_ts('BreachDate')} AS breach_date,
+         {_ts('AddedDate')} AS added_date, coalesce(PwnCount, 0) AS pwn_count,
+         coalesce(DataClasses, []) AS data_classes, coalesce(IsVerified, false) AS is_verified,
+         coalesce(IsSensitive, false) AS is_sensitive, coalesce(Description, '') AS description
+  FROM bitems),
+bvalid AS (SELECT * FROM btyped WHERE breach_date IS NOT NULL AND added_date IS NOT NULL),
+breach_runs AS ({_runs('breach_feed')}),
+period_breaches AS (
+  SELECT r.period_end, f.*
+  FROM breach_runs r
+  JOIN (SELECT * FROM bvalid QUALIFY row_number() OVER (
+          PARTITION BY name ORDER BY landed_at, fetch_id, pos) = 1) f
+    ON f.run_date <= CAST(r.period_end AS DATE)
+   AND f.added_date BETWEEN r.period_end - INTERVAL 7 DAY AND r.period_end)
+"""
+
+BREACH_RECORDS = f"""
+WITH {_PERIOD_BREACHES}
+SELECT fetch_id, pos, run_date, name, title, domain, breach_date, added_date, pwn_count,
+       data_classes, is_verified, is_sensitive, description
+FROM bvalid
+"""
+
+PERIOD_BREACHES = f"""
+WITH {_PERIOD_BREACHES}
+SELECT period_end, name, title, domain, breach_date, added_date, pwn_count, data_classes,
+       is_verified, is_sensitive, description
+FROM period_breaches
+"""
+
+TOP_BREACHES = f"""
+WITH {_PERIOD_BREACHES}
+SELECT period_end,
+       CAST(row_number() OVER (PARTITION BY period_end ORDER BY pwn_count DESC,
+            landed_at, fetch_id, pos) AS INTEGER) AS rank,
+       name, title, domain, pwn_count, added_date
+FROM period_breaches
+QUALIFY rank <= 10
+"""
+
+BREACH_TOTALS = f"""
+WITH {_PERIOD_BREACHES}
+SELECT r.period_end, count(b.name) AS breaches, coalesce(sum(b.pwn_count), 0) AS accounts
+FROM breach_runs r LEFT JOIN period_breaches b ON b.period_end = r.period_end
+GROUP BY r.period_end
+"""
