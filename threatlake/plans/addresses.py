@@ -167,10 +167,7 @@ def open_ports_breakdown(spark: SparkSession, root: str, min_addresses: int = 3)
     return share_breakdown(ports, "period_end", "port")
 
 
-def cross_confirmed_ips(spark: SparkSession, root: str) -> DataFrame:
-    """Per run: merged addresses confirmed by at least two of blocklist, reputation
-    ('malicious') and exposure signals, and the number of addresses."""
-    t = Tables(spark, root)
+def cross_confirmed_ips_table(t: Tables) -> DataFrame:
     m = t.merged_ips.select("period_end", "run_date", "ip_address")
     m = asof_join(m, "ip_address", "run_date", t.exposure, "target", [], prefix="_x_")
     m = asof_join(m, "ip_address", "run_date", t.reputation, "target", ["classification"],
@@ -182,6 +179,12 @@ def cross_confirmed_ips(spark: SparkSession, root: str) -> DataFrame:
                                        F.count(F.lit(1)).alias("total"))
 
 
+def cross_confirmed_ips(spark: SparkSession, root: str) -> DataFrame:
+    """Per run: merged addresses confirmed by at least two of blocklist, reputation
+    ('malicious') and exposure signals, and the number of addresses."""
+    return cross_confirmed_ips_table(Tables(spark, root))
+
+
 def malware_family_count_table(t: Tables) -> DataFrame:
     runs = t.ioc_records.select("run_date").distinct()
     fams = (t.ioc_records.filter(F.col("ioc_type").isin("domain", "md5_hash", "sha256_hash"))

@@ -33,34 +33,42 @@ def default_store(spark: SparkSession, root: str, name: str) -> str:
 
 # --- headline metrics and trends ---------------------------------------------------------
 
-def headline_values(t: Tables) -> DataFrame:
-    """(period_end, metric, value) for every run date of any feed; missing values are 0."""
-    sources = [
-        vulnerabilities.cve_severity_counts_table(t).select(
-            "period_end", F.lit("critical").alias("metric"), F.col("critical").alias("value")),
-        vulnerabilities.kev_counts_table(t).select(
-            "period_end", F.lit("new_kev").alias("metric"), F.col("new_kev").alias("value")),
+METRIC_FEEDS = ("cve_feed", "kev_feed", "c2_feed", "url_feed", "phish_feed", "ioc_feed",
+                "ransom_post_feed")
+
+
+def period_metrics(t: Tables) -> DataFrame:
+    """One wide row per period: every count the KPI row needs, 0 where a source has no row.
+
+    Periods are the run dates of the feeds the metrics read.  Each per-period source is
+    planned once and joined on ``period_end`` (all are one row per run date, so the joins
+    are tiny), instead of being re-planned once per metric.
+    """
+    grid = None
+    for feed in METRIC_FEEDS:
+        d = t.land.raw(feed).select(utc_date(F.col("fetched_at")).alias("run_date"))
+        grid = d if grid is None else grid.unionByName(d)
+    grid = grid.distinct().select(period_end_of(F.col("run_date")).alias("period_end"))
+    parts = [
+        vulnerabilities.cve_severity_counts_table(t).select("period_end", "critical", "high"),
+        vulnerabilities.kev_counts_table(t).select("period_end", "new_kev", "urgent", "ransomware"),
+        urls.active_threat_counts_table(t).select("period_end", "active_c2", "online_urls",
+                                                  "url_pool"),
+        addresses.malware_family_count_table(t).select("period_end", "families"),
+        ransomware.ransomware_totals_table(t).select("period_end", "groups", "victims"),
     ]
-    active = urls.active_threat_counts_table(t)
-    sources.append(active.select("period_end", F.lit("active_c2").alias("metric"),
-                                 F.col("active_c2").alias("value")))
-    sources.append(active.select("period_end", F.lit("online_urls").alias("metric"),
-                                 F.col("online_urls").alias("value")))
-    sources.append(addresses.malware_family_count_table(t).select(
-        "period_end", F.lit("families").alias("metric"), F.col("families").alias("value")))
-    totals = ransomware.ransomware_totals_table(t)
-    sources.append(totals.select("period_end", F.lit("groups").alias("metric"),
-                                 F.col("groups").alias("value")))
-    sources.append(totals.select("period_end", F.lit("victims").alias("metric"),
-                                 F.col("victims").alias("value")))
-    values = sources[0]
-    for s in sources[1:]:
-        values = values.unionByName(s)
-    grid = t.all_run_dates.select(
-        period_end_of(F.col("run_date")).alias("period_end"),
-        F.explode(F.array(*[F.lit(m) for m in HEADLINE_METRICS])).alias("metric"))
-    return grid.join(values, ["period_end", "metric"], "left").select(
-        "period_end", "metric", F.coalesce(F.col("value"), F.lit(0)).cast("long").alias("value"))
+    wide = grid
+    for part in parts:
+        wide = wide.join(part, "period_end", "left")
+    counts = ["critical", "high", "new_kev", "urgent", "ransomware", "active_c2", "online_urls",
+              "url_pool", "families", "groups", "victims"]
+    return wide.select("period_end", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                                       for c in counts])
+
+
+def headline_values(t: Tables) -> DataFrame:
+    """(period_end, metric, value) for the seven headline metrics; missing values are 0."""
+    return period_metrics(t).unpivot("period_end", HEADLINE_METRICS, "metric", "value")
 
 
 def trend_pct(value, previous):
@@ -98,20 +106,20 @@ def _list_per_period(df: DataFrame, fields: list[str], name: str) -> DataFrame:
 
 
 def report_kpis_table(t: Tables) -> DataFrame:
-    trends = kpi_trends_table(t)
-    wide = trends.groupBy("period_end").pivot("metric", HEADLINE_METRICS).agg(
-        F.first("value").alias("v"), F.first("trend_pct").alias("t"))
-    sev = vulnerabilities.cve_severity_counts_table(t).select("period_end", "high")
-    kev = vulnerabilities.kev_counts_table(t).select("period_end", "urgent", "ransomware")
+    # One row per run date: an unpartitioned window over it orders a few hundred rows.
+    order = Window.orderBy("period_end")
+    wide = period_metrics(t)
+    wide = wide.select("*", *[trend_pct(F.col(m), F.lag(m).over(order)).alias(m + "_t")
+                              for m in HEADLINE_METRICS])
+    wide = wide.select("*", *[F.col(m).alias(m + "_v") for m in HEADLINE_METRICS])
     ttk = vulnerabilities.time_to_kev_table(t).select("period_end", "mean_days")
     countries = _list_per_period(addresses.top_countries_table(t), ["country", "count"],
                                  "top_countries")
-    vendors = _list_per_period(vulnerabilities.top_vendors(t.spark, t.land.root),
+    vendors = _list_per_period(vulnerabilities.top_vendors_table(t),
                                ["vendor", "count"], "top_vendors")
     cwes = _list_per_period(vulnerabilities.cwe_distribution_table(t).filter(F.col("rank") <= 10),
                             ["cwe", "count"], "cwe_distribution")
-    j = (wide.join(sev, "period_end", "left").join(kev, "period_end", "left")
-         .join(ttk, "period_end", "left").join(countries, "period_end", "left")
+    j = (wide.join(ttk, "period_end", "left").join(countries, "period_end", "left")
          .join(vendors, "period_end", "left").join(cwes, "period_end", "left"))
     empty = F.array()
     return j.select(
@@ -144,7 +152,6 @@ def report_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_document_table(t: Tables) -> DataFrame:
-    spark, root = t.spark, t.land.root
     k = report_kpis_table(t)
     kpis = F.struct(
         "cve_critical_count", "cve_critical_trend_pct", "cve_high_count", "kev_new_count",
@@ -169,7 +176,7 @@ def report_document_table(t: Tables) -> DataFrame:
     ips = _list_per_period(addresses.top_ips_table(t, 10),
                            ["ip_address", "is_new", "first_seen", "status", "malware", "country",
                             "source"], "malicious_ips")
-    url_rows = urls.url_items(spark, root).filter(F.col("rank") <= 10)
+    url_rows = urls.url_items_table(t).filter(F.col("rank") <= 10)
     top_urls = _list_per_period(url_rows, ["url_full", "url_short", "threat_type", "sources"],
                                 "malicious_urls")
     pool = t.merged_urls.groupBy("period_end").agg(F.count(F.lit(1)).alias("malicious_url_pool_total"))
@@ -185,7 +192,7 @@ def report_document_table(t: Tables) -> DataFrame:
     asn = _list_per_period(addresses.asn_share_table(t), ["value", "count", "share"], "c2_top_asn")
     threat = _list_per_period(share_breakdown(t.merged_urls, "period_end", "threat"),
                               ["value", "count", "share"], "malicious_url_threat_type_breakdown")
-    cross = addresses.cross_confirmed_ips(spark, root).select(
+    cross = addresses.cross_confirmed_ips_table(t).select(
         "period_end", F.struct("confirmed", "total").alias("c2_cross_confirmed"))
     doc = base
     for part in (cves, ips, top_urls, pool, breaches, groups, fam, asn, threat, cross):

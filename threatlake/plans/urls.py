@@ -48,14 +48,18 @@ def top_urls(spark: SparkSession, root: str) -> DataFrame:
     return top_urls_table(Tables(spark, root))
 
 
-def url_items(spark: SparkSession, root: str) -> DataFrame:
-    """Per run: display rows for the top URLs, long URLs shortened to 80 characters."""
-    top = top_urls_table(Tables(spark, root))
+def url_items_table(t: Tables) -> DataFrame:
+    top = top_urls_table(t)
     return top.select("period_end", "rank", F.col("url").alias("url_full"),
                       shorten(F.col("url"), 80).alias("url_short"),
                       F.col("threat").alias("threat_type"), "sources")
 
 
+def url_items(spark: SparkSession, root: str) -> DataFrame:
+    """Per run: display rows for the top URLs, long URLs shortened to 80 characters."""
+    return url_items_table(Tables(spark, root))
+
+
 def threat_type_share(spark: SparkSession, root: str) -> DataFrame:
     """Per run: share of merged URLs per threat type, top ten."""
     return share_breakdown(Tables(spark, root).merged_urls, "period_end", "threat")

@@ -58,15 +58,18 @@ def top_cves(spark: SparkSession, root: str) -> DataFrame:
     return top_cves_table(Tables(spark, root))
 
 
-def top_vendors(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    """Per period: vendors with the most CVEs published (ties by vendor text)."""
-    t = Tables(spark, root)
+def top_vendors_table(t: Tables, n: int = 10) -> DataFrame:
     counts = (t.period_cves.filter(F.col("vendor").isNotNull())
               .groupBy("period_end", "vendor").agg(F.count(F.lit(1)).alias("count")))
     return top_n(counts, ["period_end"], [F.col("count").desc(), F.col("vendor").asc()], n
                  ).select("period_end", "rank", "vendor", "count")
 
 
+def top_vendors(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """Per period: vendors with the most CVEs published (ties by vendor text)."""
+    return top_vendors_table(Tables(spark, root), n)
+
+
 def cwe_distribution_table(t: Tables) -> DataFrame:
     occ = t.period_cves.select("period_end", F.explode("cwe_ids").alias("cwe"))
     counts = occ.groupBy("period_end", "cwe").agg(F.count(F.lit(1)).alias("count"))
