@@ -37,11 +37,11 @@ def quarantine(spark: SparkSession, root: str) -> DataFrame:
     return quarantine_table(Tables(spark, root)).select(*QUARANTINE_COLUMNS)
 
 
-def write_quarantine(rejects: DataFrame, path: str) -> None:
-    """Store rejects as JSON partitioned by source and run date; a re-run of the same run
-    dates replaces those partitions instead of adding to them."""
-    (rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("source", "run_date").json(path))
+def write_quarantine(rejects: DataFrame, path: str, run_token: str) -> None:
+    """Append rejects as JSON under ``source=/run_date=/run_id=<token>``.  Earlier runs stay;
+    a reader keeps the latest run id per (source, run_date)."""
+    (rejects.withColumn("run_id", F.lit(run_token)).write.mode("append")
+     .partitionBy("source", "run_date", "run_id").json(path))
 
 
 def source_counts_table(t: Tables) -> DataFrame:

@@ -3,8 +3,8 @@ stored history, the run log and the whole weekly run."""
 
 from __future__ import annotations
 
-import hashlib
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,19 +18,13 @@ from threatlake.plans import addresses, ransomware, urls, vulnerabilities
 from threatlake.plans.breaches import severity_of, top_breaches_table
 from threatlake.plans.quality import quarantine_table, source_counts_table, write_quarantine
 from threatlake.plans.tables import Tables
-from threatlake.session import checkpoint_dir
+from threatlake.session import default_store
 
 SCHEMA_VERSION = 1
 HEADLINE_METRICS = ["critical", "new_kev", "active_c2", "online_urls", "families", "groups",
                     "victims"]
 
 
-def default_store(spark: SparkSession, root: str, name: str) -> str:
-    """A stable folder for one landing root under the shared checkpoint folder."""
-    digest = hashlib.sha1(root.encode()).hexdigest()[:12]
-    return f"{checkpoint_dir(spark).rstrip('/')}/threatlake/{name}/{digest}"
-
-
 # --- headline metrics and trends ---------------------------------------------------------
 
 METRIC_FEEDS = ("cve_feed", "kev_feed", "c2_feed", "url_feed", "phish_feed", "ioc_feed",
@@ -218,11 +212,13 @@ def report_document(spark: SparkSession, root: str) -> DataFrame:
                       F.to_json("document", {"ignoreNullFields": "false"}).alias("json"))
 
 
-def write_report_documents(docs: DataFrame, path: str) -> None:
-    """Write one JSON document per period, partitioned by period, nulls kept."""
-    (docs.select(F.date_format("period_end", "yyyyMMdd").alias("period"), "document.*")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("ignoreNullFields", "false").partitionBy("period").json(path))
+def write_report_documents(docs: DataFrame, path: str, run_token: str) -> None:
+    """Append one JSON document per period under ``period=<yyyyMMdd>/run_id=<token>``, nulls
+    kept.  Earlier runs stay; readers take the latest run id of each period."""
+    (docs.select(F.date_format("period_end", "yyyyMMdd").alias("period"),
+                 F.lit(run_token).alias("run_id"), "document.*")
+     .write.mode("append").option("ignoreNullFields", "false")
+     .partitionBy("period", "run_id").json(path))
 
 
 # --- history -----------------------------------------------------------------------------
@@ -240,20 +236,34 @@ def history_tables(t: Tables) -> dict[str, DataFrame]:
 
 
 def run_id_of(period_end):
-    """Deterministic run id of a period, so a re-run replaces its own history."""
+    """Run id of a period in the run log."""
     return F.concat(F.lit("run-"), F.date_format(period_end, "yyyyMMdd"))
 
 
-def write_history(df: DataFrame, path: str, source: str) -> None:
-    """Store a pre-merge table under ``path/source=<source>/period=<yyyyMMdd>/run_id=<id>``.
+def new_run_token() -> str:
+    """A fresh id for one execution of a writing job: start time first, so later runs sort
+    later, plus a random suffix so concurrent runs never share a folder."""
+    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
+
+
+def latest_run(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of the latest ``run_id`` per ``keys``: appended history keeps every run, and a
+    re-run of a period supersedes the earlier one."""
+    w = Window.partitionBy(*keys)
+    return df.withColumn("_latest", F.max("run_id").over(w)).filter(
+        F.col("run_id") == F.col("_latest")).drop("_latest")
 
-    Dynamic partition overwrite replaces exactly the periods being written, so a re-run
-    stores the same history; a period without rows creates no partition.
+
+def write_history(df: DataFrame, path: str, source: str, run_token: str) -> None:
+    """Append a pre-merge table under ``path/source=<source>/period=<yyyyMMdd>/run_id=<token>``.
+
+    Nothing stored earlier is replaced; readers take the latest run id per period.  A
+    period without rows creates no partition.
     """
     out = df.withColumn("period", F.date_format("period_end", "yyyyMMdd")).withColumn(
-        "run_id", run_id_of(F.col("period_end")))
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("period", "run_id").parquet(f"{path.rstrip('/')}/source={source}"))
+        "run_id", F.lit(run_token))
+    (out.write.mode("append").partitionBy("period", "run_id")
+     .parquet(f"{path.rstrip('/')}/source={source}"))
 
 
 def read_history_counts(spark: SparkSession, path: str) -> DataFrame:
@@ -267,8 +277,10 @@ def read_history_counts(spark: SparkSession, path: str) -> DataFrame:
             if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
                 raise
             continue
-        c = df.groupBy(F.col("period").cast("string").alias("period")).agg(
-            F.count(F.lit(1)).alias("rows")).select(
+        per_run = df.groupBy(F.col("period").cast("string").alias("period"),
+                             F.col("run_id").cast("string").alias("run_id")).agg(
+            F.count(F.lit(1)).alias("rows"))
+        c = latest_run(per_run, ["period"]).select(
             F.lit(source).alias("source"),
             utc_midnight(F.to_date("period", "yyyyMMdd")).alias("period_end"), "rows")
         out = c if out is None else out.unionByName(c)
@@ -282,8 +294,9 @@ def history_snapshots(spark: SparkSession, root: str, store: str | None = None)
     rows stored per (source, period_end)."""
     path = store or default_store(spark, root, "history")
     t = Tables(spark, root)
+    token = new_run_token()
     for source, df in history_tables(t).items():
-        write_history(df, path, source)
+        write_history(df, path, source, token)
     return read_history_counts(spark, path)
 
 
@@ -363,6 +376,12 @@ RUN_SCHEMA = T.StructType([
 ])
 
 
+SHARED_TABLES = ["cve_records", "kev_records", "c2_records", "url_records", "phish_records",
+                 "ioc_records", "breach_records", "post_records", "period_cves", "period_kev",
+                 "period_breaches", "period_posts", "c2_snapshot_diff", "url_snapshot_diff",
+                 "latest_ioc_per_ip", "merged_ips", "merged_urls"]
+
+
 def weekly_report(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """The whole weekly run over every landed period.
 
@@ -384,13 +403,18 @@ def weekly_report(spark: SparkSession, root: str, store: str | None = None) -> D
             status = f"failed:{type(exc).__name__}"
         steps.append((name, status, round(time.time() - start, 3), path))
 
+    token = new_run_token()
+    # Shared intermediate tables are written once per run and read back by every output.
+    t_path = f"{base}/tables/{token}"
+    step("tables", t_path, lambda: t.materialize(SHARED_TABLES, t_path))
     q_path = f"{base}/quarantine"
-    step("quarantine", q_path, lambda: write_quarantine(quarantine_table(t), q_path))
+    step("quarantine", q_path, lambda: write_quarantine(quarantine_table(t), q_path, token))
     h_path = f"{base}/history"
     for source, df in history_tables(t).items():
-        step(f"history:{source}", h_path, lambda df=df, source=source: write_history(df, h_path, source))
+        step(f"history:{source}", h_path,
+             lambda df=df, source=source: write_history(df, h_path, source, token))
     r_path = f"{base}/reports"
-    step("report", r_path, lambda: write_report_documents(report_document_table(t), r_path))
+    step("report", r_path, lambda: write_report_documents(report_document_table(t), r_path, token))
     l_path = f"{base}/run_log"
     failed = [s for s in steps if s[1] != "ok"]
     entries = run_entries(t)

@@ -39,6 +39,19 @@ class Tables:
     def items(self, name: str) -> DataFrame:
         return self.land.items(name)
 
+    def materialize(self, names: list[str], folder: str) -> None:
+        """Write the named tables under ``folder`` and use the stored copies from then on.
+
+        Tables are written in the given order, so a later one is computed from the stored
+        earlier ones.  This cuts the lineage of long plans (a lost executor recomputes from
+        the stored table, not from the raw feeds) and lets several outputs share one
+        computation.  ``folder`` must be new: nothing is overwritten.
+        """
+        for name in names:
+            path = f"{folder.rstrip('/')}/{name}"
+            getattr(self, name).write.mode("errorifexists").parquet(path)
+            self.__dict__[name] = self.spark.read.parquet(path)
+
     def runs(self, name: str) -> DataFrame:
         """Run dates of a landed table (every landed row counts, valid or not)."""
         return run_dates(self.items(name))

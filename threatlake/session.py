@@ -6,6 +6,7 @@ pinned to UTC so that displayed timestamps and date casts read the way feeds mea
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -64,3 +65,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     path = tempfile.mkdtemp(prefix="threatlake-ckpt-", dir=os.environ.get("TMPDIR", "/tmp"))
     spark.sparkContext.setCheckpointDir(path)
     return path
+
+
+# Version of the stored layout under the default store; bump it when stored tables change
+# shape so a new layout never reads folders written by an older one.
+STORE_LAYOUT = "v2"
+
+
+def default_store(spark: SparkSession, root: str, name: str) -> str:
+    """A stable folder for one job and one landing root under the shared checkpoint folder."""
+    digest = hashlib.sha1(root.encode()).hexdigest()[:12]
+    return f"{checkpoint_dir(spark).rstrip('/')}/threatlake/{STORE_LAYOUT}/{name}/{digest}"

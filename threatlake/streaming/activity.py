@@ -9,14 +9,13 @@ final table keeps the latest count per (window_end, group_key).
 
 from __future__ import annotations
 
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threatlake.functions.text import name_key
 from threatlake.functions.times import utc_date
-from threatlake.session import checkpoint_dir
+from threatlake.session import default_store
 from threatlake.sources import records as rec
 
 # Epoch day 0 is a Thursday; windows offset by 4 days start on Mondays.
@@ -38,16 +37,17 @@ def weekly_activity(posts: DataFrame, late: str) -> DataFrame:
 def stream_weekly_activity(spark: SparkSession, root: str, store: str | None = None,
                            late: str = "12 weeks") -> DataFrame:
     """Stream the landed posts under ``root`` and return (window_end, group_key, posts)."""
-    base = store or (f"{checkpoint_dir(spark).rstrip('/')}/threatlake/stream_weekly_activity/"
-                     f"{hashlib.sha1(root.encode()).hexdigest()[:12]}")
+    base = store or default_store(spark, root, "stream_weekly_activity")
     glob = f"{root.rstrip('/')}/ransom_post_feed.parque[t]"
     schema = spark.read.parquet(glob).schema
     source = spark.readStream.schema(schema).option("maxFilesPerTrigger", 16).parquet(glob)
     out_path = f"{base}/updates"
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(out_path))
+        # Append only: a replayed batch adds identical rows under its own batch id, and the
+        # reader keeps one row of the latest batch per window and group.
+        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append")
+         .partitionBy("batch_id").parquet(out_path))
 
     query = (weekly_activity(source, late).writeStream.outputMode("update")
              .foreachBatch(store_batch).option("checkpointLocation", f"{base}/checkpoint")

@@ -1,11 +1,13 @@
 """Stream landed C2 and URL snapshot files: validate, deduplicate, diff, store.
 
-Each micro-batch (in ``foreachBatch``) stores its validated records under its batch id,
-so a replayed batch overwrites its own folder instead of adding rows.  It then rebuilds
-the snapshots of the run dates it touched, plus the next stored date (whose diff depends
-on them), from the stored records and replaces those date partitions.  The previous
-snapshot of a date is always read from the store and never includes the date itself.
-After a stop, the checkpoint resumes at the first unfinished batch.
+Each micro-batch (in ``foreachBatch``) appends its validated records under its batch id.
+It then rebuilds the snapshots of the run dates it touched, plus the next stored date
+(whose diff depends on them), from the stored records and appends them under
+``run_date=/batch_id=``.  Nothing stored is rewritten: readers keep the latest batch per
+run date and collapse copies, so a batch replayed after a failure adds identical rows
+that count once.  The previous snapshot of a date is always read from the store and
+never includes the date itself.  After a stop, the checkpoint resumes at the first
+unfinished batch.
 """
 
 from __future__ import annotations
@@ -16,8 +18,7 @@ from pyspark.sql import functions as F
 from threatlake.operators.dedup import first_in_feed
 from threatlake.operators.periods import period_end_of
 from threatlake.operators.snapshots import diff_snapshots
-from threatlake.plans.quality import write_quarantine
-from threatlake.session import checkpoint_dir
+from threatlake.session import default_store
 from threatlake.sources import records as rec
 from threatlake.sources.landing import landed
 
@@ -42,11 +43,9 @@ def _process_batch(spark: SparkSession, source: str, base: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         checked = check(landed(batch))
         rec.rejects(checked, table).withColumn("batch_id", F.lit(batch_id)).write.mode(
-            "overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "batch_id", "source", "run_date").json(rej_path)
+            "append").partitionBy("batch_id", "source", "run_date").json(rej_path)
         valid = rec.valid(checked, columns + ["fetched_at"]).withColumn("batch_id", F.lit(batch_id))
-        valid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "batch_id").parquet(rec_path)
+        valid.write.mode("append").partitionBy("batch_id").parquet(rec_path)
         stored = spark.read.parquet(rec_path)
         touched = valid.select("run_date").distinct()
         dates = stored.select("run_date").distinct()
@@ -64,9 +63,8 @@ def _process_batch(spark: SparkSession, source: str, base: str):
             ["fetch_id", "pos"])
         snap = diff_snapshots(first_in_feed(recs, ["run_date", key]), key)
         out = snap.join(F.broadcast(rebuild), "run_date", "left_semi").withColumn(
-            "period_end", period_end_of(F.col("run_date")))
-        out.drop("batch_id").write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(snap_path)
+            "period_end", period_end_of(F.col("run_date"))).withColumn("batch_id", F.lit(batch_id))
+        out.write.mode("append").partitionBy("run_date", "batch_id").parquet(snap_path)
 
     return run
 
@@ -90,8 +88,12 @@ def stored_snapshots(spark: SparkSession, base: str) -> DataFrame:
         path = f"{base}/{source}/snapshots"
         if not _exists(spark, path):
             continue
-        df = spark.read.parquet(path).select(
-            F.lit(source).alias("source"), "period_end", F.col(key).alias("key"), "is_new")
+        snaps = spark.read.parquet(path)
+        newest = snaps.groupBy("run_date").agg(F.max("batch_id").alias("batch_id"))
+        df = (snaps.join(newest, ["run_date", "batch_id"], "left_semi")
+              .dropDuplicates(["run_date", key])
+              .select(F.lit(source).alias("source"), "period_end", F.col(key).alias("key"),
+                      "is_new"))
         out = df if out is None else out.unionByName(df)
     if out is None:
         return spark.createDataFrame([], "source STRING, period_end TIMESTAMP, key STRING, is_new BOOLEAN")
@@ -104,10 +106,8 @@ def stream_snapshots(spark: SparkSession, root: str, store: str | None = None) -
     The store (default: under the shared checkpoint folder, one per landing root) keeps
     the checkpoint, so calling this again resumes instead of reprocessing.
     """
-    import hashlib
-
-    base = store or (f"{checkpoint_dir(spark).rstrip('/')}/threatlake/stream_snapshots/"
-                     f"{hashlib.sha1(root.encode()).hexdigest()[:12]}")
+    
+    base = store or default_store(spark, root, "stream_snapshots")
     for source, (table, _, _, _) in SOURCES.items():
         # A one-character class turns the file name into a glob the file source accepts.
         run_snapshot_stream(spark, source, f"{root.rstrip('/')}/{table}.parque[t]", base)
@@ -116,8 +116,5 @@ def stream_snapshots(spark: SparkSession, root: str, store: str | None = None) -
 
 def stream_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Rejected items stored by the stream (source, fetch_id, pos, reasons, item)."""
-    return spark.read.json(f"{base}/*/quarantine")
-
+    return spark.read.json(f"{base}/*/quarantine").dropDuplicates(["source", "fetch_id", "pos"])
 
-def store_rejects(rejects: DataFrame, path: str) -> None:
-    write_quarantine(rejects, path)
