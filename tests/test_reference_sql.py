@@ -9,9 +9,9 @@ import os
 import duckdb
 import pytest
 
-from threatlake.plans import breaches, reference_sql, vulnerabilities
+from threatlake.plans import breaches, lookups, reference_sql, vulnerabilities
 
-TABLES = ["cve_feed", "kev_feed", "breach_feed"]
+TABLES = ["cve_feed", "kev_feed", "breach_feed", "lookups"]
 
 CASES = {
     "kev_records": (vulnerabilities.kev_records, reference_sql.KEV_RECORDS),
@@ -28,6 +28,7 @@ CASES = {
     "period_breaches": (breaches.period_breaches, reference_sql.PERIOD_BREACHES),
     "top_breaches": (breaches.top_breaches, reference_sql.TOP_BREACHES),
     "breach_totals": (breaches.breach_totals, reference_sql.BREACH_TOTALS),
+    "latest_lookups": (lookups.latest_lookups, reference_sql.LATEST_LOOKUPS),
 }
 
 

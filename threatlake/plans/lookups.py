@@ -40,15 +40,27 @@ def breach_check_lookups(spark: SparkSession, root: str) -> DataFrame:
 def latest_lookups(spark: SparkSession, root: str) -> DataFrame:
     """For each run date, the latest landed answer per (service, target) as of that date.
 
-    Answers are reduced to one per key and landing day and given the interval until the
-    key's next answer; each interval is paired with the run dates it covers.  The run
-    dates are one row per calendar day at most, so they are broadcast.
+    Answers are reduced to one per key and landing day.  Run dates get consecutive
+    numbers; since every landing day is a run date, each answer covers the run numbers
+    from its own day up to (not including) the key's next answered day.  Those numbers
+    are listed per answer and equi-joined back to the run dates, so the work is exactly
+    the output rows, with no range join.  The run-date table is one row per calendar day
+    at most and is broadcast.
     """
     t = Tables(spark, root)
     daily = last_in_feed(t.items("lookups"), ["service", "target", "run_date"])
     w = Window.partitionBy("service", "target").orderBy("run_date")
     iv = daily.withColumn("_until", F.lead("run_date").over(w))
-    runs = t.runs("lookups").select(F.col("run_date").alias("_r"))
-    j = iv.join(F.broadcast(runs), (F.col("_r") >= F.col("run_date"))
-                & (F.col("_until").isNull() | (F.col("_r") < F.col("_until"))))
-    return j.select(F.col("_r").alias("run_date"), "service", "target", "fetched_at", "body")
+    # Tiny: one row per run date, so an unpartitioned numbering is cheap.
+    runs = t.runs("lookups").withColumn("_i", F.row_number().over(Window.orderBy("run_date")))
+    start = runs.select(F.col("run_date"), F.col("_i").alias("_from"),
+                        F.count(F.lit(1)).over(Window.partitionBy()).alias("_last"))
+    until = runs.select(F.col("run_date").alias("_until"), F.col("_i").alias("_to"))
+    spans = (iv.join(F.broadcast(start), "run_date")
+             .join(F.broadcast(until), "_until", "left"))
+    covered = spans.select(
+        "service", "target", "fetched_at", "body",
+        F.explode(F.sequence(F.col("_from"),
+                             F.coalesce(F.col("_to") - 1, F.col("_last")))).alias("_i"))
+    out = covered.join(F.broadcast(runs), "_i")
+    return out.select("run_date", "service", "target", "fetched_at", "body")

@@ -266,3 +266,12 @@ SELECT r.period_end, count(b.name) AS breaches, coalesce(sum(b.pwn_count), 0) AS
 FROM breach_runs r LEFT JOIN period_breaches b ON b.period_end = r.period_end
 GROUP BY r.period_end
 """
+
+LATEST_LOOKUPS = f"""
+WITH items AS ({_landed('lookups')}),
+runs AS (SELECT DISTINCT run_date FROM items)
+SELECT r.run_date, i.service, i.target, i.landed_at AS fetched_at, i.body
+FROM runs r JOIN items i ON i.run_date <= r.run_date
+QUALIFY row_number() OVER (PARTITION BY r.run_date, i.service, i.target
+                           ORDER BY i.landed_at DESC, i.fetch_id DESC, i.pos DESC) = 1
+"""
