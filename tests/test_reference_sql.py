@@ -9,9 +9,9 @@ import os
 import duckdb
 import pytest
 
-from threatlake.plans import breaches, lookups, reference_sql, vulnerabilities
+from threatlake.plans import breaches, lookups, ransomware, reference_sql, urls, vulnerabilities
 
-TABLES = ["cve_feed", "kev_feed", "breach_feed", "lookups"]
+TABLES = ["cve_feed", "kev_feed", "breach_feed", "lookups", "ransom_post_feed", "url_feed"]
 
 CASES = {
     "kev_records": (vulnerabilities.kev_records, reference_sql.KEV_RECORDS),
@@ -29,6 +29,12 @@ CASES = {
     "top_breaches": (breaches.top_breaches, reference_sql.TOP_BREACHES),
     "breach_totals": (breaches.breach_totals, reference_sql.BREACH_TOTALS),
     "latest_lookups": (lookups.latest_lookups, reference_sql.LATEST_LOOKUPS),
+    "ransom_post_records": (ransomware.ransom_post_records, reference_sql.RANSOM_POST_RECORDS),
+    "period_posts": (ransomware.period_posts, reference_sql.PERIOD_POSTS),
+    "ransomware_totals": (ransomware.ransomware_totals, reference_sql.RANSOMWARE_TOTALS),
+    "sector_breakdown": (ransomware.sector_breakdown, reference_sql.SECTOR_BREAKDOWN),
+    "url_records": (urls.url_records, reference_sql.URL_RECORDS),
+    "url_snapshot_diff": (urls.url_snapshot_diff, reference_sql.URL_SNAPSHOT_DIFF),
 }
 
 

@@ -275,3 +275,95 @@ FROM runs r JOIN items i ON i.run_date <= r.run_date
 QUALIFY row_number() OVER (PARTITION BY r.run_date, i.service, i.target
                            ORDER BY i.landed_at DESC, i.fetch_id DESC, i.pos DESC) = 1
 """
+
+# White space at either end, Unicode spaces included.
+_EDGE_SPACE = r"^[\s\x0B\x{85}\p{Z}]+|[\s\x0B\x{85}\p{Z}]+$"
+
+_POSTS = f"""
+pitems AS ({_landed('ransom_post_feed')}),
+ptyped AS (
+  SELECT fetch_id, pos, run_date, landed_at, group_name,
+         CASE WHEN activity IS NULL OR activity IN ('', 'Not Found') THEN 'Unknown'
+              ELSE activity END AS activity,
+         country, {_ts('discovered')} AS discovered_ts, {_ts('published')} AS published_ts,
+         published AS published_text
+  FROM pitems),
+pvalid AS (
+  SELECT * FROM ptyped
+  WHERE discovered_ts IS NOT NULL AND (published_text IS NULL OR published_ts IS NOT NULL)),
+post_runs AS ({_runs('ransom_post_feed')}),
+period_posts AS (
+  SELECT r.period_end, p.fetch_id, p.pos, p.group_name,
+         lower(regexp_replace(p.group_name, '{_EDGE_SPACE}', '', 'g')) AS group_key,
+         p.activity, p.country, p.discovered_ts AS discovered,
+         p.discovered_ts BETWEEN r.period_end - INTERVAL 7 DAY AND r.period_end AS in_period,
+         true AS recent
+  FROM post_runs r JOIN pvalid p ON p.run_date <= CAST(r.period_end AS DATE)
+   AND p.discovered_ts BETWEEN r.period_end - INTERVAL 42 DAY AND r.period_end)
+"""
+
+RANSOM_POST_RECORDS = f"""
+WITH {_POSTS}
+SELECT fetch_id, pos, run_date, group_name, activity, country, discovered_ts AS discovered,
+       published_ts AS published
+FROM pvalid
+"""
+
+PERIOD_POSTS = f"""
+WITH {_POSTS}
+SELECT * FROM period_posts
+"""
+
+RANSOMWARE_TOTALS = f"""
+WITH {_POSTS}
+SELECT r.period_end, count(DISTINCT p.group_key) AS groups, count(p.fetch_id) AS victims
+FROM post_runs r LEFT JOIN (SELECT * FROM period_posts WHERE in_period) p
+  ON p.period_end = r.period_end
+GROUP BY r.period_end
+"""
+
+SECTOR_BREAKDOWN = f"""
+WITH {_POSTS},
+counts AS (
+  SELECT period_end, activity, count(*) AS count FROM period_posts WHERE in_period
+  GROUP BY period_end, activity),
+totals AS (SELECT period_end, sum(count) AS total FROM counts GROUP BY period_end)
+SELECT c.period_end,
+       CAST(row_number() OVER (PARTITION BY c.period_end ORDER BY c.count DESC,
+            CAST(c.activity AS BLOB)) AS INTEGER) AS rank,
+       c.activity, c.count, {_round('c.count / t.total * 100')} AS share
+FROM counts c JOIN totals t ON t.period_end = c.period_end
+QUALIFY rank <= 10
+"""
+
+_URLS = f"""
+uitems AS ({_landed('url_feed')}),
+utyped AS (
+  SELECT fetch_id, pos, run_date, landed_at, id AS url_id, url, url_status,
+         {_ts('dateadded')} AS date_added, threat, coalesce(tags, []) AS tags,
+         CASE WHEN host IS NOT NULL THEN host
+              WHEN strpos(url, '://') > 0 THEN regexp_extract(url, '://([^/]*)', 1) END AS host,
+         reporter
+  FROM uitems),
+uvalid AS (SELECT * FROM utyped WHERE date_added IS NOT NULL AND url_status IN ('online', 'offline')),
+snap AS (
+  SELECT * FROM uvalid
+  QUALIFY row_number() OVER (PARTITION BY run_date, url ORDER BY landed_at, fetch_id, pos) = 1),
+snap_dates AS (SELECT DISTINCT run_date FROM snap),
+prev_date AS (
+  SELECT run_date, lag(run_date) OVER (ORDER BY run_date) AS prev FROM snap_dates)
+"""
+
+URL_RECORDS = f"""
+WITH {_URLS}
+SELECT fetch_id, pos, run_date, url_id, url, url_status, date_added, threat, tags, host, reporter
+FROM uvalid
+"""
+
+URL_SNAPSHOT_DIFF = f"""
+WITH {_URLS}
+SELECT CAST(s.run_date AS TIMESTAMP) AS period_end, s.url, s.url_status, s.date_added, s.threat,
+       s.tags, s.host, s.reporter,
+       NOT EXISTS (SELECT 1 FROM snap o WHERE o.run_date = d.prev AND o.url = s.url) AS is_new
+FROM snap s JOIN prev_date d ON d.run_date = s.run_date
+"""
