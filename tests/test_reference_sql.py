@@ -11,7 +11,8 @@ import pytest
 
 from threatlake.plans import breaches, lookups, ransomware, reference_sql, urls, vulnerabilities
 
-TABLES = ["cve_feed", "kev_feed", "breach_feed", "lookups", "ransom_post_feed", "url_feed"]
+TABLES = ["cve_feed", "kev_feed", "breach_feed", "lookups", "ransom_post_feed", "url_feed",
+          "phish_feed"]
 
 CASES = {
     "kev_records": (vulnerabilities.kev_records, reference_sql.KEV_RECORDS),
@@ -35,6 +36,14 @@ CASES = {
     "sector_breakdown": (ransomware.sector_breakdown, reference_sql.SECTOR_BREAKDOWN),
     "url_records": (urls.url_records, reference_sql.URL_RECORDS),
     "url_snapshot_diff": (urls.url_snapshot_diff, reference_sql.URL_SNAPSHOT_DIFF),
+    "phish_records": (urls.phish_records, reference_sql.PHISH_RECORDS),
+    "breach_severity": (breaches.breach_severity, reference_sql.BREACH_SEVERITY),
+    "breach_severity_breakdown": (breaches.breach_severity_breakdown,
+                                  reference_sql.BREACH_SEVERITY_BREAKDOWN),
+    "cvss_histogram": (vulnerabilities.cvss_histogram, reference_sql.CVSS_HISTOGRAM),
+    "geo_lookups": (lookups.geo_lookups, reference_sql.GEO_LOOKUPS),
+    "reputation_lookups": (lookups.reputation_lookups, reference_sql.REPUTATION_LOOKUPS),
+    "epss_lookups": (lookups.epss_lookups, reference_sql.EPSS_LOOKUPS),
 }
 
 

@@ -367,3 +367,97 @@ SELECT CAST(s.run_date AS TIMESTAMP) AS period_end, s.url, s.url_status, s.date_
        NOT EXISTS (SELECT 1 FROM snap o WHERE o.run_date = d.prev AND o.url = s.url) AS is_new
 FROM snap s JOIN prev_date d ON d.run_date = s.run_date
 """
+
+PHISH_RECORDS = f"""
+WITH items AS ({_landed('phish_feed')}),
+trimmed AS (
+  SELECT fetch_id, pos, run_date, regexp_replace(line, '{_EDGE_SPACE}', '', 'g') AS url FROM items)
+SELECT fetch_id, pos, run_date, url FROM trimmed WHERE url <> ''
+"""
+
+# Data classes that make a breach critical, then high (exact, case-sensitive).
+_CRITICAL_CLASSES = ("['Passwords', 'Credit cards', 'Bank account numbers', 'Social security numbers', "
+                     "'PIN numbers', 'Partial credit card data', 'CVV numbers']")
+_HIGH_CLASSES = ("['Health records', 'Medical records', 'Physical addresses', 'Private messages', "
+                 "'Government issued IDs', 'Financial transactions', 'Tax records']")
+
+_BREACH_SEVERITY = f"""
+{_PERIOD_BREACHES},
+severities AS (
+  SELECT period_end, name,
+         CASE WHEN list_has_any(data_classes, {_CRITICAL_CLASSES}) THEN 'CRITICAL'
+              WHEN list_has_any(data_classes, {_HIGH_CLASSES}) THEN 'HIGH'
+              WHEN len(data_classes) > 0 THEN 'MEDIUM' ELSE 'LOW' END AS severity
+  FROM period_breaches)
+"""
+
+BREACH_SEVERITY = f"""
+WITH {_BREACH_SEVERITY}
+SELECT * FROM severities
+"""
+
+BREACH_SEVERITY_BREAKDOWN = f"""
+WITH {_BREACH_SEVERITY},
+counts AS (SELECT period_end, severity, count(*) AS count FROM severities GROUP BY ALL),
+totals AS (SELECT period_end, count(*) AS total FROM severities GROUP BY ALL)
+SELECT c.period_end, c.severity,
+       CAST(list_position(['CRITICAL', 'HIGH', 'MEDIUM', 'LOW'], c.severity) AS INTEGER) AS "order",
+       c.count, {_round('c.count / t.total * 100')} AS share
+FROM counts c JOIN totals t ON t.period_end = c.period_end
+"""
+
+CVSS_HISTOGRAM = f"""
+WITH {_PERIOD_CVES},
+scores AS (SELECT period_end, cvss_v3_score AS x FROM period_cves WHERE cvss_v3_score IS NOT NULL),
+stats AS (
+  SELECT period_end, min(x) AS lo, max(x) AS hi,
+         CASE WHEN max(x) = min(x) THEN 1.0 ELSE (max(x) - min(x)) / 4 END AS width
+  FROM scores GROUP BY period_end HAVING count(*) >= 6),
+bins AS (SELECT period_end, lo, width, b AS bin FROM stats, range(0, 4) t(b)),
+counts AS (
+  SELECT s.period_end, least(CAST(floor((s.x - st.lo) / st.width) AS BIGINT), 3) AS bin,
+         count(*) AS count
+  FROM scores s JOIN stats st ON st.period_end = s.period_end GROUP BY ALL)
+SELECT b.period_end, CAST(b.bin AS INTEGER) AS bin, b.lo + b.bin * b.width AS lower,
+       b.lo + b.bin * b.width + b.width AS upper, coalesce(c.count, 0) AS count
+FROM bins b LEFT JOIN counts c ON c.period_end = b.period_end AND c.bin = b.bin
+"""
+
+_LOOKUP_ITEMS = f"litems AS ({_landed('lookups')})"
+
+GEO_LOOKUPS = f"""
+WITH {_LOOKUP_ITEMS}
+SELECT fetch_id, pos, run_date, json_extract_string(body, '$.query') AS ip,
+       try_cast(json_extract_string(body, '$.lat') AS DOUBLE) AS lat,
+       try_cast(json_extract_string(body, '$.lon') AS DOUBLE) AS lon,
+       json_extract_string(body, '$.country') AS country,
+       json_extract_string(body, '$.countryCode') AS country_code,
+       json_extract_string(body, '$.city') AS city, json_extract_string(body, '$.isp') AS isp,
+       json_extract_string(body, '$.as') AS asn
+FROM litems
+WHERE service = 'geo' AND json_valid(body) AND json_extract_string(body, '$.status') = 'success'
+"""
+
+REPUTATION_LOOKUPS = f"""
+WITH {_LOOKUP_ITEMS}
+SELECT fetch_id, pos, run_date, target AS ip,
+       json_extract_string(body, '$.classification') AS classification
+FROM litems
+WHERE service = 'reputation' AND json_valid(body)
+  AND coalesce(json_extract_string(body, '$.classification'), '') <> ''
+"""
+
+_DECIMAL_TEXT = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
+
+EPSS_LOOKUPS = f"""
+WITH {_LOOKUP_ITEMS},
+parsed AS (
+  SELECT fetch_id, pos, run_date, json_extract_string(body, '$.cve') AS cve_id,
+         json_extract_string(body, '$.epss') AS e, json_extract_string(body, '$.percentile') AS p
+  FROM litems WHERE service = 'epss')
+SELECT fetch_id, pos, run_date, cve_id, CAST(e AS DOUBLE) AS epss_score,
+       CAST(p AS DOUBLE) AS epss_percentile
+FROM parsed
+WHERE regexp_matches(coalesce(e, ''), '{_DECIMAL_TEXT}')
+  AND regexp_matches(coalesce(p, ''), '{_DECIMAL_TEXT}')
+"""
