@@ -44,6 +44,13 @@ CASES = {
     "geo_lookups": (lookups.geo_lookups, reference_sql.GEO_LOOKUPS),
     "reputation_lookups": (lookups.reputation_lookups, reference_sql.REPUTATION_LOOKUPS),
     "epss_lookups": (lookups.epss_lookups, reference_sql.EPSS_LOOKUPS),
+    "exposure_lookups": (lookups.exposure_lookups, reference_sql.EXPOSURE_LOOKUPS),
+    "breach_check_lookups": (lookups.breach_check_lookups, reference_sql.BREACH_CHECK_LOOKUPS),
+    "enriched_cves": (vulnerabilities.enriched_cves, reference_sql.ENRICHED_CVES),
+    "exploit_priority": (vulnerabilities.exploit_priority, reference_sql.EXPLOIT_PRIORITY),
+    "epss_high_priority": (vulnerabilities.epss_high_priority, reference_sql.EPSS_HIGH_PRIORITY),
+    "enriched_kev": (vulnerabilities.enriched_kev, reference_sql.ENRICHED_KEV),
+    "enrichment_keys": (vulnerabilities.enrichment_keys, reference_sql.ENRICHMENT_KEYS),
 }
 
 

@@ -449,15 +449,119 @@ WHERE service = 'reputation' AND json_valid(body)
 
 _DECIMAL_TEXT = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
-EPSS_LOOKUPS = f"""
-WITH {_LOOKUP_ITEMS},
-parsed AS (
-  SELECT fetch_id, pos, run_date, json_extract_string(body, '$.cve') AS cve_id,
+_EPSS = f"""
+{_LOOKUP_ITEMS},
+eparsed AS (
+  SELECT fetch_id, pos, run_date, landed_at, json_extract_string(body, '$.cve') AS cve_id,
          json_extract_string(body, '$.epss') AS e, json_extract_string(body, '$.percentile') AS p
-  FROM litems WHERE service = 'epss')
-SELECT fetch_id, pos, run_date, cve_id, CAST(e AS DOUBLE) AS epss_score,
-       CAST(p AS DOUBLE) AS epss_percentile
-FROM parsed
-WHERE regexp_matches(coalesce(e, ''), '{_DECIMAL_TEXT}')
-  AND regexp_matches(coalesce(p, ''), '{_DECIMAL_TEXT}')
+  FROM litems WHERE service = 'epss'),
+epss AS (
+  SELECT fetch_id, pos, run_date, landed_at, cve_id, CAST(e AS DOUBLE) AS epss_score,
+         CAST(p AS DOUBLE) AS epss_percentile
+  FROM eparsed
+  WHERE regexp_matches(coalesce(e, ''), '{_DECIMAL_TEXT}')
+    AND regexp_matches(coalesce(p, ''), '{_DECIMAL_TEXT}'))
+"""
+
+EPSS_LOOKUPS = f"""
+WITH {_EPSS}
+SELECT fetch_id, pos, run_date, cve_id, epss_score, epss_percentile FROM epss
+"""
+
+EXPOSURE_LOOKUPS = f"""
+WITH {_LOOKUP_ITEMS}
+SELECT fetch_id, pos, run_date, target AS ip,
+       coalesce(CAST(json_extract(body, '$.ports') AS BIGINT[]), []) AS ports,
+       coalesce(CAST(json_extract(body, '$.vulns') AS VARCHAR[]), []) AS vulns,
+       coalesce(CAST(json_extract(body, '$.tags') AS VARCHAR[]), []) AS tags
+FROM litems
+WHERE service = 'exposure' AND json_valid(body) AND json_extract(body, '$.ip') IS NOT NULL
+"""
+
+BREACH_CHECK_LOOKUPS = f"""
+WITH {_LOOKUP_ITEMS}
+SELECT fetch_id, pos, run_date, target AS domain,
+       CASE WHEN NOT coalesce(json_type(body, '$.success') = 'BOOLEAN'
+                              AND json_extract_string(body, '$.success') = 'true', false) THEN 0
+            WHEN json_type(body, '$.found') IN ('BIGINT', 'UBIGINT')
+            THEN CAST(json_extract_string(body, '$.found') AS BIGINT)
+            WHEN json_type(body, '$.result') = 'ARRAY'
+            THEN CAST(json_array_length(body, '$.result') AS BIGINT)
+            ELSE 0 END AS found
+FROM litems
+WHERE service = 'breach_check'
+"""
+
+# Latest valid exploitation probability per (period_end, cve_id) for the period's CVEs.
+_EPSS_AS_OF_CVES = f"""
+{_EPSS},
+cve_epss AS (
+  SELECT c.period_end, c.cve_id, e.epss_score, e.epss_percentile
+  FROM (SELECT DISTINCT period_end, cve_id FROM period_cves) c
+  JOIN epss e ON e.cve_id = c.cve_id AND e.run_date <= CAST(c.period_end AS DATE)
+  QUALIFY row_number() OVER (PARTITION BY c.period_end, c.cve_id
+                             ORDER BY e.landed_at DESC, e.fetch_id DESC, e.pos DESC) = 1)
+"""
+
+_ENRICHED_CVES = f"""
+{_PERIOD_CVES}, {_PERIOD_KEV}, {_EPSS_AS_OF_CVES},
+enriched_cves AS (
+  SELECT c.period_end, c.cve_id, {_round('c.cvss_v3_score')} AS score,
+         k.cve_id IS NOT NULL AS is_kev,
+         coalesce(k.known_ransomware_campaign_use = 'Known', false) AS is_ransomware,
+         k.date_added AS kev_date_added, e.epss_score, e.epss_percentile,
+         c.cwe_ids[1] AS cwe
+  FROM period_cves c
+  LEFT JOIN period_kev k ON k.period_end = c.period_end AND k.cve_id = c.cve_id
+  LEFT JOIN cve_epss e ON e.period_end = c.period_end AND e.cve_id = c.cve_id)
+"""
+
+ENRICHED_CVES = f"""
+WITH {_ENRICHED_CVES}
+SELECT * FROM enriched_cves
+"""
+
+EXPLOIT_PRIORITY = f"""
+WITH {_ENRICHED_CVES},
+points AS (
+  SELECT period_end, count(*) AS n FROM enriched_cves
+  WHERE score IS NOT NULL AND epss_score IS NOT NULL GROUP BY period_end)
+SELECT c.period_end, c.cve_id, c.score, c.epss_score,
+       CASE WHEN c.epss_score > 0.5 THEN 'high' WHEN c.epss_score > 0.1 THEN 'medium'
+            WHEN c.epss_score IS NOT NULL THEN 'low' END AS band,
+       c.score IS NOT NULL AND c.epss_score IS NOT NULL AND coalesce(p.n, 0) >= 5 AS in_scatter
+FROM enriched_cves c LEFT JOIN points p ON p.period_end = c.period_end
+"""
+
+EPSS_HIGH_PRIORITY = f"""
+WITH {_PERIOD_CVES}, {_EPSS_AS_OF_CVES}
+SELECT c.period_end, count(*) AS rows,
+       count(*) FILTER (WHERE coalesce(e.epss_score, 0) > 0.5) AS high
+FROM period_cves c
+LEFT JOIN cve_epss e ON e.period_end = c.period_end AND e.cve_id = c.cve_id
+GROUP BY c.period_end
+"""
+
+ENRICHED_KEV = f"""
+WITH {_PERIOD_KEV}, {_EPSS},
+kev_epss AS (
+  SELECT k.period_end, k.cve_id, e.epss_score
+  FROM period_kev k
+  JOIN epss e ON e.cve_id = k.cve_id AND e.run_date <= CAST(k.period_end AS DATE)
+  QUALIFY row_number() OVER (PARTITION BY k.period_end, k.cve_id
+                             ORDER BY e.landed_at DESC, e.fetch_id DESC, e.pos DESC) = 1)
+SELECT k.period_end, k.cve_id, k.vendor_project, k.product, k.due_date, e.epss_score,
+       k.known_ransomware_campaign_use = 'Known' AS ransomware_known_use
+FROM period_kev k LEFT JOIN kev_epss e ON e.period_end = k.period_end AND e.cve_id = k.cve_id
+"""
+
+ENRICHMENT_KEYS = f"""
+WITH {_PERIOD_CVES}, {_PERIOD_KEV},
+top AS (
+  SELECT period_end, cve_id FROM period_cves
+  QUALIFY row_number() OVER (PARTITION BY period_end ORDER BY cvss_v3_score DESC NULLS FIRST,
+                             published_date DESC NULLS FIRST, cve_id) <= 10)
+SELECT period_end, cve_id FROM top
+UNION
+SELECT period_end, cve_id FROM period_kev
 """
