@@ -12,7 +12,7 @@ import pytest
 from threatlake.plans import breaches, lookups, ransomware, reference_sql, urls, vulnerabilities
 
 TABLES = ["cve_feed", "kev_feed", "breach_feed", "lookups", "ransom_post_feed", "url_feed",
-          "phish_feed"]
+          "phish_feed", "ransom_group_feed", "label_dims"]
 
 CASES = {
     "kev_records": (vulnerabilities.kev_records, reference_sql.KEV_RECORDS),
@@ -51,6 +51,13 @@ CASES = {
     "epss_high_priority": (vulnerabilities.epss_high_priority, reference_sql.EPSS_HIGH_PRIORITY),
     "enriched_kev": (vulnerabilities.enriched_kev, reference_sql.ENRICHED_KEV),
     "enrichment_keys": (vulnerabilities.enrichment_keys, reference_sql.ENRICHMENT_KEYS),
+    "breach_items": (breaches.breach_items, reference_sql.BREACH_ITEMS),
+    "group_activity": (ransomware.group_activity, reference_sql.GROUP_ACTIVITY),
+    "merged_urls": (urls.merged_urls, reference_sql.MERGED_URLS),
+    "top_urls": (urls.top_urls, reference_sql.TOP_URLS),
+    "url_items": (urls.url_items, reference_sql.URL_ITEMS),
+    "threat_type_share": (urls.threat_type_share, reference_sql.THREAT_TYPE_SHARE),
+    "cwe_distribution": (vulnerabilities.cwe_distribution, reference_sql.CWE_DISTRIBUTION),
 }
 
 

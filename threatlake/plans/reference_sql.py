@@ -565,3 +565,169 @@ SELECT period_end, cve_id FROM top
 UNION
 SELECT period_end, cve_id FROM period_kev
 """
+
+BREACH_ITEMS = f"""
+WITH {_BREACH_SEVERITY},
+top AS (
+  SELECT period_end, name, title, pwn_count, description,
+         CAST(row_number() OVER (PARTITION BY period_end ORDER BY pwn_count DESC,
+              landed_at, fetch_id, pos) AS INTEGER) AS rank
+  FROM period_breaches QUALIFY rank <= 10),
+cleaned AS (
+  SELECT *, regexp_replace(regexp_replace(regexp_replace(description, '<[^>]+>', '', 'g'),
+                                          '[\\s\\x0B\\x{{85}}\\p{{Z}}]+', ' ', 'g'),
+                           '{_EDGE_SPACE}', '', 'g') AS clean
+  FROM top)
+SELECT c.period_end, c.rank, c.name, c.title, s.severity,
+       CASE WHEN c.pwn_count >= 1000000000 THEN printf('%.1f', c.pwn_count / 1e9) || 'B'
+            WHEN c.pwn_count >= 1000000 THEN printf('%.1f', c.pwn_count / 1e6) || 'M'
+            WHEN c.pwn_count >= 1000 THEN printf('%.0f', c.pwn_count / 1e3) || 'K'
+            ELSE CAST(c.pwn_count AS VARCHAR) END AS accounts_short,
+       CASE WHEN length(c.clean) <= 140 THEN c.clean
+            WHEN strpos(left(c.clean, 137), ' ') > 0
+            THEN regexp_extract(left(c.clean, 137), '^(.*) ', 1) || '...'
+            ELSE left(c.clean, 137) || '...' END AS summary
+FROM cleaned c JOIN severities s ON s.period_end = c.period_end AND s.name = c.name
+"""
+
+GROUP_ACTIVITY = f"""
+WITH {_POSTS},
+posts AS (
+  SELECT pp.*, pv.landed_at,
+         {_whole_days('pp.discovered', 'pp.period_end')} AS age
+  FROM period_posts pp JOIN pvalid pv ON pv.fetch_id = pp.fetch_id AND pv.pos = pp.pos),
+gitems AS ({_landed('ransom_group_feed')}),
+profiles AS (
+  SELECT lower(regexp_replace(name, '{_EDGE_SPACE}', '', 'g')) AS group_key,
+         coalesce(_victim_count, 0) AS victim_count_lifetime,
+         coalesce(type.raas, false) AS is_raas
+  FROM gitems
+  QUALIFY row_number() OVER (PARTITION BY lower(regexp_replace(name, '{_EDGE_SPACE}', '', 'g'))
+                             ORDER BY landed_at DESC, fetch_id DESC, pos DESC) = 1),
+activity AS (
+  SELECT period_end, group_key,
+         count(*) FILTER (WHERE in_period) AS posts,
+         arg_min(group_name, (landed_at, fetch_id, pos)) FILTER (WHERE in_period) AS display_name,
+         count(*) FILTER (WHERE age >= 0 AND age < 42 AND floor(age / 7) = 5) AS w0,
+         count(*) FILTER (WHERE age >= 0 AND age < 42 AND floor(age / 7) = 4) AS w1,
+         count(*) FILTER (WHERE age >= 0 AND age < 42 AND floor(age / 7) = 3) AS w2,
+         count(*) FILTER (WHERE age >= 0 AND age < 42 AND floor(age / 7) = 2) AS w3,
+         count(*) FILTER (WHERE age >= 0 AND age < 42 AND floor(age / 7) = 1) AS w4,
+         count(*) FILTER (WHERE age >= 0 AND age < 42 AND floor(age / 7) = 0) AS w5
+  FROM posts GROUP BY period_end, group_key
+  HAVING count(*) FILTER (WHERE in_period) > 0)
+SELECT a.period_end,
+       CAST(row_number() OVER (PARTITION BY a.period_end ORDER BY a.posts DESC,
+            CAST(a.group_key AS BLOB) NULLS FIRST) AS INTEGER) AS rank,
+       a.group_key, a.display_name, a.posts, [a.w0, a.w1, a.w2, a.w3, a.w4, a.w5] AS weekly,
+       coalesce(p.victim_count_lifetime, 0) AS victim_count_lifetime,
+       coalesce(p.is_raas, false) AS is_raas
+FROM activity a LEFT JOIN profiles p ON p.group_key = a.group_key
+"""
+
+_MERGED_URLS = f"""
+{_URLS},
+snapshot_diff AS (
+  SELECT s.*, CAST(s.run_date AS TIMESTAMP) AS period_end,
+         NOT EXISTS (SELECT 1 FROM snap o WHERE o.run_date = d.prev AND o.url = s.url) AS is_new
+  FROM snap s JOIN prev_date d ON d.run_date = s.run_date),
+phitems AS ({_landed('phish_feed')}),
+phish AS (
+  SELECT fetch_id, pos, run_date, landed_at,
+         regexp_replace(line, '{_EDGE_SPACE}', '', 'g') AS url FROM phitems),
+keyed_base AS (SELECT *, {{key}} AS k FROM snapshot_diff),
+keyed_phish AS (
+  SELECT *, CAST(run_date AS TIMESTAMP) AS period_end, {{key_p}} AS k FROM phish WHERE url <> ''
+  QUALIFY row_number() OVER (PARTITION BY run_date, {{key_p}} ORDER BY landed_at, fetch_id, pos) = 1),
+first_base AS (
+  SELECT period_end, k, arg_min(url, (landed_at, fetch_id, pos)) AS first_url
+  FROM keyed_base GROUP BY period_end, k),
+merged_urls AS (
+  SELECT b.period_end, b.url, b.url_status, b.date_added, b.threat, b.tags, b.host, b.reporter,
+         b.is_new,
+         CASE WHEN f.first_url IS NOT DISTINCT FROM b.url AND EXISTS (
+                SELECT 1 FROM keyed_phish p WHERE p.period_end = b.period_end AND p.k = b.k)
+              THEN ['urlhaus', 'openphish'] ELSE ['urlhaus'] END AS sources
+  FROM keyed_base b JOIN first_base f ON f.period_end = b.period_end AND f.k IS NOT DISTINCT FROM b.k
+  UNION ALL
+  SELECT p.period_end, p.url, 'online', p.landed_at, 'phishing', CAST([] AS VARCHAR[]),
+         NULL, NULL, true, ['openphish']
+  FROM keyed_phish p
+  WHERE NOT EXISTS (SELECT 1 FROM keyed_base b WHERE b.period_end = p.period_end AND b.k = p.k))
+"""
+
+
+def _url_key(col: str) -> str:
+    """SQL expression: the URL matching key of ``col``."""
+    t = f"regexp_replace({col}, '{_EDGE_SPACE}', '', 'g')"
+    parts = r"(?s)^([^:/?#]+)://([^/?#]*)([^?#]*)(\?[^#]*)?(#.*)?$"
+    path_parts = r"(?s)^([^?#]*)(\?[^#]*)?(#.*)?$"
+    return (f"(CASE WHEN regexp_matches({t}, '{parts}') THEN "
+            f"lower(regexp_extract({t}, '{parts}', 1)) || '://' || "
+            f"lower(regexp_extract({t}, '{parts}', 2)) || "
+            f"regexp_replace(regexp_extract({t}, '{parts}', 3), '/+$', '') || "
+            f"regexp_extract({t}, '{parts}', 4) || regexp_extract({t}, '{parts}', 5) "
+            f"ELSE regexp_replace(regexp_extract({t}, '{path_parts}', 1), '/+$', '') || "
+            f"regexp_extract({t}, '{path_parts}', 2) || regexp_extract({t}, '{path_parts}', 3) END)")
+
+
+_MERGED_URLS = _MERGED_URLS.replace("{key}", _url_key("url")).replace("{key_p}", _url_key("url"))
+
+MERGED_URLS = f"""
+WITH {_MERGED_URLS}
+SELECT * FROM merged_urls
+"""
+
+_TOP_URLS = f"""
+{_MERGED_URLS},
+top_urls AS (
+  SELECT period_end,
+         CAST(row_number() OVER (PARTITION BY period_end ORDER BY len(sources) DESC NULLS FIRST,
+              is_new DESC NULLS FIRST, date_added DESC NULLS FIRST, url) AS INTEGER) AS rank,
+         url, sources, is_new, date_added, url_status, threat
+  FROM merged_urls QUALIFY rank <= 50)
+"""
+
+TOP_URLS = f"""
+WITH {_TOP_URLS}
+SELECT * FROM top_urls
+"""
+
+URL_ITEMS = f"""
+WITH {_TOP_URLS}
+SELECT period_end, rank, url AS url_full,
+       CASE WHEN length(url) <= 80 THEN url ELSE left(url, 77) || '...' END AS url_short,
+       threat AS threat_type, sources
+FROM top_urls
+"""
+
+THREAT_TYPE_SHARE = f"""
+WITH {_MERGED_URLS},
+vals AS (SELECT period_end, threat AS value FROM merged_urls
+         WHERE threat IS NOT NULL AND threat NOT IN ('', '0')),
+counts AS (SELECT period_end, value, count(*) AS count FROM vals GROUP BY ALL),
+stats AS (SELECT period_end, sum(count) AS total, count(*) AS distinct_values, max(count) AS top
+          FROM counts GROUP BY period_end)
+SELECT c.period_end,
+       CAST(row_number() OVER (PARTITION BY c.period_end ORDER BY c.count DESC,
+            CAST(c.value AS BLOB)) AS INTEGER) AS rank,
+       c.value, c.count, {_round('c.count / s.total * 100')} AS share
+FROM counts c JOIN stats s ON s.period_end = c.period_end
+WHERE NOT (s.distinct_values <= 2 AND s.top = 1)
+QUALIFY rank <= 10
+"""
+
+CWE_DISTRIBUTION = f"""
+WITH {_PERIOD_CVES},
+occ AS (SELECT period_end, unnest(cwe_ids) AS cwe FROM period_cves),
+counts AS (SELECT period_end, cwe, count(*) AS count FROM occ GROUP BY ALL),
+totals AS (SELECT period_end, sum(count) AS total FROM counts GROUP BY ALL),
+names AS (SELECT DISTINCT code, label FROM label_dims WHERE kind = 'cwe')
+SELECT c.period_end,
+       CAST(row_number() OVER (PARTITION BY c.period_end ORDER BY c.count DESC,
+            CAST(c.cwe AS BLOB)) AS INTEGER) AS rank,
+       c.cwe, CASE WHEN c.cwe = '' THEN 'Unclassified' ELSE coalesce(n.label, c.cwe) END AS name,
+       c.count, {_round('c.count / t.total * 100')} AS share
+FROM counts c JOIN totals t ON t.period_end = c.period_end
+LEFT JOIN names n ON n.code = c.cwe
+"""
