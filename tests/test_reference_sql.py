@@ -9,10 +9,10 @@ import os
 import duckdb
 import pytest
 
-from threatlake.plans import breaches, lookups, ransomware, reference_sql, urls, vulnerabilities
+from threatlake.plans import addresses, breaches, lookups, ransomware, reference_sql, urls, vulnerabilities
 
 TABLES = ["cve_feed", "kev_feed", "breach_feed", "lookups", "ransom_post_feed", "url_feed",
-          "phish_feed", "ransom_group_feed", "label_dims"]
+          "phish_feed", "ransom_group_feed", "label_dims", "c2_feed", "ioc_feed"]
 
 CASES = {
     "kev_records": (vulnerabilities.kev_records, reference_sql.KEV_RECORDS),
@@ -58,6 +58,11 @@ CASES = {
     "url_items": (urls.url_items, reference_sql.URL_ITEMS),
     "threat_type_share": (urls.threat_type_share, reference_sql.THREAT_TYPE_SHARE),
     "cwe_distribution": (vulnerabilities.cwe_distribution, reference_sql.CWE_DISTRIBUTION),
+    "c2_records": (addresses.c2_records, reference_sql.C2_RECORDS),
+    "c2_snapshot_diff": (addresses.c2_snapshot_diff, reference_sql.C2_SNAPSHOT_DIFF),
+    "ioc_records": (addresses.ioc_records, reference_sql.IOC_RECORDS),
+    "latest_ioc_per_ip": (addresses.latest_ioc_per_ip, reference_sql.LATEST_IOC_PER_IP),
+    "merged_ips": (addresses.merged_ips, reference_sql.MERGED_IPS),
 }
 
 
@@ -100,3 +105,24 @@ def test_job_matches_reference_sql(spark, folder, name):
     want = _rows(want_rel.fetchall())
     assert len(got) == len(want)
     assert got == want
+
+
+def test_sql_address_rule_matches_ipaddress():
+    import ipaddress
+
+    cases = ["192.0.2.1", "10.0.0.255", "256.1.1.1", "1.2.3", "01.2.3.4", " 1.2.3.4", "word", "",
+             "2001:db8::1", "2001:DB8:0:0:0:0:0:1", "::", "::1", "1::", "::ffff:192.0.2.7",
+             "fe80::1%eth0", "2001:db8:::1", "1:2:3:4:5:6:7:8", "1:2:3:4:5:6:7::", "1:2:3:4:5:6:7:8:9",
+             "1::2::3", ":1::2", "1::2:", "12345::1", "::192.0.2.1", "1:2:3:4:5:6:192.0.2.1",
+             "1:2:3:4:5:6:7:192.0.2.1", "::ffff:01.2.3.4", "2001:db8:1:0::5d", "g::1"]
+    con = duckdb.connect()
+    con.execute("CREATE TABLE t (x VARCHAR)")
+    con.executemany("INSERT INTO t VALUES (?)", [(c,) for c in cases])
+    got = dict(con.sql(f"SELECT x, {reference_sql._valid_ip('x')} FROM t").fetchall())
+    for c in cases:
+        try:
+            addr = ipaddress.ip_address(c)
+            want = not (addr.version == 6 and addr.scope_id is not None)
+        except ValueError:
+            want = False
+        assert got[c] == want, c

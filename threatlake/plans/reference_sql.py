@@ -731,3 +731,135 @@ SELECT c.period_end,
 FROM counts c JOIN totals t ON t.period_end = c.period_end
 LEFT JOIN names n ON n.code = c.cwe
 """
+
+_OCTET = "(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+_IPV4 = rf"({_OCTET}\.){{3}}{_OCTET}"
+_HEX_GROUPS = "[0-9A-Fa-f]{1,4}(:[0-9A-Fa-f]{1,4})*"
+
+
+def _groups(side: str) -> str:
+    return f"(CASE WHEN {side} = '' THEN 0 ELSE len(string_split({side}, ':')) END)"
+
+
+def _valid_ip(x: str) -> str:
+    """SQL expression: ``x`` is, verbatim, a dotted IPv4 address or a valid IPv6 address
+    (compressed groups and an IPv4 tail allowed, no zone)."""
+    # IPv6 with an IPv4 tail: the tail counts as two groups.
+    h = (f"(CASE WHEN strpos({x}, '.') > 0 THEN "
+         f"regexp_replace({x}, '[^:]*$', '') || '0:0' ELSE {x} END)")
+    tail_ok = (f"(strpos({x}, '.') = 0 OR "
+               f"regexp_full_match(regexp_extract({x}, '[^:]*$', 0), '{_IPV4}'))")
+    left = f"split_part({h}, '::', 1)"
+    right = f"split_part({h}, '::', 2)"
+    side_ok = f"(SIDE = '' OR regexp_full_match(SIDE, '{_HEX_GROUPS}'))"
+    compressed = (f"(strpos({h}, ':::') = 0 AND len(string_split({h}, '::')) = 2 AND "
+                  f"{side_ok.replace('SIDE', left)} AND {side_ok.replace('SIDE', right)} AND "
+                  f"{_groups(left)} + {_groups(right)} <= 7)")
+    full = f"regexp_full_match({h}, '[0-9A-Fa-f]{{1,4}}(:[0-9A-Fa-f]{{1,4}}){{7}}')"
+    v6 = (f"(strpos({x}, ':') > 0 AND regexp_full_match({x}, '[0-9A-Fa-f:.]+') AND {tail_ok} AND "
+          f"CASE WHEN strpos({h}, '::') > 0 THEN {compressed} ELSE {full} END)")
+    return f"coalesce(regexp_full_match({x}, '{_IPV4}') OR {v6}, false)"
+
+
+_C2 = f"""
+c2items AS ({_landed('c2_feed')}),
+c2typed AS (
+  SELECT fetch_id, pos, run_date, landed_at, ip_address, port, status, malware,
+         {_ts('first_seen')} AS first_seen_ts, {_ts('last_online')} AS last_online_ts,
+         last_online AS last_online_text, country, as_number, as_name
+  FROM c2items),
+c2valid AS (
+  SELECT * FROM c2typed
+  WHERE {_valid_ip('ip_address')} AND status IN ('online', 'offline')
+    AND first_seen_ts IS NOT NULL AND (last_online_text IS NULL OR last_online_ts IS NOT NULL)),
+c2snap AS (
+  SELECT * FROM c2valid
+  QUALIFY row_number() OVER (PARTITION BY run_date, ip_address ORDER BY landed_at, fetch_id, pos) = 1),
+c2dates AS (
+  SELECT run_date, lag(run_date) OVER (ORDER BY run_date) AS prev
+  FROM (SELECT DISTINCT run_date FROM c2snap)),
+c2_snapshot_diff AS (
+  SELECT CAST(s.run_date AS TIMESTAMP) AS period_end, s.ip_address, s.port, s.status, s.malware,
+         s.first_seen_ts AS first_seen, s.last_online_ts AS last_online, s.country,
+         s.as_number, s.as_name,
+         NOT EXISTS (SELECT 1 FROM c2snap o WHERE o.run_date = d.prev
+                     AND o.ip_address = s.ip_address) AS is_new
+  FROM c2snap s JOIN c2dates d ON d.run_date = s.run_date)
+"""
+
+C2_RECORDS = f"""
+WITH {_C2}
+SELECT fetch_id, pos, run_date, ip_address, port, status, malware, first_seen_ts AS first_seen,
+       last_online_ts AS last_online, country, as_number, as_name
+FROM c2valid
+"""
+
+C2_SNAPSHOT_DIFF = f"""
+WITH {_C2}
+SELECT * FROM c2_snapshot_diff
+"""
+
+_IOCS = f"""
+iocitems AS ({_landed('ioc_feed')}),
+ioctyped AS (
+  SELECT fetch_id, pos, run_date, landed_at, coalesce(id, '') AS ioc_id,
+         coalesce(ioc_type, '') AS ioc_type, ioc AS ioc_value,
+         coalesce(threat_type, '') AS threat_type, coalesce(malware, '') AS malware,
+         coalesce(malware_printable, '') AS malware_printable,
+         coalesce(confidence_level, 0) AS confidence_level,
+         {_ts('first_seen_utc')} AS first_seen, {_ts('last_seen_utc')} AS last_seen,
+         last_seen_utc AS last_seen_text, coalesce(reporter, '') AS reporter,
+         coalesce(tags, []) AS tags
+  FROM iocitems),
+iocvalid AS (
+  SELECT * FROM ioctyped
+  WHERE first_seen IS NOT NULL AND (last_seen_text IS NULL OR last_seen IS NOT NULL)),
+ioc_addr AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(ioc_value, '\\[(.*)\\]:[^:\\]]*')
+              THEN regexp_extract(ioc_value, '^\\[(.*)\\]:[^:\\]]*$', 1)
+              WHEN len(string_split(ioc_value, ':')) = 2 THEN split_part(ioc_value, ':', 1)
+         END AS ip_address,
+         try_cast(regexp_extract(ioc_value, '[^:]*$', 0) AS BIGINT) AS port
+  FROM iocvalid WHERE ioc_type = 'ip:port'),
+latest_ioc_per_ip AS (
+  SELECT CAST(run_date AS TIMESTAMP) AS period_end, ip_address, port, ioc_value,
+         malware_printable, first_seen, last_seen
+  FROM ioc_addr WHERE ip_address IS NOT NULL AND {_valid_ip('ip_address')}
+  QUALIFY row_number() OVER (PARTITION BY run_date, ip_address
+                             ORDER BY first_seen DESC, landed_at, fetch_id, pos) = 1)
+"""
+
+IOC_RECORDS = f"""
+WITH {_IOCS}
+SELECT fetch_id, pos, run_date, ioc_id, ioc_type, ioc_value, threat_type, malware,
+       malware_printable, confidence_level, first_seen, last_seen, reporter, tags
+FROM iocvalid
+"""
+
+LATEST_IOC_PER_IP = f"""
+WITH {_IOCS}
+SELECT * FROM latest_ioc_per_ip
+"""
+
+_MERGED_IPS = f"""
+{_C2}, {_IOCS},
+merged_ips AS (
+  SELECT coalesce(c.period_end, i.period_end) AS period_end,
+         coalesce(c.ip_address, i.ip_address) AS ip_address,
+         CASE WHEN c.ip_address IS NOT NULL THEN c.port ELSE i.port END AS port,
+         CASE WHEN c.ip_address IS NOT NULL THEN c.status ELSE 'online' END AS status,
+         CASE WHEN c.ip_address IS NOT NULL THEN c.malware ELSE i.malware_printable END AS malware,
+         CASE WHEN c.ip_address IS NOT NULL THEN c.first_seen ELSE i.first_seen END AS first_seen,
+         CASE WHEN c.ip_address IS NOT NULL THEN c.last_online ELSE i.last_seen END AS last_online,
+         c.country, c.as_number, c.as_name, c.is_new,
+         CASE WHEN c.ip_address IS NOT NULL AND i.ip_address IS NOT NULL THEN 'feodo+threatfox'
+              WHEN c.ip_address IS NOT NULL THEN 'feodo' ELSE 'threatfox' END AS source
+  FROM c2_snapshot_diff c FULL OUTER JOIN latest_ioc_per_ip i
+    ON i.period_end = c.period_end AND i.ip_address = c.ip_address)
+"""
+
+MERGED_IPS = f"""
+WITH {_MERGED_IPS}
+SELECT * FROM merged_ips
+"""
