@@ -9,7 +9,8 @@ import os
 import duckdb
 import pytest
 
-from threatlake.plans import addresses, breaches, lookups, ransomware, reference_sql, urls, vulnerabilities
+from threatlake.plans import (addresses, breaches, lookups, ransomware, reference_sql, report,
+                              urls, vulnerabilities)
 
 TABLES = ["cve_feed", "kev_feed", "breach_feed", "lookups", "ransom_post_feed", "url_feed",
           "phish_feed", "ransom_group_feed", "label_dims", "c2_feed", "ioc_feed"]
@@ -63,6 +64,14 @@ CASES = {
     "ioc_records": (addresses.ioc_records, reference_sql.IOC_RECORDS),
     "latest_ioc_per_ip": (addresses.latest_ioc_per_ip, reference_sql.LATEST_IOC_PER_IP),
     "merged_ips": (addresses.merged_ips, reference_sql.MERGED_IPS),
+    "active_threat_counts": (urls.active_threat_counts, reference_sql.ACTIVE_THREAT_COUNTS),
+    "malware_family_share": (addresses.malware_family_share, reference_sql.MALWARE_FAMILY_SHARE),
+    "top_ips": (addresses.top_ips, reference_sql.TOP_IPS),
+    "top_countries": (addresses.top_countries, reference_sql.TOP_COUNTRIES),
+    "feed_overlap": (addresses.feed_overlap, reference_sql.FEED_OVERLAP),
+    "malware_family_count": (addresses.malware_family_count, reference_sql.MALWARE_FAMILY_COUNT),
+    "kpi_trends": (report.kpi_trends, reference_sql.KPI_TRENDS),
+    "kpi_history": (report.kpi_history, reference_sql.KPI_HISTORY),
 }
 
 

@@ -863,3 +863,128 @@ MERGED_IPS = f"""
 WITH {_MERGED_IPS}
 SELECT * FROM merged_ips
 """
+
+ACTIVE_THREAT_COUNTS = f"""
+WITH {_MERGED_IPS}, {_MERGED_URLS},
+periods AS (SELECT period_end FROM merged_ips UNION SELECT period_end FROM merged_urls)
+SELECT p.period_end,
+       (SELECT count(*) FROM merged_ips m WHERE m.period_end = p.period_end
+        AND m.status = 'online') AS active_c2,
+       (SELECT count(*) FROM snapshot_diff s WHERE s.period_end = p.period_end
+        AND s.url_status = 'online') AS online_urls,
+       (SELECT count(*) FROM merged_urls u WHERE u.period_end = p.period_end) AS url_pool
+FROM periods p
+"""
+
+MALWARE_FAMILY_SHARE = f"""
+WITH {_MERGED_IPS},
+vals AS (SELECT period_end, malware AS value FROM merged_ips
+         WHERE malware IS NOT NULL AND malware NOT IN ('', '0')),
+counts AS (SELECT period_end, value, count(*) AS count FROM vals GROUP BY ALL),
+stats AS (SELECT period_end, sum(count) AS total, count(*) AS distinct_values, max(count) AS top
+          FROM counts GROUP BY period_end)
+SELECT c.period_end,
+       CAST(row_number() OVER (PARTITION BY c.period_end ORDER BY c.count DESC,
+            CAST(c.value AS BLOB)) AS INTEGER) AS rank,
+       c.value, c.count, {_round('c.count / s.total * 100')} AS share
+FROM counts c JOIN stats s ON s.period_end = c.period_end
+WHERE NOT (s.distinct_values <= 2 AND s.top = 1)
+QUALIFY rank <= 10
+"""
+
+TOP_IPS = f"""
+WITH {_MERGED_IPS}
+SELECT period_end,
+       CAST(row_number() OVER (PARTITION BY period_end ORDER BY is_new DESC NULLS FIRST,
+            first_seen DESC NULLS FIRST, CAST(ip_address AS BLOB)) AS INTEGER) AS rank,
+       ip_address, is_new, first_seen, status, malware, country, source
+FROM merged_ips
+QUALIFY rank <= 60
+"""
+
+TOP_COUNTRIES = f"""
+WITH {_MERGED_IPS},
+counts AS (SELECT period_end, country, count(*) AS count FROM merged_ips
+           WHERE country IS NOT NULL GROUP BY ALL),
+totals AS (SELECT period_end, sum(count) AS total FROM counts GROUP BY ALL),
+names AS (SELECT DISTINCT code, label FROM label_dims WHERE kind = 'country')
+SELECT c.period_end,
+       CAST(row_number() OVER (PARTITION BY c.period_end ORDER BY c.count DESC,
+            CAST(c.country AS BLOB)) AS INTEGER) AS rank,
+       c.country,
+       CASE WHEN c.country = '' THEN 'Unknown' ELSE coalesce(n.label, c.country) END AS country_name,
+       c.count, {_round('c.count / t.total * 100')} AS share
+FROM counts c JOIN totals t ON t.period_end = c.period_end
+LEFT JOIN names n ON n.code = upper(c.country)
+QUALIFY rank <= 10
+"""
+
+FEED_OVERLAP = f"""
+WITH {_C2}, {_IOCS}
+SELECT i.period_end, i.ip_address,
+       CASE WHEN EXISTS (SELECT 1 FROM c2_snapshot_diff c WHERE c.period_end = i.period_end
+                         AND c.ip_address = i.ip_address) THEN 'matched' ELSE 'new' END AS overlap
+FROM latest_ioc_per_ip i
+"""
+
+MALWARE_FAMILY_COUNT = f"""
+WITH {_IOCS}
+SELECT CAST(r.run_date AS TIMESTAMP) AS period_end,
+       count(DISTINCT v.malware_printable) FILTER (
+           WHERE v.ioc_type IN ('domain', 'md5_hash', 'sha256_hash')) AS families
+FROM (SELECT DISTINCT run_date FROM iocvalid) r
+LEFT JOIN iocvalid v ON v.run_date = r.run_date
+GROUP BY r.run_date
+"""
+
+_HEADLINES = f"""
+{_PERIOD_CVES}, {_PERIOD_KEV}, {_MERGED_IPS}, {_MERGED_URLS}, {_POSTS},
+metric_periods AS (
+  SELECT DISTINCT CAST(CAST(timezone('UTC', fetched_at) AS DATE) AS TIMESTAMP) AS period_end
+  FROM (SELECT fetched_at FROM cve_feed UNION ALL SELECT fetched_at FROM kev_feed
+        UNION ALL SELECT fetched_at FROM c2_feed UNION ALL SELECT fetched_at FROM url_feed
+        UNION ALL SELECT fetched_at FROM phish_feed UNION ALL SELECT fetched_at FROM ioc_feed
+        UNION ALL SELECT fetched_at FROM ransom_post_feed)),
+values_wide AS (
+  SELECT p.period_end,
+    (SELECT count(*) FROM period_cves c WHERE c.period_end = p.period_end
+     AND c.cvss_v3_severity = 'CRITICAL') AS critical,
+    (SELECT count(*) FROM period_kev k WHERE k.period_end = p.period_end) AS new_kev,
+    (SELECT count(*) FROM merged_ips m WHERE m.period_end = p.period_end
+     AND m.status = 'online') AS active_c2,
+    (SELECT count(*) FROM snapshot_diff s WHERE s.period_end = p.period_end
+     AND s.url_status = 'online') AS online_urls,
+    (SELECT count(DISTINCT v.malware_printable) FROM iocvalid v
+     WHERE CAST(v.run_date AS TIMESTAMP) = p.period_end
+       AND v.ioc_type IN ('domain', 'md5_hash', 'sha256_hash')) AS families,
+    (SELECT count(DISTINCT q.group_key) FROM period_posts q WHERE q.period_end = p.period_end
+     AND q.in_period) AS groups,
+    (SELECT count(*) FROM period_posts q WHERE q.period_end = p.period_end
+     AND q.in_period) AS victims
+  FROM metric_periods p),
+headline AS (
+  SELECT period_end, metric, CAST(value AS BIGINT) AS value
+  FROM values_wide
+  UNPIVOT (value FOR metric IN (critical, new_kev, active_c2, online_urls, families, groups,
+                                victims)))
+"""
+
+KPI_TRENDS = f"""
+WITH {_HEADLINES},
+with_previous AS (
+  SELECT period_end, metric, value,
+         lag(value) OVER (PARTITION BY metric ORDER BY period_end) AS previous
+  FROM headline)
+SELECT period_end, metric, value, previous,
+       CASE WHEN previous IS NULL OR previous = 0 THEN NULL
+            ELSE {_round('(value - previous) / previous * 100', 2)} END AS trend_pct
+FROM with_previous
+"""
+
+KPI_HISTORY = f"""
+WITH {_HEADLINES}
+SELECT period_end, metric,
+       list(value) OVER (PARTITION BY metric ORDER BY period_end
+                         ROWS BETWEEN 7 PRECEDING AND CURRENT ROW) AS series
+FROM headline
+"""
