@@ -11,6 +11,7 @@ import pytest
 
 from threatlake.plans import (addresses, breaches, lookups, ransomware, reference_sql, report,
                               urls, vulnerabilities)
+from threatlake.streaming import activity
 
 TABLES = ["cve_feed", "kev_feed", "breach_feed", "lookups", "ransom_post_feed", "url_feed",
           "phish_feed", "ransom_group_feed", "label_dims", "c2_feed", "ioc_feed"]
@@ -72,6 +73,11 @@ CASES = {
     "malware_family_count": (addresses.malware_family_count, reference_sql.MALWARE_FAMILY_COUNT),
     "kpi_trends": (report.kpi_trends, reference_sql.KPI_TRENDS),
     "kpi_history": (report.kpi_history, reference_sql.KPI_HISTORY),
+    "ransom_group_records": (ransomware.ransom_group_records, reference_sql.RANSOM_GROUP_RECORDS),
+    "breach_spotlight": (breaches.breach_spotlight, reference_sql.BREACH_SPOTLIGHT),
+    "backfill_history": (vulnerabilities.backfill_history, reference_sql.BACKFILL_HISTORY),
+    "stream_weekly_activity": (activity.stream_weekly_activity,
+                               reference_sql.STREAM_WEEKLY_ACTIVITY),
 }
 
 

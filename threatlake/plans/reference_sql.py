@@ -988,3 +988,70 @@ SELECT period_end, metric,
                          ROWS BETWEEN 7 PRECEDING AND CURRENT ROW) AS series
 FROM headline
 """
+
+RANSOM_GROUP_RECORDS = f"""
+WITH gitems AS ({_landed('ransom_group_feed')})
+SELECT fetch_id, pos, name, altname, lineage, description,
+       coalesce(type.raas, false) AS is_raas, coalesce(_victim_count, 0) AS victim_count_lifetime
+FROM gitems
+"""
+
+BREACH_SPOTLIGHT = f"""
+WITH {_PERIOD_BREACHES}, {_LOOKUP_ITEMS},
+top AS (
+  SELECT period_end, name, domain,
+         CAST(row_number() OVER (PARTITION BY period_end ORDER BY pwn_count DESC,
+              landed_at, fetch_id, pos) AS INTEGER) AS rank
+  FROM period_breaches QUALIFY rank <= 10),
+checks AS (
+  SELECT run_date, landed_at, fetch_id, pos, target AS domain,
+         CASE WHEN NOT coalesce(json_type(body, '$.success') = 'BOOLEAN'
+                                AND json_extract_string(body, '$.success') = 'true', false) THEN 0
+              WHEN json_type(body, '$.found') IN ('BIGINT', 'UBIGINT')
+              THEN CAST(json_extract_string(body, '$.found') AS BIGINT)
+              WHEN json_type(body, '$.result') = 'ARRAY'
+              THEN CAST(json_array_length(body, '$.result') AS BIGINT)
+              ELSE 0 END AS found
+  FROM litems WHERE service = 'breach_check'),
+latest AS (
+  SELECT t.period_end, c.found
+  FROM top t JOIN checks c ON t.rank = 1 AND c.domain = t.domain
+   AND c.run_date <= CAST(t.period_end AS DATE)
+  QUALIFY row_number() OVER (PARTITION BY t.period_end
+                             ORDER BY c.landed_at DESC, c.fetch_id DESC, c.pos DESC) = 1)
+SELECT t.period_end, t.rank, t.name, t.domain,
+       CASE WHEN t.rank <> 1 THEN NULL WHEN t.domain = '' THEN 0
+            ELSE coalesce(l.found, 0) END AS cross_check
+FROM top t LEFT JOIN latest l ON l.period_end = t.period_end
+"""
+
+BACKFILL_HISTORY = f"""
+WITH {_CVE_TYPED}, {_PERIOD_KEV},
+as_of AS (SELECT max(CAST(CAST(timezone('UTC', fetched_at) AS DATE) AS TIMESTAMP)) AS t
+          FROM cve_feed),
+periods AS (
+  SELECT CAST(k AS INTEGER) AS period, a.t - (9 - k) * INTERVAL 7 DAY AS period_start,
+         a.t - (8 - k) * INTERVAL 7 DAY AS period_end
+  FROM as_of a, range(1, 9) r(k)),
+first_kev AS (
+  SELECT * FROM valid
+  QUALIFY row_number() OVER (PARTITION BY cve_id ORDER BY landed_at, fetch_id, pos) = 1)
+SELECT DISTINCT p.period, p.period_end, 'cves' AS source, c.cve_id
+FROM periods p JOIN cvalid c ON c.published_date BETWEEN p.period_start AND p.period_end
+WHERE c.run_date <= CAST((SELECT t FROM as_of) AS DATE)
+UNION ALL
+SELECT p.period, p.period_end, 'kev' AS source, k.cve_id
+FROM periods p JOIN first_kev k ON k.date_added BETWEEN p.period_start AND p.period_end
+"""
+
+STREAM_WEEKLY_ACTIVITY = f"""
+WITH {_POSTS},
+keyed AS (
+  SELECT lower(regexp_replace(group_name, '{_EDGE_SPACE}', '', 'g')) AS group_key,
+         (epoch_us(discovered_ts) - 1) / 86400000000.0 AS d
+  FROM pvalid)
+SELECT make_timestamp(CAST((4 + 7 * floor((d - 4) / 7) + 7) * 86400000000 AS BIGINT))
+         AS window_end,
+       group_key, count(*) AS posts
+FROM keyed GROUP BY ALL
+"""
