@@ -80,7 +80,11 @@ def test_compact_count(spark):
 
 ADDRESSES = ["192.0.2.1", "10.0.0.255", "256.1.1.1", "1.2.3", "01.2.3.4", " 1.2.3.4", "word",
              "2001:db8::1", "2001:DB8:0:0:0:0:0:1", "::", "::ffff:192.0.2.7", "fe80::1%eth0",
-             "2001:db8:::1", "2001:0db8:0000:0000:0001:0000:0000:0001", "::1", None]
+             "2001:db8:::1", "2001:0db8:0000:0000:0001:0000:0000:0001", "::1", None, "",
+             "1::", "1:2:3:4:5:6:7:8", "1:2:3:4:5:6:7::", "1:2:3:4:5:6:7:8:9", "1::2::3", ":1::2",
+             "1::2:", "12345::1", "::192.0.2.1", "1:2:3:4:5:6:192.0.2.1", "1:2:3:4:5:6:7:192.0.2.1",
+             "::ffff:01.2.3.4", "2001:db8:1:0::5d", "g::1", "ffff:ffff:ffff:ffff:ffff:ffff:ffff:ffff",
+             "8000::8000:0:0:1", "1.2.3.4::", "::1.2.3.4:5"]
 
 
 def _python_words(text):
