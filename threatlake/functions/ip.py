@@ -5,11 +5,13 @@ Spark has no IP type.  An address becomes three columns ``family`` (4 or 6), ``h
 signed 64-bit words.  Networks use the same form plus a prefix length, so "address
 inside network" becomes an equi-join on the address masked to each prefix length.
 
-Parsing, masking and canonical text are all native column expressions.
+Masking and canonical text are native expressions; parsing the address grammar uses the
+standard library inside an Arrow-batched UDF.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,33 +28,38 @@ def is_ipv4(text: Column) -> Column:
     return F.coalesce(text.rlike(IPV4_TEXT), F.lit(False))
 
 
-_HEX_GROUPS = r"^[0-9A-Fa-f]{1,4}(:[0-9A-Fa-f]{1,4})*$"
-_FULL_V6 = r"^[0-9A-Fa-f]{1,4}(:[0-9A-Fa-f]{1,4}){7}$"
+def _ip_parser():
+    """Batch parser for the UDF, built as a closure so it ships to Python workers by value
+    (workers need not import this package)."""
 
+    def words(text):
+        import ipaddress
 
-def _groups(side: Column) -> Column:
-    """Hex groups of one side of '::' (empty side: no groups)."""
-    return F.when(side == "", F.array().cast("array<string>")).otherwise(F.split(side, ":"))
+        try:
+            addr = ipaddress.ip_address(text)
+        except ValueError:
+            return None
+        if addr.version == 6 and addr.scope_id is not None:
+            return None
+        value = int(addr)
+        hi, lo = value >> 64, value & ((1 << 64) - 1)
+        return (addr.version, hi - (1 << 64) if hi >= (1 << 63) else hi,
+                lo - (1 << 64) if lo >= (1 << 63) else lo)
 
+    def parse_batch(texts: pd.Series) -> pd.DataFrame:
+        import pandas
 
-def _v4_value(text: Column) -> Column:
-    """32-bit value of dotted IPv4 text (only meaningful where it is valid)."""
-    octets = F.split(text, r"\.")
-    value = F.lit(0).cast("long")
-    for i, shift in enumerate((24, 16, 8, 0)):
-        value = value.bitwiseOR(F.shiftleft(F.get(octets, i).try_cast("long"), shift))
-    return value
+        # Addresses repeat heavily (hot addresses, weekly snapshots): parse each distinct
+        # text of the Arrow batch once.
+        parsed = {t: words(t) for t in texts.dropna().unique()}
+        rows = [parsed.get(t) if isinstance(t, str) else None for t in texts]
+        return pandas.DataFrame({
+            "family": pandas.array([r[0] if r else None for r in rows], dtype="Int32"),
+            "hi": pandas.array([r[1] if r else None for r in rows], dtype="Int64"),
+            "lo": pandas.array([r[2] if r else None for r in rows], dtype="Int64"),
+        })
 
-
-def _words(groups: Column) -> tuple[Column, Column]:
-    """Signed 64-bit high and low words of eight hex groups."""
-    def word(first: int) -> Column:
-        w = F.lit(0).cast("long")
-        for k in range(4):
-            g = F.conv(F.get(groups, first + k), 16, 10).try_cast("long")
-            w = w.bitwiseOR(F.shiftleft(g, 48 - 16 * k))
-        return w
-    return word(0), word(4)
+    return parse_batch
 
 
 def with_ip(df: DataFrame, text: str, prefix: str) -> DataFrame:
@@ -60,43 +67,16 @@ def with_ip(df: DataFrame, text: str, prefix: str) -> DataFrame:
     ``text`` (verbatim: no trimming).  All three are null when it is neither a dotted IPv4
     address nor a valid IPv6 address (embedded IPv4 tails allowed, zone ids not).
 
-    IPv6 rules: hex groups of 1 to 4 digits; eight of them, or at most seven around a single
-    '::'; an IPv4 tail counts as two groups.  Everything is a native column expression, so
-    parsing stays inside whole-stage code generation.
+    IP grammar (compressed groups, embedded IPv4, leading-zero rules) is parsed by a
+    vectorized Arrow UDF over the standard library, once per distinct text in a batch.
+    The result is opaque to the optimizer, which keeps filters and joins on it small.
     """
-    t = F.col(text)
-    tmp = prefix + "_ip_"
-    tail = F.regexp_extract(t, "[^:]*$", 0)
-    has_dot = F.instr(t, ".") > 0
-    tail_value = _v4_value(tail)
-    tail_hex = F.concat(F.lower(F.hex(F.shiftright(tail_value, 16))), F.lit(":"),
-                        F.lower(F.hex(tail_value.bitwiseAND(F.lit(65535)))))
-    df = df.withColumn(tmp + "h", F.when(has_dot, F.concat(F.regexp_replace(t, "[^:]*$", ""),
-                                                            tail_hex)).otherwise(t))
-    h = F.col(tmp + "h")
-    left = F.substring_index(h, "::", 1)
-    right = F.substring_index(h, "::", -1)
-    n_groups = F.size(_groups(left)) + F.size(_groups(right))
-    side_ok = [(s == "") | s.rlike(_HEX_GROUPS) for s in (left, right)]
-    compressed_ok = ((F.instr(h, ":::") == 0) & (F.size(F.split(h, "::")) == 2)
-                     & side_ok[0] & side_ok[1] & (n_groups <= 7))
-    compressed = F.instr(h, "::") > 0
-    v6_ok = ((F.instr(t, ":") > 0) & t.rlike(r"^[0-9A-Fa-f:.]+$")
-             & (~has_dot | tail.rlike(IPV4_TEXT))
-             & F.when(compressed, compressed_ok).otherwise(h.rlike(_FULL_V6)))
-    groups = F.when(compressed, F.concat(
-        _groups(left), F.array_repeat(F.lit("0"), F.lit(8) - n_groups), _groups(right))
-    ).otherwise(F.split(h, ":"))
-    family = (F.when(t.rlike(IPV4_TEXT), F.lit(4))
-               .when(F.coalesce(v6_ok, F.lit(False)), F.lit(6)))
-    df = df.withColumn(prefix + "family", family.cast("int"))
-    fam = F.col(prefix + "family")
-    df = df.withColumn(tmp + "g", F.when(fam == 6, groups))
-    hi6, lo6 = _words(F.col(tmp + "g"))
-    return (df.withColumn(prefix + "hi", F.when(fam == 4, F.lit(0).cast("long"))
-                          .when(fam == 6, hi6))
-              .withColumn(prefix + "lo", F.when(fam == 4, _v4_value(t)).when(fam == 6, lo6))
-              .drop(tmp + "h", tmp + "g"))
+    parse = F.pandas_udf(_ip_parser(), "family INT, hi BIGINT, lo BIGINT")
+    parsed = df.withColumn(prefix + "_parsed", parse(F.col(text)))
+    return (parsed.withColumn(prefix + "family", F.col(prefix + "_parsed.family"))
+            .withColumn(prefix + "hi", F.col(prefix + "_parsed.hi"))
+            .withColumn(prefix + "lo", F.col(prefix + "_parsed.lo"))
+            .drop(prefix + "_parsed"))
 
 
 def mask_hi(family: Column, hi: Column, prefix_len: Column) -> Column:
