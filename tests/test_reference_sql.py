@@ -76,6 +76,8 @@ CASES = {
     "ransom_group_records": (ransomware.ransom_group_records, reference_sql.RANSOM_GROUP_RECORDS),
     "breach_spotlight": (breaches.breach_spotlight, reference_sql.BREACH_SPOTLIGHT),
     "backfill_history": (vulnerabilities.backfill_history, reference_sql.BACKFILL_HISTORY),
+    "asn_share": (addresses.asn_share, reference_sql.ASN_SHARE),
+    "open_ports_breakdown": (addresses.open_ports_breakdown, reference_sql.OPEN_PORTS_BREAKDOWN),
     "stream_weekly_activity": (activity.stream_weekly_activity,
                                reference_sql.STREAM_WEEKLY_ACTIVITY),
 }

@@ -137,7 +137,8 @@ def malware_family_share(spark: SparkSession, root: str) -> DataFrame:
 
 def asn_share_table(t: Tables) -> DataFrame:
     top = top_ips_table(t, 60).select("period_end", "run_date", "ip_address")
-    geo = asof_join(top, "ip_address", "run_date", t.geo, "target", ["asn"], prefix="_g_")
+    # The latest geo answer as of the run; a failed latest answer gives no operator.
+    geo = asof_join(top, "ip_address", "run_date", t.geo_any, "target", ["asn"], prefix="_g_")
     return share_breakdown(geo.select("period_end", F.col("_g_asn").alias("asn")),
                            "period_end", "asn")
 
@@ -149,7 +150,9 @@ def asn_share(spark: SparkSession, root: str) -> DataFrame:
 
 def _exposure_of_merged(t: Tables) -> DataFrame:
     m = t.merged_ips.select("period_end", "run_date", "ip_address")
-    return asof_join(m, "ip_address", "run_date", t.exposure, "target", ["ports"], prefix="_x_")
+    # The latest exposure answer as of the run; one without an ip field has no ports.
+    return asof_join(m, "ip_address", "run_date", t.exposure_any, "target", ["ports"],
+                     prefix="_x_")
 
 
 def open_ports_breakdown(spark: SparkSession, root: str, min_addresses: int = 3) -> DataFrame:
@@ -169,11 +172,13 @@ def open_ports_breakdown(spark: SparkSession, root: str, min_addresses: int = 3)
 
 def cross_confirmed_ips_table(t: Tables) -> DataFrame:
     m = t.merged_ips.select("period_end", "run_date", "ip_address")
-    m = asof_join(m, "ip_address", "run_date", t.exposure, "target", [], prefix="_x_")
-    m = asof_join(m, "ip_address", "run_date", t.reputation, "target", ["classification"],
+    # Signals read the latest answer as of the run, whatever it says.
+    m = asof_join(m, "ip_address", "run_date", t.exposure_any, "target", ["has_ip"], prefix="_x_")
+    m = asof_join(m, "ip_address", "run_date", t.reputation_any, "target", ["classification"],
                   prefix="_r_")
     m = _flag_blocklisted(t, m)
-    signals = (F.col("blocklisted").cast("int") + F.col("_x_answered").cast("int")
+    signals = (F.col("blocklisted").cast("int")
+               + F.coalesce(F.col("_x_has_ip"), F.lit(False)).cast("int")
                + F.coalesce(F.col("_r_classification") == "malicious", F.lit(False)).cast("int"))
     return m.groupBy("period_end").agg(F.count_if(signals >= 2).alias("confirmed"),
                                        F.count(F.lit(1)).alias("total"))

@@ -1055,3 +1055,63 @@ SELECT make_timestamp(CAST((4 + 7 * floor((d - 4) / 7) + 7) * 86400000000 AS BIG
        group_key, count(*) AS posts
 FROM keyed GROUP BY ALL
 """
+
+
+def _share_rows(values: str) -> str:
+    """Share breakdown of a (period_end, value) relation: skip null, '' and '0', top ten by
+    count then value, nothing when at most two distinct values occur once each."""
+    return f"""
+vals AS (SELECT period_end, value FROM {values} WHERE value IS NOT NULL AND value NOT IN ('', '0')),
+counts AS (SELECT period_end, value, count(*) AS count FROM vals GROUP BY ALL),
+stats AS (SELECT period_end, sum(count) AS total, count(*) AS distinct_values, max(count) AS top
+          FROM counts GROUP BY period_end)
+SELECT c.period_end,
+       CAST(row_number() OVER (PARTITION BY c.period_end ORDER BY c.count DESC,
+            CAST(c.value AS BLOB)) AS INTEGER) AS rank,
+       c.value, c.count, {_round('c.count / s.total * 100')} AS share
+FROM counts c JOIN stats s ON s.period_end = c.period_end
+WHERE NOT (s.distinct_values <= 2 AND s.top = 1)
+QUALIFY rank <= 10
+"""
+
+
+ASN_SHARE = f"""
+WITH {_MERGED_IPS}, {_LOOKUP_ITEMS},
+top AS (
+  SELECT period_end, ip_address FROM merged_ips
+  QUALIFY row_number() OVER (PARTITION BY period_end ORDER BY is_new DESC NULLS FIRST,
+          first_seen DESC NULLS FIRST, CAST(ip_address AS BLOB)) <= 60),
+geo AS (
+  SELECT run_date, landed_at, fetch_id, pos, target,
+         CASE WHEN json_extract_string(body, '$.status') = 'success'
+              THEN json_extract_string(body, '$.as') END AS asn
+  FROM litems WHERE service = 'geo'),
+latest AS (
+  SELECT t.period_end, g.asn AS value
+  FROM top t JOIN geo g ON g.target = t.ip_address AND g.run_date <= CAST(t.period_end AS DATE)
+  QUALIFY row_number() OVER (PARTITION BY t.period_end, t.ip_address
+                             ORDER BY g.landed_at DESC, g.fetch_id DESC, g.pos DESC) = 1),
+{_share_rows('latest')}
+"""
+
+OPEN_PORTS_BREAKDOWN = f"""
+WITH {_MERGED_IPS}, {_LOOKUP_ITEMS},
+exposure AS (
+  SELECT run_date, landed_at, fetch_id, pos, target,
+         CASE WHEN json_extract(body, '$.ip') IS NOT NULL
+              THEN coalesce(CAST(json_extract(body, '$.ports') AS BIGINT[]), []) END AS ports
+  FROM litems WHERE service = 'exposure'),
+latest AS (
+  SELECT m.period_end, m.ip_address, e.ports
+  FROM merged_ips m JOIN exposure e ON e.target = m.ip_address
+   AND e.run_date <= CAST(m.period_end AS DATE)
+  QUALIFY row_number() OVER (PARTITION BY m.period_end, m.ip_address
+                             ORDER BY e.landed_at DESC, e.fetch_id DESC, e.pos DESC) = 1),
+gated AS (
+  SELECT period_end FROM latest GROUP BY period_end
+  HAVING count(*) FILTER (WHERE len(ports) > 0) >= 3),
+port_values AS (
+  SELECT l.period_end, CAST(unnest(l.ports) AS VARCHAR) AS value
+  FROM latest l JOIN gated g ON g.period_end = l.period_end),
+{_share_rows('port_values')}
+"""
