@@ -187,3 +187,24 @@ def test_asof_join_takes_latest_answer_on_or_before(spark):
     got = {(r.key, r.asked.isoformat()): (r.a_answer, r.a_answered) for r in out.collect()}
     assert got == {("k", "2026-01-04"): (None, False), ("k", "2026-01-12"): ("same-day-later", True),
                    ("k", "2026-01-19"): ("new", True), ("z", "2026-01-19"): (None, False)}
+
+
+def test_check_contract_reports_every_failure(spark):
+    from threatlake.plans.quality import check_contract
+
+    contract = {
+        "types": {"cve_id": "string", "score": "double", "severity": "string", "published": "timestamp"},
+        "required": ["cve_id", "published"],
+        "pattern": {"cve_id": r"^CVE-[0-9]{4}-[0-9]{4,}$"},
+        "range": {"score": (0, 10)},
+        "vocabulary": {"severity": ["CRITICAL", "HIGH", "MEDIUM", "LOW"]},
+        "key": ["cve_id"],
+    }
+    rows = [("CVE-2026-0001", 9.8, "CRITICAL"), ("CVE-2026-0001", 11.0, "high"),
+            ("cve-1", None, None), (None, 5.0, "LOW")]
+    # published is left out on purpose: a missing column is one failure, not an error.
+    df = spark.createDataFrame(rows, "cve_id string, score double, severity string")
+    got = {(r.column, r.check): r.failures for r in check_contract(df, "cves", contract).collect()}
+    assert got == {("published", "missing column"): 1, ("cve_id", "not null"): 1,
+                   ("cve_id", "pattern"): 1, ("score", "range 0-10"): 1,
+                   ("severity", "vocabulary"): 1, ("cve_id", "unique key"): 1}
