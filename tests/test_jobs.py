@@ -62,3 +62,19 @@ def test_stream_matches_batch_and_resumes(spark, folder, tmp_path):
     assert sorted(first.collect(), key=repr) == sorted(batch.collect(), key=repr)
     again = snapshots.stream_snapshots(spark, folder, store)   # resumes: nothing new to add
     assert sorted(again.collect(), key=repr) == sorted(batch.collect(), key=repr)
+
+
+def test_plans_have_no_range_or_cross_joins(spark, small):
+    from threatlake.plans import lookups, vulnerabilities
+
+    jobs = [vulnerabilities.period_cves, vulnerabilities.time_to_kev, addresses.merged_ips,
+            addresses.blocklisted_ips, addresses.enriched_ips, lookups.latest_lookups,
+            urls.merged_urls, ransomware.group_activity]
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for job in jobs:
+            plan = job(spark, small)._jdf.queryExecution().executedPlan().toString()
+            for bad in ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython"):
+                assert bad not in plan, (job.__name__, bad)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
