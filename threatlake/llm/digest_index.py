@@ -45,8 +45,9 @@ class DigestIndex:
         """
         rows = stored(docs.select("doc_id", text_digest("text").alias("digest"),
                                   F.monotonically_increasing_id().alias("row")), "digests")
-        groups = rows.groupBy("digest").agg(F.max(F.struct("doc_id", "row")).alias("best"),
-                                            F.count("*").alias("group_size"))
+        # Written, since Spark would else join with the index before it reduces copies to one row.
+        groups = stored(rows.groupBy("digest").agg(F.max(F.struct("doc_id", "row")).alias("best"),
+                                                   F.count("*").alias("group_size")), "text-groups")
         index = self.spark.table(self.name)
         fresh = stored(groups.join(index.hint("merge"), "digest", "left_anti"), "new-digests")
         known = groups.join(index.withColumnRenamed("doc_id", "keep_id").hint("merge"), "digest")
