@@ -34,14 +34,16 @@ def shared_line_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int = 5)
     # The key is never longer than the line, so most short lines need no key.
     keys = (lines.where(F.char_length("line") >= min_chars).withColumn("key", line_key(F.col("line")))
             .where(F.char_length("key") >= min_chars))
+    # Written first: ranges are drawn in a pass of their own, which should not split texts again.
+    hashes = stored(keys.select(F.xxhash64("key").alias("hash"), F.xxhash64(F.lit(1), "key").alias("hash2"),
+                                "doc_id", "text_hash", "place"), "line-hashes")
     places = stored(
-        keys.select(F.xxhash64("key").alias("hash"), F.xxhash64(F.lit(1), "key").alias("hash2"),
-                    "doc_id", "text_hash", "place")
-        .repartitionByRange("hash", "hash2", F.desc("doc_id"))
+        hashes.repartitionByRange("hash", "hash2", F.desc("doc_id"))
         .sortWithinPartitions("hash", "hash2", F.desc("doc_id"), "place"), "line-places")
-    shared = (places.groupBy("hash", "hash2").agg(F.count_distinct("doc_id").alias("n_docs"),
-                                                  F.max("doc_id").alias("first_doc"))
-              .where(F.col("n_docs") >= min_docs).drop("n_docs"))
+    shared = stored(
+        places.groupBy("hash", "hash2").agg(F.count_distinct("doc_id").alias("n_docs"),
+                                         F.max("doc_id").alias("first_doc"))
+        .where(F.col("n_docs") >= min_docs).drop("n_docs"), "shared-lines")
     lost = places.join(shared, ["hash", "hash2"]).where(F.col("doc_id") < F.col("first_doc"))
     bit = F.expr(f"shiftleft(1L, place % {WORD_BITS})")
     return (lost.groupBy("doc_id", "text_hash", F.floor(F.col("place") / WORD_BITS).cast("int").alias("word"))
