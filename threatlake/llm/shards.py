@@ -57,9 +57,9 @@ def balanced_shards(rows: DataFrame, order: list[str], size: str, shards: int) -
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Place every row of ``documents`` into one of 24 shards of nearly equal bytes."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet").select(
+    docs = stored(spark.read.parquet(f"{folder}/documents.parquet").select(
         "doc_id", stored_bytes("text").alias("size"),
-        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")), "document-sizes")
     return balanced_shards(docs, ["doc_id", "text_crc32", "size"], "size", 24).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
