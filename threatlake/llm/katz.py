@@ -151,7 +151,7 @@ SUMS = "batch long, docs binary, lengths binary, common binary, n_rare binary, n
        "few binary, pair_log binary, new_owner binary, new_pair binary"
 
 
-def counted(parts: DataFrame, words: Words) -> DataFrame:
+def counted(parts: DataFrame, words: Words, n_parts: int) -> DataFrame:
     """Count pairs and rare words within each part; sums per text, and per first word of a pair."""
     def part_rows(rows: list[dict]) -> Iterator[dict]:
         of = lambda row, name, kind: np.frombuffer(row[name] or b"", kind)
@@ -192,7 +192,7 @@ def counted(parts: DataFrame, words: Words) -> DataFrame:
     kinds = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary(), "double": pa.float64()}
     columns = f"{SUMS}, {FOLLOWERS}"
     schema = pa.schema([(n, kinds[k]) for n, k in (c.split() for c in columns.split(", "))])
-    return (parts.repartition("part").sortWithinPartitions("part")
+    return (parts.repartition(n_parts, "part").sortWithinPartitions("part")
             .mapInArrow(lambda batches: (pa.RecordBatch.from_pylist(list(part_rows(rows)), schema)
                                          for rows in groups_of(batches, "part")), columns))
 
@@ -201,7 +201,8 @@ def groups_of(batches: Batches, key: str) -> Iterator[list[dict]]:
     """Rows with the same key, from batches sorted by it."""
     rows: list[dict] = []
     for batch in batches:
-        for row in batch.to_pylist():
+        for at in range(len(batch)):  # one by one, as a batch can hold many large rows
+            row = batch.slice(at, 1).to_pylist()[0]
             if rows and row[key] != rows[0][key]:
                 yield rows
                 rows = []
@@ -231,7 +232,7 @@ def text_scores(docs: DataFrame) -> DataFrame:
     counts = stored(word_counts(docs), "word-counts")
     words = Words(counts)
     parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), words.tokens // BATCH_TOKENS)
-    sums = stored(counted(dealt(docs, words, parts), words), "pair-counts")
+    sums = stored(counted(dealt(docs, words, parts), words, parts), "pair-counts")
 
     # One row for each common word at most.
     followers = sums.where("before is not null").groupBy("before").agg(
