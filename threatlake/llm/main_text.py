@@ -75,7 +75,7 @@ def weigh(counts: dict[tuple[str, str, bool], int]) -> dict[tuple[str, str], flo
     scores above zero.
     """
     weights = {}
-    for kind, name in {key[:2] for key in counts}:
+    for kind, name in {key[:2] for key, n in counts.items() if n}:
         odds = log((counts.get((kind, name, True), 0) + 1) / (counts.get((kind, name, False), 0) + 1))
         weights[kind, name] = min(odds, -0.05) if kind == "tag" else odds
     return weights

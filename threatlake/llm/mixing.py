@@ -63,7 +63,7 @@ def sampling_rule(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), share:
 
     def cut(short: bool, wanted: DataFrame) -> DataFrame:
         """The last rank that brings the words taken nearest to ``wanted``, and those words."""
-        part = ranked.where(F.col("short") == short)
+        part = ranked.where((F.col("short") == short) & (F.col("chance") > 0))
         start = part.groupBy("source").agg(F.min("amount_before").alias("start"), F.sum("size").alias("words"))
         bounds = wanted.join(start, wanted["for"].eqNullSafe(start["source"])).drop("source")
         taken = part.join(bounds, part["source"].eqNullSafe(bounds["for"])).where(
