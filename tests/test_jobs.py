@@ -78,3 +78,26 @@ def test_plans_have_no_range_or_cross_joins(spark, small):
                 assert bad not in plan, (job.__name__, bad)
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_weekly_report_survives_a_feed_that_did_not_land(spark, small, tmp_path):
+    from threatlake.plans.report import weekly_report
+
+    landing, store = tmp_path / "landing", tmp_path / "store"
+    landing.mkdir()
+    for table in os.listdir(small):
+        if table != "kev_feed.parquet":
+            (landing / table).symlink_to(os.path.join(small, table))
+    steps = weekly_report(spark, str(landing), str(store)).collect()
+    assert {s["step"]: s["status"] for s in steps if s["status"] != "ok"} == {}
+    log = spark.read.parquet(str(store / "run_log")).orderBy("period_end").collect()[-1]
+    assert log["status"] == "partial" and any("kev" in source for source in log["failed_sources"])
+    documents = spark.read.json(str(store / "reports"))
+    assert documents.selectExpr("max(size(malicious_urls))").first()[0] > 10
+
+
+def test_lookup_service_reaches_the_scan(spark, small):
+    from threatlake.plans.lookups import geo_lookups
+
+    plan = geo_lookups(spark, small)._jdf.queryExecution().toString()
+    assert "EqualTo(service,geo)" in plan

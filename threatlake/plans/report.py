@@ -161,17 +161,17 @@ def report_document_table(t: Tables) -> DataFrame:
         "period_end",
         F.timestamp_micros(F.unix_micros("period_end") - F.lit(7 * 86_400_000_000)).alias("period_start"),
         (F.lag("period_end").over(first).isNull()).alias("is_cold_start"),
-        kpis.alias("kpis"), "top_countries", "top_vendors",
-        F.transform("cwe_distribution", lambda c: F.struct(c["cwe"].alias("cwe"),
-                                                           c["count"].alias("count"))).alias("cwe_breakdown"))
+        kpis.alias("kpis"), "top_countries", "top_vendors")
+    cwes = _list_per_period(vulnerabilities.cwe_distribution_table(t), ["cwe", "count"], "_cwes").select(
+        "period_end", F.transform("_cwes", lambda c: F.struct(c["cwe"].alias("cwe"), c["count"].alias("count")))
+        .alias("_cwes"))
     cves = _list_per_period(vulnerabilities.top_cves_table(t),
                             ["cve_id", "cvss_v3_score", "cvss_v3_severity", "published_date",
                              "vendor"], "cves")
     ips = _list_per_period(addresses.top_ips_table(t, 10),
                            ["ip_address", "is_new", "first_seen", "status", "malware", "country",
                             "source"], "malicious_ips")
-    url_rows = urls.url_items_table(t).filter(F.col("rank") <= 10)
-    top_urls = _list_per_period(url_rows, ["url_full", "url_short", "threat_type", "sources"],
+    top_urls = _list_per_period(urls.url_items_table(t), ["url_full", "url_short", "threat_type", "sources"],
                                 "malicious_urls")
     pool = t.merged_urls.groupBy("period_end").agg(F.count(F.lit(1)).alias("malicious_url_pool_total"))
     breaches = _list_per_period(
@@ -189,16 +189,17 @@ def report_document_table(t: Tables) -> DataFrame:
     cross = addresses.cross_confirmed_ips_table(t).select(
         "period_end", F.struct("confirmed", "total").alias("c2_cross_confirmed"))
     doc = base
-    for part in (cves, ips, top_urls, pool, breaches, groups, fam, asn, threat, cross):
+    for part in (cves, cwes, ips, top_urls, pool, breaches, groups, fam, asn, threat, cross):
         doc = doc.join(part, "period_end", "left")
     return doc.select(
         "period_end",
         F.struct(
-            F.date_format("period_start", "yyyy-MM-dd'T'HH:mm:ss+00:00").alias("period_start"),
-            F.date_format("period_end", "yyyy-MM-dd'T'HH:mm:ss+00:00").alias("period_end"),
+            F.date_format(utc_date(F.col("period_start")), "yyyy-MM-dd'T'HH:mm:ss+00:00").alias("period_start"),
+            F.date_format(utc_date(F.col("period_end")), "yyyy-MM-dd'T'HH:mm:ss+00:00").alias("period_end"),
             "is_cold_start", "kpis", "cves", "malicious_ips", "malicious_urls",
             F.coalesce("malicious_url_pool_total", F.lit(0)).alias("malicious_url_pool_total"),
-            "breaches", "ransomware_groups", "top_countries", "top_vendors", "cwe_breakdown",
+            "breaches", "ransomware_groups", "top_countries", "top_vendors",
+            F.coalesce("_cwes", F.array()).alias("cwe_breakdown"),
             "c2_malware_family_breakdown", "c2_top_asn", "c2_cross_confirmed",
             "malicious_url_threat_type_breakdown",
             F.lit(SCHEMA_VERSION).alias("schema_version")).alias("document"))
@@ -215,7 +216,7 @@ def report_document(spark: SparkSession, root: str) -> DataFrame:
 def write_report_documents(docs: DataFrame, path: str, run_token: str) -> None:
     """Append one JSON document per period under ``period=<yyyyMMdd>/run_id=<token>``, nulls
     kept.  Earlier runs stay; readers take the latest run id of each period."""
-    (docs.select(F.date_format("period_end", "yyyyMMdd").alias("period"),
+    (docs.select(F.date_format(utc_date(F.col("period_end")), "yyyyMMdd").alias("period"),
                  F.lit(run_token).alias("run_id"), "document.*")
      .write.mode("append").option("ignoreNullFields", "false")
      .partitionBy("period", "run_id").json(path))
@@ -237,7 +238,7 @@ def history_tables(t: Tables) -> dict[str, DataFrame]:
 
 def run_id_of(period_end):
     """Run id of a period in the run log."""
-    return F.concat(F.lit("run-"), F.date_format(period_end, "yyyyMMdd"))
+    return F.concat(F.lit("run-"), F.date_format(utc_date(period_end), "yyyyMMdd"))
 
 
 def new_run_token() -> str:
@@ -260,7 +261,7 @@ def write_history(df: DataFrame, path: str, source: str, run_token: str) -> None
     Nothing stored earlier is replaced; readers take the latest run id per period.  A
     period without rows creates no partition.
     """
-    out = df.withColumn("period", F.date_format("period_end", "yyyyMMdd")).withColumn(
+    out = df.withColumn("period", F.date_format(utc_date(F.col("period_end")), "yyyyMMdd")).withColumn(
         "run_id", F.lit(run_token))
     (out.write.mode("append").partitionBy("period", "run_id")
      .parquet(f"{path.rstrip('/')}/source={source}"))
@@ -392,6 +393,7 @@ def weekly_report(spark: SparkSession, root: str, store: str | None = None) -> D
     """
     base = store or default_store(spark, root, "weekly")
     t = Tables(spark, root)
+    t.land.missing_as_empty = True  # a source that failed counts as one without items
     steps = []
 
     def step(name: str, path: str, action) -> None:
@@ -418,9 +420,9 @@ def weekly_report(spark: SparkSession, root: str, store: str | None = None) -> D
     l_path = f"{base}/run_log"
     failed = [s for s in steps if s[1] != "ok"]
     entries = run_entries(t)
-    if failed:
-        entries = entries.withColumn("status", F.lit("partial"))
-    if any(s[0] == "report" and s[1] != "ok" for s in steps):
-        entries = entries.withColumn("status", F.lit("failed"))
+    if failed:  # only the latest run is this one
+        own = F.col("period_end") == F.max("period_end").over(Window.partitionBy())
+        status = "failed" if any(s[0] == "report" for s in failed) else "partial"
+        entries = entries.withColumn("status", F.when(own, F.lit(status)).otherwise(F.col("status")))
     step("run_log", l_path, lambda: append_run_log(entries, l_path))
     return spark.createDataFrame(steps, RUN_SCHEMA)

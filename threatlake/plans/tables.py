@@ -54,7 +54,7 @@ class Tables:
 
     def runs(self, name: str) -> DataFrame:
         """Run dates of a landed table (every landed row counts, valid or not)."""
-        return run_dates(self.items(name))
+        return run_dates(self.land.raw(name).withColumn("run_date", utc_date(F.col("fetched_at"))))
 
     # --- checked feeds -------------------------------------------------------------------
 

@@ -60,6 +60,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return configured
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     # Unset: a local run.  The static setting cannot change at runtime, so register a
     # fresh folder with the context for this session only.
     path = tempfile.mkdtemp(prefix="threatlake-ckpt-", dir=os.environ.get("TMPDIR", "/tmp"))

@@ -8,16 +8,58 @@ and ``pos`` (position in the file).  A file may land twice; rows equal in
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatlake.functions.times import utc_date
 
-FEED_TABLES = ("cve_feed", "kev_feed", "c2_feed", "url_feed", "phish_feed", "ioc_feed",
-               "breach_feed", "ransom_post_feed", "ransom_group_feed", "cidr_lines",
-               "lookups", "label_dims")
-
-ORDER_COLUMNS = ("fetched_at", "fetch_id", "pos")
+LANDING_COLUMNS = "fetch_id bigint, fetched_at timestamp, pos bigint, "
+
+#: Columns of each table as feeds land them, for feeds that did not land.
+FEED_SCHEMAS = {
+    "cve_feed": (
+        "cve struct<id:string,published:string,lastModified:string,"
+        "descriptions:array<struct<lang:string,value:string>>,"
+        "metrics:struct<cvssMetricV31:array<struct<cvssData:struct<baseScore:double,"
+        "baseSeverity:string>>>,cvssMetricV30:array<struct<cvssData:struct<baseScore:double,"
+        "baseSeverity:string>>>>,"
+        "weaknesses:array<struct<description:array<struct<lang:string,value:string>>>>,"
+        "references:array<struct<url:string>>,"
+        "configurations:array<struct<nodes:array<struct<cpeMatch:array<struct<criteria:string,"
+        "vulnerable:boolean>>>>>>>"),
+    "kev_feed": (
+        "cveID string, vendorProject string, product string, vulnerabilityName string, "
+        "dateAdded string, shortDescription string, requiredAction string, dueDate "
+        "string, knownRansomwareCampaignUse string, notes string"),
+    "c2_feed": (
+        "ip_address string, port bigint, status string, hostname string, as_number "
+        "bigint, as_name string, country string, first_seen string, last_online string,"
+        " malware string"),
+    "url_feed": (
+        "id string, dateadded string, url string, url_status string, threat string, "
+        "tags array<string>, host string, reporter string"),
+    "phish_feed": "line string",
+    "ioc_feed": (
+        "id string, ioc string, threat_type string, ioc_type string, malware string, "
+        "malware_printable string, confidence_level bigint, first_seen_utc string, "
+        "last_seen_utc string, reporter string, tags array<string>"),
+    "breach_feed": (
+        "Name string, Title string, Domain string, BreachDate string, AddedDate string,"
+        " PwnCount bigint, DataClasses array<string>, IsVerified boolean, IsFabricated "
+        "boolean, IsSensitive boolean, Description string"),
+    "ransom_post_feed": (
+        "group_name string, activity string, country string, discovered string, "
+        "published string, post_title string, website string, post_url string"),
+    "ransom_group_feed": (
+        "name string, altname string, lineage string, description string, type "
+        "struct<raas:boolean>, _victim_count bigint, locations "
+        "array<struct<fqdn:string,available:boolean>>"),
+    "cidr_lines": "line string",
+    "lookups": "service string, target string, body string",
+    "label_dims": (
+        "kind string, code string, label string, members array<string>"),
+}
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -25,31 +67,34 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def landed(df: DataFrame) -> DataFrame:
-    """One row per landed item (copies of ``(fetch_id, pos)`` collapse) with ``run_date``."""
-    return df.dropDuplicates(["fetch_id", "pos"]).withColumn("run_date", utc_date(F.col("fetched_at")))
-
-
-def feed_order(prefix: str = "") -> list[Column]:
-    """Ascending feed-order columns, for windows and struct-based ordering."""
-    return [F.col(prefix + c) for c in ORDER_COLUMNS]
+def landed(df: DataFrame, *same: str) -> DataFrame:
+    """One row per landed item (copies of ``(fetch_id, pos)`` collapse) with ``run_date``.
 
-
-def feed_order_desc(prefix: str = "") -> list[Column]:
-    """Descending feed order (last landed first), for last-one-wins lookups."""
-    return [F.col(prefix + c).desc() for c in ORDER_COLUMNS]
+    Columns named in ``same`` are equal in all copies anyway; filters on them reach the scan.
+    """
+    return df.dropDuplicates(["fetch_id", "pos", *same]).withColumn("run_date", utc_date(F.col("fetched_at")))
 
 
 class Landing:
-    """Lazily read landed tables under one root folder."""
+    """Lazily read landed tables under one root folder.
+
+    With ``missing_as_empty`` a feed that did not land reads as a table without rows.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, missing_as_empty: bool = False):
         self.spark = spark
         self.root = root
+        self.missing_as_empty = missing_as_empty
 
     def raw(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        try:
+            return read_table(self.spark, self.root, name)
+        except AnalysisException as exc:
+            if not self.missing_as_empty or exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+        columns = FEED_SCHEMAS[name] if name == "label_dims" else LANDING_COLUMNS + FEED_SCHEMAS[name]
+        return self.spark.createDataFrame([], columns)
 
     def items(self, name: str) -> DataFrame:
         """Landed items of a table, copies collapsed, with ``run_date``."""
-        return landed(self.raw(name))
+        return landed(self.raw(name), *(["service"] if name == "lookups" else []))
