@@ -133,12 +133,14 @@ def test_near_duplicates_equal_brute_force(docs, odd, empty):
     assert near_duplicates.without_near_duplicates(empty).columns == empty.columns
 
 
-def test_large_groups_are_compared_in_blocks(spark):
-    rows = spark.range(60).selectExpr("7L AS grp", "id AS node", "60L AS n", "cast(cast(id DIV 20 AS string) AS binary) AS c")
-    same = lambda values: np.array([[a == b for b in values] for a in values])
-    links = near_duplicates.links_within(rows, "c", same, most=8)
-    groups = {r["node"]: r["component"] for r in near_duplicates.connected(links).collect()}
-    assert groups == {i: i // 20 * 20 for i in range(60)}
+@pytest.mark.parametrize("width", [1, 20, 60])
+def test_large_groups_are_compared_in_blocks(spark, width):
+    """Nodes are near if they are neighbours and no multiple of ``width`` lies between them."""
+    rows = spark.range(60).selectExpr("7L AS grp", "id AS node", "60L AS n", "cast(cast(id AS string) AS binary) AS c")
+    near = lambda values: np.array([[abs(int(a) - int(b)) < 2 and int(a) // width == int(b) // width for b in values]
+                                    for a in values])
+    found = {r["node"]: r["component"] for r in near_duplicates.groups_within(rows, "c", near, most=8, shared=4).collect()}
+    assert {i: found.get(i, i) for i in range(60)} == {i: i // width * width for i in range(60)}
 
 
 def test_mix_meets_targets_and_repeats_itself(spark, odd, empty):

@@ -12,22 +12,21 @@ def connected(links: DataFrame) -> DataFrame:
     """node and component (its smallest node) for every node of ``links`` (a, b).
 
     Each round hangs the neighbours of every node on the smallest of them, first the larger
-    neighbours, then the others, until nothing moves. That takes few rounds even for long chains,
-    and a node with very many links costs one partial minimum per task. Links with a null are
-    skipped; an empty table gives none.
+    neighbours, then the others, until every node hangs on one that hangs on none. That takes few
+    rounds even for long chains, and a node with very many links costs one partial minimum per
+    task. Links with a null are skipped; an empty table gives none.
     """
     ordered = lambda t: (t.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                          .distinct())
-    links, before = stored(ordered(links), "links"), None
-    while True:
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-                links.select("b", "b").distinct())
+    links = stored(ordered(links), "links")
+    while (links.select("a", F.lit(1).alias("hangs")).union(links.select("b", F.lit(0))).groupBy("a")
+           .agg(F.sum("hangs").alias("hangs"), F.count("*").alias("links"))
+           .agg(F.count_if(F.expr("hangs > 0 and links > 1"))).first()[0]):
         both = links.union(links.select("b", "a"))
-        least = stored(both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least")), "least-neighbours")
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
         larger = stored(ordered(both.where("b > a").join(least, "a").select(F.col("b").alias("a"),
                                                                             F.col("least").alias("b"))), "large-stars")
-        least = stored(larger.groupBy("a").agg(F.min("b").alias("least")), "least-neighbours")
-        links, before = stored(ordered(larger.join(least, "a").select("b", "least").toDF("a", "b").union(least)),
-                               "small-stars"), state
+        least = larger.groupBy("a").agg(F.min("b").alias("least"))
+        links = stored(ordered(larger.join(least, "a").select("b", "least").toDF("a", "b").union(least)), "small-stars")
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+        links.select("b", "b").distinct())

@@ -69,17 +69,16 @@ def similarity_estimate(equal: np.ndarray) -> np.ndarray:
     return (equal / REGISTERS - chance) / (1 - chance)
 
 
-def forest(linked: np.ndarray) -> list[tuple[int, int]]:
-    """Links that join what a symmetric matrix of links joins, one less than nodes at most."""
+def stars(linked: np.ndarray) -> list[tuple[int, int]]:
+    """The first node of each component of a symmetric matrix of links, with each other node of it."""
     new, out = np.ones(len(linked), bool), []
     for start in range(len(linked)):
         todo = [start] if new[start] else []
         new[start] = False
         while todo:
-            node = todo.pop()
-            found = np.flatnonzero(linked[node] & new)
+            found = np.flatnonzero(linked[todo.pop()] & new)
             new[found] = False
-            out += [(node, int(f)) for f in found]
+            out += [(start, int(f)) for f in found]
             todo += found.tolist()
     return out
 
@@ -113,23 +112,11 @@ def near_sets(sets: list[bytes], percent: int) -> np.ndarray:
     return 100 * shared >= percent * (sizes[:, None] + sizes - shared)
 
 
-def links_within(members: DataFrame, content: str, near: Callable[[list[bytes]], np.ndarray],
-                 most: int = 500) -> DataFrame:
-    """Links (a, b) that connect the near nodes of each group of ``members`` (grp, node, n, content).
-
-    ``n`` is the size of the group. One with over ``most`` nodes is cut into blocks, and each pair
-    of blocks is compared in a task of its own, so no task holds more than about two blocks. What
-    comes out connects the same nodes as all near pairs would, but is never more than the nodes.
-    """
-    blocks = F.ceil(F.col("n") / most).cast("int")
-    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    dealt = (members.withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-             .select("grp", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", content))
-
+def links_of_blocks(dealt: DataFrame, content: str, near: Callable[[list[bytes]], np.ndarray]) -> DataFrame:
+    """Links (a, b) that connect the near nodes of each block (grp, i, j) of ``dealt``."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def links(nodes: list[int], contents: list[bytes]) -> list[tuple[int, int]]:
-            return [(nodes[x], nodes[y]) for x, y in forest(near(contents))] if len(nodes) > 1 else []
+            return [(nodes[x], nodes[y]) for x, y in stars(near(contents))] if len(nodes) > 1 else []
 
         last, nodes, contents, out = None, [], [], []
         for batch in batches:
@@ -144,7 +131,43 @@ def links_within(members: DataFrame, content: str, near: Callable[[list[bytes]],
         yield pa.RecordBatch.from_pylist([{"a": a, "b": b} for a, b in links(nodes, contents)], schema)
 
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
-    return dealt.repartition("grp", "i", "j").sortWithinPartitions("grp", "i", "j").mapInArrow(compare, "a long, b long")
+    return (dealt.select("grp", "i", "j", "node", content).repartition("grp", "i", "j")
+            .sortWithinPartitions("grp", "i", "j", "node").mapInArrow(compare, "a long, b long"))
+
+
+def groups_within(members: DataFrame, content: str, near: Callable[[list[bytes]], np.ndarray],
+                  most: int = 500, shared: int = 32) -> DataFrame:
+    """node and component of all nodes that are near others of their group, directly or through them.
+
+    ``members`` has grp, node, n (the size of the group) and the content to compare. A group of up to
+    ``most`` nodes is one block, and all its pairs are compared. A larger one is cut into blocks
+    that have about ``shared`` nodes in common, which joins most of what belongs together. Then
+    only nodes outside the largest component of their group are compared with all of the group,
+    again in blocks. So no near pair is missed, no task holds more than about two blocks, and
+    the work grows with the group, not with its square, unless many of its nodes stay apart.
+    """
+    blocks = F.ceil(F.col("n") / most).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), count - 1))
+    block = lambda count: F.pmod(F.xxhash64("node"), count).cast("int")
+    in_all = F.pmod(F.xxhash64(F.lit(1), "node"), F.col("n")) < shared
+    found = connected(links_of_blocks(
+        members.withColumn("i", F.explode(F.when(in_all, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(block(blocks)))))
+        .withColumn("j", F.lit(0)), content, near))
+
+    large = members.where(F.col("n") > most).join(found, "node", "left").withColumn(
+        "component", F.coalesce("component", "node"))
+    apart = stored(large.groupBy("grp", "component").agg(F.count("*").alias("size")).groupBy("grp").agg(
+        F.max_by("component", F.struct("size", "component")).alias("main"), F.sum("size").alias("all"),
+        F.max("size").alias("together")).where(F.col("all") > F.col("together"))
+        .select("grp", "main", F.ceil(F.col("all") / most).cast("int").alias("all_blocks"),
+                F.ceil((F.col("all") - F.col("together")) / most).cast("int").alias("apart_blocks")), "groups-apart")
+    if apart.isEmpty():
+        return found
+    large = large.join(apart, "grp")
+    dealt = (large.withColumn("i", every(F.col("apart_blocks"))).withColumn("j", block(F.col("all_blocks")))
+             .unionByName(large.where("component <> main").withColumn("i", block(F.col("apart_blocks")))
+                          .withColumn("j", every(F.col("all_blocks")))))
+    return connected(links_of_blocks(dealt, content, near).union(found.select("node", "component")))
 
 
 def sketched(docs: DataFrame) -> DataFrame:
@@ -191,15 +214,14 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     met = stored(bands.groupBy("grp").agg(F.count("*").alias("n")).where("n > 1"), "met")
     # Five standard errors of the estimate below the limit.
     loose_least = percent / 100 - 4.5 * (percent / 100 * (1 - percent / 100) / REGISTERS) ** 0.5
-    loose = connected(links_within(bands.join(met, "grp").join(texts.select("node", "sketch"), "node"), "sketch",
-                                   lambda sketches: near_sketches(sketches, loose_least)))
+    loose = groups_within(bands.join(met, "grp").join(texts.select("node", "sketch"), "node"), "sketch",
+                          lambda sketches: near_sketches(sketches, loose_least))
     loose = stored(loose.withColumnRenamed("component", "grp"), "loose-groups")
     sizes = loose.groupBy("grp").agg(F.count("*").alias("n"))
-    needed = docs.join(loose.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    needed = docs.join(loose.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
     sets = stored(with_sets(needed), "shingle-sets")
-    links = links_within(loose.join(stored(sizes, "group-sizes"), "grp").join(sets, "node"), "shingles",
-                         lambda sets: near_sets(sets, percent))
-    found = connected(links)
+    found = groups_within(loose.join(sizes, "grp").join(sets, "node"), "shingles",
+                          lambda sets: near_sets(sets, percent))
     named = stored(texts.join(found, "node", "left").select(
         "sum1", "sum2", F.coalesce("component", "node").alias("component_id")), "components")
     return (rows.join(named, ["sum1", "sum2"], "left")
