@@ -3,12 +3,14 @@ rankings and breakdowns."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threatlake.functions.numbers import share_pct
+from threatlake.functions.times import utc_date
 from threatlake.operators.asof import asof_join
 from threatlake.operators.breakdowns import share_breakdown
+from threatlake.operators.dedup import first_in_feed
 from threatlake.operators.labels import country_names, techniques
 from threatlake.operators.merge import MERGED_IP_COLUMNS
 from threatlake.operators.periods import period_end_of
@@ -92,13 +94,66 @@ def enriched_ips_table(t: Tables) -> DataFrame:
         F.coalesce(F.col("_x_ports"), F.array().cast("array<bigint>")).alias("ports"),
         F.coalesce(F.col("_x_vulns"), F.array().cast("array<string>")).alias("known_cves"),
         F.col("_x_answered").alias("has_exposure"),
-        F.col("_r_classification").alias("reputation"), "blocklisted", "techniques")
+        F.col("_r_classification").alias("reputation"), "blocklisted", "techniques",
+        "is_new", "first_seen", "last_online")
 
 
 def enriched_ips(spark: SparkSession, root: str) -> DataFrame:
     """Per run: merged addresses with location, exposure, reputation, blocklist flag and
     attack techniques, each lookup as of the run date."""
-    return enriched_ips_table(Tables(spark, root))
+    return enriched_ips_table(Tables(spark, root)).drop("is_new", "first_seen", "last_online")
+
+
+def c2_items(spark: SparkSession, root: str) -> DataFrame:
+    """Per run: display rows of all merged addresses in report order.
+
+    A period may hold too many addresses to rank in one task. So addresses are ranked among those
+    first seen on the same day, and the numbers of addresses on the days before are added.
+    """
+    t = Tables(spark, root)
+    part = ["period_end", "_group", "_day"]
+
+    def parts(df: DataFrame) -> DataFrame:
+        first = F.lit(-2 ** 31)  # an unknown day comes first
+        return (df.withColumn("_group", F.when(F.col("is_new").isNull(), 0).when(F.col("is_new"), 1).otherwise(2))
+                .withColumn("_day", F.coalesce(-F.unix_date(utc_date(F.col("first_seen"))), first)))
+
+    before = Window.partitionBy("period_end").orderBy("_group", "_day").rowsBetween(Window.unboundedPreceding, -1)
+    counts = parts(t.merged_ips).groupBy(*part).agg(F.count("*").alias("_n")).select(
+        *part, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    within = Window.partitionBy(*part).orderBy(F.col("first_seen").desc_nulls_first(), "ip_address")
+    return (parts(enriched_ips_table(t)).join(counts, part)
+            .withColumn("rank", (F.col("_before") + F.row_number().over(within)).cast("int"))
+            .select("period_end", "rank", "ip_address", "country", "asn", F.col("malware").alias("malware_family"),
+                    "first_seen", "last_online", "lat", "lon", F.col("ports").alias("open_ports"), "known_cves",
+                    "has_exposure", "reputation", "blocklisted", "techniques"))
+
+
+def ip_map_points(spark: SparkSession, root: str) -> DataFrame:
+    """Per run: where each merged address is, by the latest successful answer as of the run."""
+    t = Tables(spark, root)
+    placed = asof_join(t.merged_ips.select("period_end", "run_date", "ip_address", "country"), "ip_address", "run_date",
+                       t.geo, "target", ["lat", "lon", "country"], prefix="_g_")
+    return placed.where("_g_lat is not null and _g_lon is not null").select(
+        "period_end", "ip_address", F.col("_g_lat").alias("lat"), F.col("_g_lon").alias("lon"),
+        F.when(F.col("_g_country") != "", F.col("_g_country")).otherwise(F.col("country")).alias("country"))
+
+
+def exposure_cves(spark: SparkSession, root: str) -> DataFrame:
+    """Per run: vulnerabilities that exposure answers report on merged addresses, with their
+    entry in the exploited-vulnerability catalog as of the run."""
+    t = Tables(spark, root)
+    exposed = asof_join(t.merged_ips.select("period_end", "run_date", "ip_address"), "ip_address", "run_date",
+                        t.exposure, "target", ["vulns"], prefix="_x_")
+    found = (exposed.select("period_end", "run_date", F.explode(F.array_distinct("_x_vulns")).alias("cve_id"))
+             .where("cve_id <> ''").groupBy("period_end", "run_date", "cve_id").agg(F.count("*").alias("addresses")))
+    catalog = first_in_feed(t.kev_records, ["cve_id"]).select(
+        F.col("cve_id").alias("_id"), F.col("run_date").alias("_listed"), "date_added", "due_date",
+        F.col("known_ransomware_campaign_use").alias("_use"))
+    listed = (F.col("cve_id") == F.col("_id")) & (F.col("_listed") <= F.col("run_date"))
+    return found.join(catalog, listed, "left").select(
+        "period_end", "cve_id", "addresses", F.col("_id").isNotNull().alias("in_catalog"), "date_added", "due_date",
+        F.coalesce(F.col("_use") == "Known", F.lit(False)).alias("ransomware"))
 
 
 def top_ips_table(t: Tables, n: int = 60) -> DataFrame:

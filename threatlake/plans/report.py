@@ -6,6 +6,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -224,7 +225,8 @@ def write_report_documents(docs: DataFrame, path: str, run_token: str) -> None:
 
 # --- history -----------------------------------------------------------------------------
 
-HISTORY_SOURCES = ("cves", "kev", "c2", "urls")
+HISTORY_KEYS = {"cves": "cve_id", "kev": "cve_id", "c2": "ip_address", "urls": "url"}
+HISTORY_SOURCES = tuple(HISTORY_KEYS)
 
 
 def history_tables(t: Tables) -> dict[str, DataFrame]:
@@ -247,49 +249,64 @@ def new_run_token() -> str:
     return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
 
 
-def latest_run(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of the latest ``run_id`` per ``keys``: appended history keeps every run, and a
-    re-run of a period supersedes the earlier one."""
-    w = Window.partitionBy(*keys)
-    return df.withColumn("_latest", F.max("run_id").over(w)).filter(
-        F.col("run_id") == F.col("_latest")).drop("_latest")
-
-
 def write_history(df: DataFrame, path: str, source: str, run_token: str) -> None:
-    """Append a pre-merge table under ``path/source=<source>/period=<yyyyMMdd>/run_id=<token>``.
+    """Store a pre-merge table under ``path/source=<source>/period=<yyyyMMdd>/run_id=<token>``.
 
-    Nothing stored earlier is replaced; readers take the latest run id per period.  A
-    period without rows creates no partition.
+    A period without rows creates no partition. The run counts once it is listed in
+    ``path/stored_runs``, and then replaces what earlier runs stored of this source.
     """
     out = df.withColumn("period", F.date_format(utc_date(F.col("period_end")), "yyyyMMdd")).withColumn(
         "run_id", F.lit(run_token))
     (out.write.mode("append").partitionBy("period", "run_id")
      .parquet(f"{path.rstrip('/')}/source={source}"))
+    (df.sparkSession.range(1).select(F.lit(source).alias("source"), F.lit(run_token).alias("run_id"))
+     .write.mode("append").parquet(f"{path.rstrip('/')}/stored_runs"))
 
 
-def read_history_counts(spark: SparkSession, path: str) -> DataFrame:
-    """Rows stored per (source, period_end), read back from the history folder."""
-    out = None
-    for source in HISTORY_SOURCES:
-        p = f"{path.rstrip('/')}/source={source}"
+def stored_history(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    """What the latest complete run stored of each source; sources with nothing stored are left out."""
+    def read(folder: str) -> DataFrame | None:
         try:
-            df = spark.read.option("basePath", p).parquet(p)
-        except Exception as exc:  # a source that stored nothing has no folder
-            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+            return spark.read.parquet(f"{path.rstrip('/')}/{folder}")
+        except AnalysisException as exc:
+            if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                 raise
-            continue
-        per_run = df.groupBy(F.col("period").cast("string").alias("period"),
-                             F.col("run_id").cast("string").alias("run_id")).agg(
-            F.count(F.lit(1)).alias("rows"))
-        c = latest_run(per_run, ["period"]).select(
-            F.lit(source).alias("source"),
-            utc_midnight(F.to_date("period", "yyyyMMdd")).alias("period_end"), "rows")
-        out = c if out is None else out.unionByName(c)
-    if out is None:
-        return spark.createDataFrame([], "source STRING, period_end TIMESTAMP, rows BIGINT")
+            return None
+
+    runs, found = read("stored_runs"), {}
+    for source in HISTORY_SOURCES if runs is not None else ():
+        rows = read(f"source={source}")
+        if rows is not None:
+            latest = runs.where(F.col("source") == source).agg(F.max("run_id").alias("run_id"))
+            found[source] = rows.join(F.broadcast(latest), "run_id", "left_semi")
+    return found
+
+
+def read_history_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Rows stored per (source, period_end), read back from the history folder."""
+    out = spark.createDataFrame([], "source STRING, period_end TIMESTAMP, rows BIGINT")
+    for source, rows in stored_history(spark, path).items():
+        out = out.union(rows.groupBy(F.lit(source).alias("source"), "period_end").agg(F.count("*").alias("rows")))
+    return out
+
+
+def read_latest_snapshots(spark: SparkSession, path: str) -> DataFrame:
+    """Keys of the latest stored snapshot of each source. Nothing stored gives no rows: a cold start."""
+    out = spark.createDataFrame([], "source STRING, period_end TIMESTAMP, key STRING")
+    for source, rows in stored_history(spark, path).items():
+        last = rows.agg(F.max("period_end").alias("period_end"))
+        out = out.union(rows.join(F.broadcast(last), "period_end", "left_semi").select(
+            F.lit(source), "period_end", HISTORY_KEYS[source]))
     return out
 
 
+def latest_snapshots(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Store the history of all runs and read back the latest snapshot of each source."""
+    path = store or default_store(spark, root, "history")
+    history_snapshots(spark, root, path)
+    return read_latest_snapshots(spark, path)
+
+
 def history_snapshots(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Store each run's pre-merge CVE, KEV, C2 and URL tables as history and return the
     rows stored per (source, period_end)."""

@@ -29,6 +29,21 @@ from threatlake.sources import lookups as lk
 ORDER = ["fetched_at", "fetch_id", "pos"]
 
 
+def indicator_addresses(iocs: DataFrame) -> DataFrame:
+    """The ``ip:port`` indicators that hold a valid address, with their ``ip_address``.
+
+    ``[v6]:port`` gives the bracketed address; otherwise the text before the only ':'.
+    Several colons without brackets, or an invalid address, drop the row.
+    """
+    v = F.col("ioc_value")
+    bracket = r"^\[(.*)\]:[^:\]]*$"
+    ips = iocs.filter(F.col("ioc_type") == "ip:port").withColumn(
+        "ip_address",
+        F.when(v.rlike(bracket), F.regexp_extract(v, bracket, 1))
+         .when(F.size(F.split(v, ":")) == 2, F.substring_index(v, ":", 1)))
+    return with_ip(ips, "ip_address", "_p_").filter(F.col("_p_family").isNotNull())
+
+
 class Tables:
     """Lazily built tables over the landed feeds under ``root``."""
 
@@ -225,18 +240,10 @@ class Tables:
     def latest_ioc_per_ip(self) -> DataFrame:
         """Per indicator run: the most recently first-seen ``ip:port`` indicator per address.
 
-        ``[v6]:port`` gives the bracketed address; otherwise the text before the only ':'.
-        Several colons without brackets, or an invalid address, drop the row.  The one hot
-        shared address is reduced inside each task before the shuffle.
+        The one hot shared address is reduced inside each task before the shuffle.
         """
-        v = F.col("ioc_value")
-        bracket = r"^\[(.*)\]:[^:\]]*$"
-        ips = self.ioc_records.filter(F.col("ioc_type") == "ip:port").withColumn(
-            "ip_address",
-            F.when(v.rlike(bracket), F.regexp_extract(v, bracket, 1))
-             .when(F.size(F.split(v, ":")) == 2, F.substring_index(v, ":", 1)))
-        ips = with_ip(ips, "ip_address", "_p_").filter(F.col("_p_family").isNotNull())
-        ips = ips.withColumn("port", F.substring_index(v, ":", -1).try_cast("bigint"))
+        ips = indicator_addresses(self.ioc_records).withColumn(
+            "port", F.substring_index("ioc_value", ":", -1).try_cast("bigint"))
         best = greatest_then_first(ips, ["run_date", "ip_address"], "first_seen")
         return best.select(period_end_of(F.col("run_date")).alias("period_end"), "run_date",
                            "ip_address", "port", "ioc_value", "malware_printable",

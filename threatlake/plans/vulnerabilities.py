@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threatlake.functions.numbers import round_half_even, share_pct
@@ -206,6 +206,29 @@ def enriched_kev(spark: SparkSession, root: str) -> DataFrame:
                     (F.col("known_ransomware_campaign_use") == "Known").alias("ransomware_known_use"))
 
 
+def kev_items(spark: SparkSession, root: str) -> DataFrame:
+    """Per period: display rows of catalog additions with the days left until they are due."""
+    t = Tables(spark, root)
+    return _with_epss(t, t.period_kev, ["epss_score"]).select(
+        "period_end", "cve_id", "vendor_project", "product", "date_added", "due_date",
+        whole_days(F.col("period_end"), F.col("due_date")).alias("due_in_days"),
+        F.col("_e_epss_score").alias("epss_score"),
+        F.coalesce(F.col("known_ransomware_campaign_use") == "Known", F.lit(False)).alias("ransomware_known_use"))
+
+
+def cve_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Every record version that changed the score or severity of its vulnerability."""
+    versions = first_in_feed(Tables(spark, root).cve_records, ["cve_id", "last_modified_date"])
+    in_turn = Window.partitionBy("cve_id").orderBy("last_modified_date")
+    before = F.lag(F.struct("cvss_v3_score", "cvss_v3_severity")).over(in_turn)
+    return (versions.withColumn("_old", before).where(F.col("_old").isNotNull())
+            .where(~(F.col("_old.cvss_v3_score").eqNullSafe(F.col("cvss_v3_score"))
+                     & F.col("_old.cvss_v3_severity").eqNullSafe(F.col("cvss_v3_severity"))))
+            .select("cve_id", "last_modified_date", "run_date", F.col("_old.cvss_v3_score").alias("old_score"),
+                    F.col("cvss_v3_score").alias("new_score"), F.col("_old.cvss_v3_severity").alias("old_severity"),
+                    F.col("cvss_v3_severity").alias("new_severity")))
+
+
 def exploit_priority(spark: SparkSession, root: str, min_points: int = 5) -> DataFrame:
     """Per period: priority band from exploitation probability and the score-probability
     point set (only when the period has enough points)."""

@@ -57,6 +57,7 @@ FEED_SCHEMAS = {
         "array<struct<fqdn:string,available:boolean>>"),
     "cidr_lines": "line string",
     "lookups": "service string, target string, body string",
+    "run_steps": "step string, target string, outcome string, seconds double",
     "label_dims": (
         "kind string, code string, label string, members array<string>"),
 }

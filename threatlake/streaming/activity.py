@@ -1,16 +1,13 @@
 """Stream leak-site posts into per-group weekly counts.
 
-Windows are ``(end - 7 days, end]`` with ``end`` on a Monday 00:00 UTC.  Spark windows
-are closed on the left, so event time is shifted back one microsecond before windowing.
-State is kept for late posts (the watermark delay), copies of one landed item count
-once, and the update-mode output of each micro-batch is stored under its batch id; the
-final table keeps the latest count per (window_end, group_key).
+Windows are ``(end - 7 days, end]`` with ``end`` on a Monday 00:00 UTC. Each micro-batch appends the
+windows and groups of its valid posts under its batch id, and counts are taken from all stored posts.
+So a post counts however late it lands, and copies and replayed batches count once.
 """
 
 from __future__ import annotations
 
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatlake.functions.text import name_key
@@ -22,38 +19,29 @@ from threatlake.sources import records as rec
 MONDAY_OFFSET = "4 days"
 
 
-def weekly_activity(posts: DataFrame, late: str) -> DataFrame:
-    """Streaming aggregation of valid posts into Monday-ending weekly windows."""
+def posts_in_windows(posts: DataFrame) -> DataFrame:
+    """The window and group of each valid post.
+
+    Spark windows are closed on the left, so times are shifted back by one microsecond.
+    """
     checked = rec.check_posts(posts.withColumn("run_date", utc_date(F.col("fetched_at"))))
-    valid = checked.filter(F.size("reasons") == 0).select(
-        "fetch_id", "pos", "discovered", name_key(F.col("group_name")).alias("group_key"))
-    shifted = valid.withColumn("_t", F.col("discovered") - F.expr("INTERVAL 1 MICROSECOND"))
-    dedup = shifted.withWatermark("_t", late).dropDuplicatesWithinWatermark(["fetch_id", "pos"])
-    return (dedup.groupBy(F.window("_t", "7 days", "7 days", MONDAY_OFFSET), "group_key")
-            .agg(F.count(F.lit(1)).alias("posts"))
-            .select(F.col("window.end").alias("window_end"), "group_key", "posts"))
+    shifted = F.col("discovered") - F.expr("INTERVAL 1 MICROSECOND")
+    return checked.filter(F.size("reasons") == 0).select(
+        "fetch_id", "pos", F.window(shifted, "7 days", "7 days", MONDAY_OFFSET)["end"].alias("window_end"),
+        name_key(F.col("group_name")).alias("group_key"))
 
 
-def stream_weekly_activity(spark: SparkSession, root: str, store: str | None = None,
-                           late: str = "12 weeks") -> DataFrame:
+def stream_weekly_activity(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Stream the landed posts under ``root`` and return (window_end, group_key, posts)."""
     base = store or default_store(spark, root, "stream_weekly_activity")
     glob = f"{root.rstrip('/')}/ransom_post_feed.parque[t]"
-    schema = spark.read.parquet(glob).schema
-    source = spark.readStream.schema(schema).option("maxFilesPerTrigger", 16).parquet(glob)
-    out_path = f"{base}/updates"
+    source = spark.readStream.schema(spark.read.parquet(glob).schema).option("maxFilesPerTrigger", 16).parquet(glob)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        # Append only: a replayed batch adds identical rows under its own batch id, and the
-        # reader keeps one row of the latest batch per window and group.
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append")
-         .partitionBy("batch_id").parquet(out_path))
-
-    query = (weekly_activity(source, late).writeStream.outputMode("update")
-             .foreachBatch(store_batch).option("checkpointLocation", f"{base}/checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    updates = spark.read.parquet(out_path)
-    w = Window.partitionBy("window_end", "group_key").orderBy(F.col("batch_id").desc())
-    return (updates.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
-            .select("window_end", "group_key", "posts"))
+        posts_in_windows(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy(
+            "batch_id").parquet(f"{base}/posts")
+
+    (source.writeStream.foreachBatch(store_batch).option("checkpointLocation", f"{base}/checkpoint")
+     .trigger(availableNow=True).start().awaitTermination())
+    return (spark.read.parquet(f"{base}/posts").dropDuplicates(["fetch_id", "pos"])
+            .groupBy("window_end", "group_key").agg(F.count("*").alias("posts")))

@@ -12,7 +12,7 @@ unfinished batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threatlake.operators.dedup import first_in_feed
@@ -48,17 +48,12 @@ def _process_batch(spark: SparkSession, source: str, base: str):
         valid.write.mode("append").partitionBy("batch_id").parquet(rec_path)
         stored = spark.read.parquet(rec_path)
         touched = valid.select("run_date").distinct()
-        dates = stored.select("run_date").distinct()
-        # Dates to rebuild: the touched ones and, for each, the next stored date.
-        later = dates.withColumnRenamed("run_date", "_d").join(
-            touched.withColumnRenamed("run_date", "_t"), F.col("_d") > F.col("_t")).groupBy(
-            "_t").agg(F.min("_d").alias("run_date")).select("run_date")
-        rebuild = touched.unionByName(later).distinct()
-        # The previous stored date of the earliest rebuilt date is needed as a baseline.
-        first = rebuild.agg(F.min("run_date").alias("_first"))
-        prev = dates.join(first, F.col("run_date") < F.col("_first")).agg(
-            F.max("run_date").alias("run_date")).filter(F.col("run_date").isNotNull())
-        needed = rebuild.unionByName(prev).distinct()
+        # Rebuild the touched dates and the date after each; every one needs the date before it.
+        dates = stored.select("run_date").distinct().withColumn(
+            "before", F.lag("run_date").over(Window.orderBy("run_date")))
+        rebuild = dates.join(touched, "run_date", "left_semi").union(
+            dates.join(touched.toDF("before"), "before", "left_semi").select("run_date", "before")).distinct()
+        needed = rebuild.select("run_date").union(rebuild.select("before").where("before is not null")).distinct()
         recs = stored.join(F.broadcast(needed), "run_date", "left_semi").dropDuplicates(
             ["fetch_id", "pos"])
         snap = diff_snapshots(first_in_feed(recs, ["run_date", key]), key)
