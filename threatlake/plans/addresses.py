@@ -192,8 +192,8 @@ def malware_family_share(spark: SparkSession, root: str) -> DataFrame:
 
 def asn_share_table(t: Tables) -> DataFrame:
     top = top_ips_table(t, 60).select("period_end", "run_date", "ip_address")
-    # The latest geo answer as of the run; a failed latest answer gives no operator.
-    geo = asof_join(top, "ip_address", "run_date", t.geo_any, "target", ["asn"], prefix="_g_")
+    # The latest successful answer as of the run; a later failure doesn't hide it.
+    geo = asof_join(top, "ip_address", "run_date", t.geo, "target", ["asn"], prefix="_g_")
     return share_breakdown(geo.select("period_end", F.col("_g_asn").alias("asn")),
                            "period_end", "asn")
 

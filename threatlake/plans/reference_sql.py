@@ -535,11 +535,12 @@ FROM enriched_cves c LEFT JOIN points p ON p.period_end = c.period_end
 
 EPSS_HIGH_PRIORITY = f"""
 WITH {_PERIOD_CVES}, {_EPSS_AS_OF_CVES}
-SELECT c.period_end, count(*) AS rows,
+SELECT r.period_end, count(c.cve_id) AS rows,
        count(*) FILTER (WHERE coalesce(e.epss_score, 0) > 0.5) AS high
-FROM period_cves c
+FROM cve_runs r
+LEFT JOIN period_cves c ON c.period_end = r.period_end
 LEFT JOIN cve_epss e ON e.period_end = c.period_end AND e.cve_id = c.cve_id
-GROUP BY c.period_end
+GROUP BY r.period_end
 """
 
 ENRICHED_KEV = f"""
@@ -1083,9 +1084,8 @@ top AS (
           first_seen DESC NULLS FIRST, CAST(ip_address AS BLOB)) <= 60),
 geo AS (
   SELECT run_date, landed_at, fetch_id, pos, target,
-         CASE WHEN json_extract_string(body, '$.status') = 'success'
-              THEN json_extract_string(body, '$.as') END AS asn
-  FROM litems WHERE service = 'geo'),
+         json_extract_string(body, '$.as') AS asn
+  FROM litems WHERE service = 'geo' AND json_extract_string(body, '$.status') = 'success'),
 latest AS (
   SELECT t.period_end, g.asn AS value
   FROM top t JOIN geo g ON g.target = t.ip_address AND g.run_date <= CAST(t.period_end AS DATE)

@@ -170,11 +170,6 @@ class Tables:
     def epss(self) -> DataFrame:
         return self.epss_checked.filter(F.size("reasons") == 0).drop("reasons", "item")
 
-    @cached_property
-    def geo_any(self) -> DataFrame:
-        """All geolocation answers, failed ones included (``asn`` null unless successful)."""
-        return lk.latest_answer_fields(self.items("lookups"), "geo")
-
     @cached_property
     def exposure_any(self) -> DataFrame:
         """All exposure answers, detail-only ones included (``has_ip`` false)."""

@@ -247,9 +247,9 @@ def epss_high_priority(spark: SparkSession, root: str) -> DataFrame:
     """Per period: CVEs whose exploitation probability exceeds one half."""
     t = Tables(spark, root)
     j = _with_epss(t, t.period_cves, ["epss_score"])
-    return j.groupBy("period_end").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.coalesce(F.col("_e_epss_score"), F.lit(0.0)) > 0.5).alias("high"))
+    counts = j.groupBy("period_end").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("_e_epss_score") > 0.5).alias("high"))
+    return _runs(t, "cve_feed").join(counts, "period_end", "left").na.fill(0, ["rows", "high"])
 
 
 def enrichment_keys(spark: SparkSession, root: str) -> DataFrame:

@@ -105,15 +105,10 @@ def breach_checks(lookups: DataFrame) -> DataFrame:
 
 def latest_answer_fields(lookups: DataFrame, service: str) -> DataFrame:
     """Every landed answer of one service, failed and empty ones included, with the fields
-    the address signals read: ``asn`` (geo, null unless the answer is successful),
-    ``has_ip`` and ``ports`` (exposure, ports null without an ip field) and
+    the address signals read: ``has_ip`` and ``ports`` (exposure, ports null without an ip field) and
     ``classification`` (reputation, verbatim).  An as-of join against these gives "the
     latest answer as of a run date", which may be a failure."""
     rows = _service(lookups, service)
-    if service == "geo":
-        b = F.from_json("body", "status STRING, `as` STRING")
-        return rows.select(*LANDING, "target", F.when(b["status"] == "success", b["as"])
-                           .alias("asn"))
     if service == "exposure":
         has_ip = F.try_variant_get(_variant(F.col("body")), "$.ip", "variant").isNotNull()
         ports = F.from_json("body", "ports ARRAY<BIGINT>")["ports"]
