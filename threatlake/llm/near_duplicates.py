@@ -211,7 +211,11 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     bands = stored(texts.select("node", F.explode(F.array(*(
         F.xxhash64(F.lit(k), F.substring("sketch", 2 * ROWS * k + 1, 2 * ROWS)) for k in range(BANDS)))).alias("grp")),
         "bands")
-    met = stored(bands.groupBy("grp").agg(F.count("*").alias("n")).where("n > 1"), "met")
+    # Texts that agree in many bands meet in all of them; of groups with the same members one is enough.
+    met = stored(bands.groupBy("grp").agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("members"),
+        F.bit_xor(F.xxhash64(F.lit(1), "node")).alias("members2")).where("n > 1")
+        .groupBy("n", "members", "members2").agg(F.min("grp").alias("grp")).select("grp", "n"), "met")
     # Five standard errors of the estimate below the limit.
     loose_least = percent / 100 - 4.5 * (percent / 100 * (1 - percent / 100) / REGISTERS) ** 0.5
     loose = groups_within(bands.join(met, "grp").join(texts.select("node", "sketch"), "node"), "sketch",
