@@ -15,6 +15,7 @@ from threatlake.operators.labels import country_names, techniques
 from threatlake.operators.merge import MERGED_IP_COLUMNS
 from threatlake.operators.periods import period_end_of
 from threatlake.operators.ranking import top_n
+from threatlake.plans.stores import day_key, published
 from threatlake.plans.tables import Tables
 from threatlake.sources import records as rec
 from threatlake.sources.blocklist import NETWORK_COLUMNS
@@ -38,9 +39,10 @@ def blocklist_networks(spark: SparkSession, root: str) -> DataFrame:
     return Tables(spark, root).networks.select(*NETWORK_COLUMNS)
 
 
-def c2_snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
-    """Per snapshot: first row per address, flagged new against the previous snapshot."""
-    return Tables(spark, root).c2_snapshot_diff.select(*C2_DIFF_COLUMNS)
+def c2_snapshot_diff(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Per snapshot: first row per address, flagged new against the previous snapshot; written by period."""
+    return published(Tables(spark, root).c2_snapshot_diff.select(*C2_DIFF_COLUMNS), root, "c2_snapshot_diff", store,
+                     period=day_key("period_end"))
 
 
 def latest_ioc_per_ip(spark: SparkSession, root: str) -> DataFrame:
@@ -147,7 +149,7 @@ def exposure_cves(spark: SparkSession, root: str) -> DataFrame:
                         t.exposure, "target", ["vulns"], prefix="_x_")
     found = (exposed.select("period_end", "run_date", F.explode(F.array_distinct("_x_vulns")).alias("cve_id"))
              .where("cve_id <> ''").groupBy("period_end", "run_date", "cve_id").agg(F.count("*").alias("addresses")))
-    catalog = first_in_feed(t.kev_records, ["cve_id"]).select(
+    catalog = first_in_feed(t.kev_rows, ["cve_id"]).select(
         F.col("cve_id").alias("_id"), F.col("run_date").alias("_listed"), "date_added", "due_date",
         F.col("known_ransomware_campaign_use").alias("_use"))
     listed = (F.col("cve_id") == F.col("_id")) & (F.col("_listed") <= F.col("run_date"))
@@ -246,8 +248,8 @@ def cross_confirmed_ips(spark: SparkSession, root: str) -> DataFrame:
 
 
 def malware_family_count_table(t: Tables) -> DataFrame:
-    runs = t.ioc_records.select("run_date").distinct()
-    fams = (t.ioc_records.filter(F.col("ioc_type").isin("domain", "md5_hash", "sha256_hash"))
+    runs = t.ioc_rows.select("run_date").distinct()
+    fams = (t.ioc_rows.filter(F.col("ioc_type").isin("domain", "md5_hash", "sha256_hash"))
             .groupBy("run_date").agg(F.count_distinct("malware_printable").alias("families")))
     return runs.join(fams, "run_date", "left").select(
         period_end_of(F.col("run_date")).alias("period_end"),

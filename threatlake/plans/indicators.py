@@ -60,8 +60,8 @@ def threat_lifetimes(spark: SparkSession, root: str) -> DataFrame:
                  .groupBy("source", "key", "stretch")
                  .agg(F.min("period_end").alias("first_end"), F.max("period_end").alias("last_end"),
                       F.count("*").alias("snapshots")))
-    last = (t.c2_records.select(F.lit("c2").alias("source"), "run_date")
-            .union(t.url_records.select(F.lit("urls"), "run_date"))
+    last = (t.c2_rows.select(F.lit("c2").alias("source"), "run_date")
+            .union(t.url_rows.select(F.lit("urls"), "run_date"))
             .groupBy("source").agg(F.max("run_date").alias("last_run")))
     return stretches.join(F.broadcast(last), "source").select(
         "source", "key", "stretch", "first_end", "last_end", "snapshots",

@@ -7,34 +7,35 @@ from pyspark.sql import functions as F
 
 from threatlake.operators.dedup import last_in_feed
 from threatlake.plans.tables import Tables
+from threatlake.sources.landing import once
 
 _L = ["fetch_id", "pos", "run_date"]
 
 
 def geo_lookups(spark: SparkSession, root: str) -> DataFrame:
     """Successful geolocation answers as typed location rows."""
-    return Tables(spark, root).geo.select(*_L, "ip", "lat", "lon", "country", "country_code",
+    return once(Tables(spark, root).geo).select(*_L, "ip", "lat", "lon", "country", "country_code",
                                           "city", "isp", "asn")
 
 
 def exposure_lookups(spark: SparkSession, root: str) -> DataFrame:
     """Exposure answers: ports, known CVEs and tags per requested address."""
-    return Tables(spark, root).exposure.select(*_L, "ip", "ports", "vulns", "tags")
+    return once(Tables(spark, root).exposure).select(*_L, "ip", "ports", "vulns", "tags")
 
 
 def reputation_lookups(spark: SparkSession, root: str) -> DataFrame:
     """Reputation answers with a classification, per requested address."""
-    return Tables(spark, root).reputation.select(*_L, "ip", "classification")
+    return once(Tables(spark, root).reputation).select(*_L, "ip", "classification")
 
 
 def epss_lookups(spark: SparkSession, root: str) -> DataFrame:
     """Exploit-probability answers with numeric scores per CVE id."""
-    return Tables(spark, root).epss.select(*_L, "cve_id", "epss_score", "epss_percentile")
+    return once(Tables(spark, root).epss).select(*_L, "cve_id", "epss_score", "epss_percentile")
 
 
 def breach_check_lookups(spark: SparkSession, root: str) -> DataFrame:
     """Breach cross-check answers: found count per requested domain."""
-    return Tables(spark, root).breach_check.select(*_L, "domain", "found")
+    return once(Tables(spark, root).breach_check).select(*_L, "domain", "found")
 
 
 def latest_lookups(spark: SparkSession, root: str) -> DataFrame:
@@ -48,7 +49,7 @@ def latest_lookups(spark: SparkSession, root: str) -> DataFrame:
     at most and is broadcast.
     """
     t = Tables(spark, root)
-    daily = last_in_feed(t.items("lookups"), ["service", "target", "run_date"])
+    daily = last_in_feed(t.rows("lookups"), ["service", "target", "run_date"])
     w = Window.partitionBy("service", "target").orderBy("run_date")
     iv = daily.withColumn("_until", F.lead("run_date").over(w))
     # Tiny: one row per run date, so an unpartitioned numbering is cheap.

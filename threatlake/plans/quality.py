@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from threatlake.functions.times import utc_date
+from threatlake.plans.stores import published
 from threatlake.plans.tables import Tables
 from threatlake.sources import records as rec
 
@@ -32,9 +33,10 @@ def quarantine_table(t: Tables) -> DataFrame:
     return out
 
 
-def quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Every invalid landed item from all feeds with its source and reasons."""
-    return quarantine_table(Tables(spark, root)).select(*QUARANTINE_COLUMNS)
+def quarantine(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Every invalid landed item from all feeds with its source and reasons; written by source and run date."""
+    return published(quarantine_table(Tables(spark, root)), root, "quarantine", store,
+                     of_source=F.col("source"), of_run=F.date_format("run_date", "yyyyMMdd")).select(*QUARANTINE_COLUMNS)
 
 
 def write_quarantine(rejects: DataFrame, path: str, run_token: str) -> None:

@@ -4,7 +4,6 @@ stored history, the run log and the whole weekly run."""
 from __future__ import annotations
 
 import time
-import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,6 +17,7 @@ from threatlake.operators.periods import period_end_of
 from threatlake.plans import addresses, ransomware, urls, vulnerabilities
 from threatlake.plans.breaches import severity_of, top_breaches_table
 from threatlake.plans.quality import quarantine_table, source_counts_table, write_quarantine
+from threatlake.plans.stores import new_run_token
 from threatlake.plans.tables import Tables
 from threatlake.session import default_store
 
@@ -243,12 +243,6 @@ def run_id_of(period_end):
     return F.concat(F.lit("run-"), F.date_format(utc_date(period_end), "yyyyMMdd"))
 
 
-def new_run_token() -> str:
-    """A fresh id for one execution of a writing job: start time first, so later runs sort
-    later, plus a random suffix so concurrent runs never share a folder."""
-    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
-
-
 def write_history(df: DataFrame, path: str, source: str, run_token: str) -> None:
     """Store a pre-merge table under ``path/source=<source>/period=<yyyyMMdd>/run_id=<token>``.
 
@@ -394,8 +388,7 @@ RUN_SCHEMA = T.StructType([
 ])
 
 
-SHARED_TABLES = ["cve_records", "kev_records", "c2_records", "url_records", "phish_records",
-                 "ioc_records", "breach_records", "post_records", "period_cves", "period_kev",
+SHARED_TABLES = ["cve_rows", "kev_rows", "c2_rows", "url_rows", "phish_rows", "ioc_rows", "breach_rows", "post_records", "period_cves", "period_kev",
                  "period_breaches", "period_posts", "c2_snapshot_diff", "url_snapshot_diff",
                  "latest_ioc_per_ip", "merged_ips", "merged_urls"]
 

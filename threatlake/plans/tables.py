@@ -23,7 +23,7 @@ from threatlake.operators.periods import assign_periods, in_window, period_end_o
 from threatlake.operators.snapshots import diff_snapshots
 from threatlake.sources import records as rec
 from threatlake.sources.blocklist import check_networks
-from threatlake.sources.landing import Landing
+from threatlake.sources.landing import Landing, once, with_run_date
 from threatlake.sources import lookups as lk
 
 ORDER = ["fetched_at", "fetch_id", "pos"]
@@ -54,6 +54,10 @@ class Tables:
     def items(self, name: str) -> DataFrame:
         return self.land.items(name)
 
+    def rows(self, name: str) -> DataFrame:
+        """Landed rows with ``run_date``. Copies of an item are all there, for jobs that keep one row per key."""
+        return with_run_date(self.land.raw(name))
+
     def materialize(self, names: list[str], folder: str) -> None:
         """Write the named tables under ``folder`` and use the stored copies from then on.
 
@@ -69,75 +73,91 @@ class Tables:
 
     def runs(self, name: str) -> DataFrame:
         """Run dates of a landed table (every landed row counts, valid or not)."""
-        return run_dates(self.land.raw(name).withColumn("run_date", utc_date(F.col("fetched_at"))))
+        return run_dates(self.rows(name))
 
     # --- checked feeds -------------------------------------------------------------------
 
     @cached_property
     def cve_checked(self) -> DataFrame:
-        return rec.check_cves(self.items("cve_feed"))
+        return once(rec.check_cves(self.rows("cve_feed")), "reasons")
 
     @cached_property
     def kev_checked(self) -> DataFrame:
-        return rec.check_kev(self.items("kev_feed"))
+        return once(rec.check_kev(self.rows("kev_feed")), "reasons")
 
     @cached_property
     def c2_checked(self) -> DataFrame:
-        return rec.check_c2(self.items("c2_feed"))
+        return once(rec.check_c2(self.rows("c2_feed")), "reasons")
 
     @cached_property
     def url_checked(self) -> DataFrame:
-        return rec.check_urls(self.items("url_feed"))
+        return once(rec.check_urls(self.rows("url_feed")), "reasons")
 
     @cached_property
     def ioc_checked(self) -> DataFrame:
-        return rec.check_iocs(self.items("ioc_feed"))
+        return once(rec.check_iocs(self.rows("ioc_feed")), "reasons")
 
     @cached_property
     def breach_checked(self) -> DataFrame:
-        return rec.check_breaches(self.items("breach_feed"))
+        return once(rec.check_breaches(self.rows("breach_feed")), "reasons")
 
     @cached_property
     def post_checked(self) -> DataFrame:
-        return rec.check_posts(self.items("ransom_post_feed"))
+        return once(rec.check_posts(self.rows("ransom_post_feed")), "reasons")
 
     @cached_property
     def network_checked(self) -> DataFrame:
-        return check_networks(self.items("cidr_lines"))
+        return once(check_networks(self.rows("cidr_lines")), "reasons")
 
     @cached_property
     def epss_checked(self) -> DataFrame:
-        return lk.check_epss(self.items("lookups"))
+        return once(lk.check_epss(self.rows("lookups")), "reasons")
+
+    # --- validated rows (copies and feed-order columns kept) and records (copies collapsed) ---
 
-    # --- validated records (feed-order columns kept) -------------------------------------
+    @cached_property
+    def cve_rows(self) -> DataFrame:
+        return rec.valid(rec.check_cves(self.rows("cve_feed")), rec.CVE_COLUMNS + ["fetched_at"])
 
     @cached_property
     def cve_records(self) -> DataFrame:
-        return rec.valid(self.cve_checked, rec.CVE_COLUMNS + ["fetched_at"])
+        return once(self.cve_rows)
+
+    @cached_property
+    def kev_rows(self) -> DataFrame:
+        return rec.valid(rec.check_kev(self.rows("kev_feed")), rec.KEV_COLUMNS + ["fetched_at"])
 
     @cached_property
     def kev_records(self) -> DataFrame:
-        return rec.valid(self.kev_checked, rec.KEV_COLUMNS + ["fetched_at"])
+        return once(self.kev_rows)
 
     @cached_property
-    def c2_records(self) -> DataFrame:
-        return rec.valid(self.c2_checked, rec.C2_COLUMNS + ["fetched_at"])
+    def c2_rows(self) -> DataFrame:
+        return rec.valid(rec.check_c2(self.rows("c2_feed")), rec.C2_COLUMNS + ["fetched_at"])
 
     @cached_property
-    def url_records(self) -> DataFrame:
-        return rec.valid(self.url_checked, rec.URL_COLUMNS + ["fetched_at"])
+    def url_rows(self) -> DataFrame:
+        return rec.valid(rec.check_urls(self.rows("url_feed")), rec.URL_COLUMNS + ["fetched_at"])
+
+    @cached_property
+    def phish_rows(self) -> DataFrame:
+        return rec.phish_urls(self.rows("phish_feed"))
 
     @cached_property
     def phish_records(self) -> DataFrame:
-        return rec.phish_urls(self.items("phish_feed"))
+        return once(self.phish_rows)
+
+    @cached_property
+    def ioc_rows(self) -> DataFrame:
+        return rec.valid(rec.check_iocs(self.rows("ioc_feed")), rec.IOC_COLUMNS + ["fetched_at"])
 
     @cached_property
     def ioc_records(self) -> DataFrame:
-        return rec.valid(self.ioc_checked, rec.IOC_COLUMNS + ["fetched_at"])
+        return once(self.ioc_rows)
 
     @cached_property
-    def breach_records(self) -> DataFrame:
-        return rec.valid(self.breach_checked, rec.BREACH_COLUMNS + ["fetched_at"])
+    def breach_rows(self) -> DataFrame:
+        return rec.valid(rec.check_breaches(self.rows("breach_feed")), rec.BREACH_COLUMNS + ["fetched_at"])
 
     @cached_property
     def post_records(self) -> DataFrame:
@@ -152,44 +172,44 @@ class Tables:
         """Valid blocklist networks with masked words for matching."""
         return self.network_checked.filter(F.size("reasons") == 0)
 
-    # --- lookup answers ------------------------------------------------------------------
+    # --- lookup answers, copies included -----------------------------------------------------
 
     @cached_property
     def geo(self) -> DataFrame:
-        return lk.geo_answers(self.items("lookups"))
+        return lk.geo_answers(self.rows("lookups"))
 
     @cached_property
     def exposure(self) -> DataFrame:
-        return lk.exposure_answers(self.items("lookups"))
+        return lk.exposure_answers(self.rows("lookups"))
 
     @cached_property
     def reputation(self) -> DataFrame:
-        return lk.reputation_answers(self.items("lookups"))
+        return lk.reputation_answers(self.rows("lookups"))
 
     @cached_property
     def epss(self) -> DataFrame:
-        return self.epss_checked.filter(F.size("reasons") == 0).drop("reasons", "item")
+        return lk.epss_scores(self.rows("lookups"))
 
     @cached_property
     def exposure_any(self) -> DataFrame:
         """All exposure answers, detail-only ones included (``has_ip`` false)."""
-        return lk.latest_answer_fields(self.items("lookups"), "exposure")
+        return lk.latest_answer_fields(self.rows("lookups"), "exposure")
 
     @cached_property
     def reputation_any(self) -> DataFrame:
         """All reputation answers, with missing or empty classifications."""
-        return lk.latest_answer_fields(self.items("lookups"), "reputation")
+        return lk.latest_answer_fields(self.rows("lookups"), "reputation")
 
     @cached_property
     def breach_check(self) -> DataFrame:
-        return lk.breach_checks(self.items("lookups"))
+        return lk.breach_checks(self.rows("lookups"))
 
     # --- per-period tables ---------------------------------------------------------------
 
     @cached_property
     def period_cves(self) -> DataFrame:
         """Per run R: CVEs published in R's period, latest version landed by R."""
-        cand = assign_periods(self.cve_records, "published_date", self.runs("cve_feed"), 7)
+        cand = assign_periods(self.cve_rows, "published_date", self.runs("cve_feed"), 7)
         return greatest_then_first(cand, ["period_end", "cve_id"], "last_modified_date")
 
     @cached_property
@@ -197,13 +217,13 @@ class Tables:
         """Per run R: first catalog listing per CVE (over the catalog landed by R), dated in
         R's period.  First-in-feed over a prefix of the feed is the global first whenever
         it landed by R, so one global dedup serves every run."""
-        first = first_in_feed(self.kev_records, ["cve_id"])
+        first = first_in_feed(self.kev_rows, ["cve_id"])
         return assign_periods(first, "date_added", self.runs("kev_feed"), 7)
 
     @cached_property
     def period_breaches(self) -> DataFrame:
         """Per run R: first listing per breach name landed by R, added in R's period."""
-        first = first_in_feed(self.breach_records, ["name"])
+        first = first_in_feed(self.breach_rows, ["name"])
         return assign_periods(first, "added_date", self.runs("breach_feed"), 7)
 
     @cached_property
@@ -221,13 +241,13 @@ class Tables:
 
     @cached_property
     def c2_snapshot_diff(self) -> DataFrame:
-        snap = first_in_feed(self.c2_records, ["run_date", "ip_address"])
+        snap = first_in_feed(self.c2_rows, ["run_date", "ip_address"])
         return diff_snapshots(snap, "ip_address").withColumn(
             "period_end", period_end_of(F.col("run_date")))
 
     @cached_property
     def url_snapshot_diff(self) -> DataFrame:
-        snap = first_in_feed(self.url_records, ["run_date", "url"])
+        snap = first_in_feed(self.url_rows, ["run_date", "url"])
         return diff_snapshots(snap, "url").withColumn(
             "period_end", period_end_of(F.col("run_date")))
 
@@ -237,7 +257,7 @@ class Tables:
 
         The one hot shared address is reduced inside each task before the shuffle.
         """
-        ips = indicator_addresses(self.ioc_records).withColumn(
+        ips = indicator_addresses(self.ioc_rows).withColumn(
             "port", F.substring_index("ioc_value", ":", -1).try_cast("bigint"))
         best = greatest_then_first(ips, ["run_date", "ip_address"], "first_seen")
         return best.select(period_end_of(F.col("run_date")).alias("period_end"), "run_date",
@@ -251,7 +271,7 @@ class Tables:
 
     @cached_property
     def merged_urls(self) -> DataFrame:
-        phish = self.phish_records.withColumn("period_end", period_end_of(F.col("run_date")))
+        phish = self.phish_rows.withColumn("period_end", period_end_of(F.col("run_date")))
         return merge_url_feeds(self.url_snapshot_diff, phish).withColumn(
             "run_date", utc_date(F.col("period_end")))
 

@@ -9,6 +9,7 @@ from threatlake.functions.text import shorten
 from threatlake.operators.breakdowns import share_breakdown
 from threatlake.operators.merge import MERGED_URL_COLUMNS
 from threatlake.operators.ranking import top_n
+from threatlake.plans.stores import day_key, published
 from threatlake.plans.tables import Tables
 from threatlake.sources import records as rec
 
@@ -26,9 +27,10 @@ def phish_records(spark: SparkSession, root: str) -> DataFrame:
     return Tables(spark, root).phish_records.select(*rec.PHISH_COLUMNS)
 
 
-def url_snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
-    """Per snapshot: first row per exact URL, flagged new against the previous snapshot."""
-    return Tables(spark, root).url_snapshot_diff.select(*URL_DIFF_COLUMNS)
+def url_snapshot_diff(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Per snapshot: first row per exact URL, flagged new against the previous snapshot; written by period."""
+    return published(Tables(spark, root).url_snapshot_diff.select(*URL_DIFF_COLUMNS), root, "url_snapshot_diff",
+                     store, period=day_key("period_end"))
 
 
 def merged_urls(spark: SparkSession, root: str) -> DataFrame:

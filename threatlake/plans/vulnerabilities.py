@@ -12,6 +12,7 @@ from threatlake.operators.labels import cwe_names
 from threatlake.operators.periods import assign_periods, period_end_of
 from threatlake.operators.dedup import first_in_feed, greatest_then_first
 from threatlake.operators.ranking import top_n
+from threatlake.plans.stores import day_key, published
 from threatlake.plans.tables import Tables
 from threatlake.sources import records as rec
 
@@ -25,19 +26,20 @@ def _runs(t: Tables, feed: str) -> DataFrame:
     return t.runs(feed).select(period_end_of(F.col("run_date")).alias("period_end"))
 
 
-def cve_records(spark: SparkSession, root: str) -> DataFrame:
-    """Valid vulnerability records flattened to analytic columns (one per landed item)."""
-    return rec.valid(Tables(spark, root).cve_checked, rec.CVE_COLUMNS)
+def cve_records(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Valid vulnerability records flattened to analytic columns (one per landed item), written as a table."""
+    return published(Tables(spark, root).cve_records.select(*rec.CVE_COLUMNS), root, "cve_records", store)
 
 
-def kev_records(spark: SparkSession, root: str) -> DataFrame:
-    """Valid exploited-catalog entries, typed, snake-case names, notes dropped."""
-    return rec.valid(Tables(spark, root).kev_checked, rec.KEV_COLUMNS)
+def kev_records(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Valid exploited-catalog entries, typed, snake-case names, notes dropped, written as a table."""
+    return published(Tables(spark, root).kev_records.select(*rec.KEV_COLUMNS), root, "kev_records", store)
 
 
-def period_cves(spark: SparkSession, root: str) -> DataFrame:
-    """Per run: CVEs published in the period, latest version known by the run."""
-    return Tables(spark, root).period_cves.select(*PERIOD_CVE_COLUMNS)
+def period_cves(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Per run: CVEs published in the period, latest version known by the run; written by period."""
+    return published(Tables(spark, root).period_cves.select(*PERIOD_CVE_COLUMNS), root, "period_cves", store,
+                     period=day_key("period_end"))
 
 
 def period_kev(spark: SparkSession, root: str) -> DataFrame:
@@ -218,7 +220,7 @@ def kev_items(spark: SparkSession, root: str) -> DataFrame:
 
 def cve_revisions(spark: SparkSession, root: str) -> DataFrame:
     """Every record version that changed the score or severity of its vulnerability."""
-    versions = first_in_feed(Tables(spark, root).cve_records, ["cve_id", "last_modified_date"])
+    versions = first_in_feed(Tables(spark, root).cve_rows, ["cve_id", "last_modified_date"])
     in_turn = Window.partitionBy("cve_id").orderBy("last_modified_date")
     before = F.lag(F.struct("cvss_v3_score", "cvss_v3_severity")).over(in_turn)
     return (versions.withColumn("_old", before).where(F.col("_old").isNotNull())
@@ -259,18 +261,23 @@ def enrichment_keys(spark: SparkSession, root: str) -> DataFrame:
             .union(t.period_kev.select("period_end", "cve_id")).distinct())
 
 
-def backfill_table(t: Tables, periods: int = 8) -> DataFrame:
-    """CVE and catalog membership for the ``periods`` weekly periods ending at the last
-    run date of the CVE feed (as_of), oldest first."""
-    as_of = t.runs("cve_feed").agg(F.max("run_date").alias("_as_of"))
-    ends = as_of.select(F.explode(F.sequence(F.lit(0), F.lit(periods - 1))).alias("_back"),
+def backfill_periods(t: Tables, periods: int) -> DataFrame:
+    """``period`` (from 1, oldest first) and ``run_date`` of the weekly periods that end at the last run
+    date of the CVE feed."""
+    as_of = t.runs("cve_feed").agg(F.max("run_date").alias("_as_of")).where("_as_of is not null")
+    return as_of.select(F.explode(F.sequence(F.lit(0), F.lit(periods - 1))).alias("_back"),
                         "_as_of").select(
         (F.lit(periods) - F.col("_back")).alias("period"),
         F.date_sub(F.col("_as_of"), F.col("_back") * 7).alias("run_date"))
+
+
+def backfill_table(t: Tables, periods: int = 8) -> DataFrame:
+    """CVE and catalog membership for the last ``periods`` weekly periods."""
+    ends = backfill_periods(t, periods)
     # as_of is the last landing day, so every record has landed by it.
-    cves = assign_periods(t.cve_records, "published_date", ends.select("run_date"), 7, landed_by=None)
+    cves = assign_periods(t.cve_rows, "published_date", ends.select("run_date"), 7, landed_by=None)
     cves = greatest_then_first(cves, ["period_end", "cve_id"], "last_modified_date")
-    kev = assign_periods(first_in_feed(t.kev_records, ["cve_id"]), "date_added",
+    kev = assign_periods(first_in_feed(t.kev_rows, ["cve_id"]), "date_added",
                          ends.select("run_date"), 7, landed_by=None)
     period_ids = ends.select("period", period_end_of(F.col("run_date")).alias("period_end"))
     both = (cves.select("period_end", F.lit("cves").alias("source"), "cve_id")
@@ -279,6 +286,15 @@ def backfill_table(t: Tables, periods: int = 8) -> DataFrame:
         "period", "period_end", "source", "cve_id")
 
 
-def backfill_history(spark: SparkSession, root: str) -> DataFrame:
-    """CVE and catalog history for the eight weekly periods ending at the last run date."""
-    return backfill_table(Tables(spark, root))
+def backfill_history(spark: SparkSession, root: str, store: str | None = None, periods: int = 8) -> DataFrame:
+    """CVE and catalog history for the weekly periods ending at the last run date.
+
+    Every period and source is written, also one without rows: each has one row without an id,
+    which readers skip. The run log stays as it is.
+    """
+    t = Tables(spark, root)
+    written = backfill_periods(t, periods).select(
+        "period", period_end_of(F.col("run_date")).alias("period_end"),
+        F.explode(F.array(F.lit("cves"), F.lit("kev"))).alias("source"), F.lit(None).cast("string").alias("cve_id"))
+    return published(backfill_table(t, periods).unionByName(written), root, "backfill_history", store,
+                     of_source=F.col("source"), of_period=day_key("period_end")).where("cve_id is not null")

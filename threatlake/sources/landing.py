@@ -68,12 +68,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def landed(df: DataFrame, *same: str) -> DataFrame:
-    """One row per landed item (copies of ``(fetch_id, pos)`` collapse) with ``run_date``.
+def with_run_date(df: DataFrame) -> DataFrame:
+    """Landed rows, copies included, with ``run_date``."""
+    return df.withColumn("run_date", utc_date(F.col("fetched_at")))
+
+
+def once(df: DataFrame, *same: str) -> DataFrame:
+    """One row per landed item: copies of ``(fetch_id, pos)`` collapse.
 
-    Columns named in ``same`` are equal in all copies anyway; filters on them reach the scan.
+    Collapse last, so that the shuffle carries only the rows and columns that a job needs. Columns
+    named in ``same`` are equal in all copies anyway; later filters on them still act before it.
     """
-    return df.dropDuplicates(["fetch_id", "pos", *same]).withColumn("run_date", utc_date(F.col("fetched_at")))
+    return df.dropDuplicates(["fetch_id", "pos", *same])
+
+
+def landed(df: DataFrame, *same: str) -> DataFrame:
+    """One row per landed item, with ``run_date``."""
+    return with_run_date(once(df, *same))
 
 
 class Landing:
