@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from threatlake.plans import quality, ransomware, urls, addresses
+from threatlake.operators.cidr import addresses_in_networks
 from threatlake.plans.tables import Tables
 from threatlake.sources import records as rec
 from threatlake.streaming import snapshots
@@ -101,3 +102,9 @@ def test_lookup_service_reaches_the_scan(spark, small):
 
     plan = geo_lookups(spark, small)._jdf.queryExecution().toString()
     assert "EqualTo(service,geo)" in plan
+
+
+def test_blocklisted_addresses_are_found_for_every_run(spark, folder):
+    t = Tables(spark, folder)
+    each_run = addresses_in_networks(t.merged_ips.select("period_end", "ip_address"), "ip_address", t.networks)
+    assert sorted(t.blocklisted_ips.collect()) == sorted(each_run.collect())

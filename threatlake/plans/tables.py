@@ -277,8 +277,10 @@ class Tables:
 
     @cached_property
     def blocklisted_ips(self) -> DataFrame:
-        addrs = self.merged_ips.select("period_end", "ip_address").distinct()
-        return addresses_in_networks(addrs, "ip_address", self.networks)
+        """Per run: merged addresses inside a blocklisted network. Each address is matched once for all its runs."""
+        addrs = self.merged_ips.groupBy("ip_address").agg(F.sort_array(F.collect_set("period_end")).alias("_periods"))
+        return addresses_in_networks(addrs, "ip_address", self.networks).select(
+            F.explode("_periods").alias("period_end"), "ip_address")
 
     @cached_property
     def group_profiles(self) -> DataFrame:
