@@ -65,7 +65,8 @@ def sampling_rule(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), share:
         """The last rank that brings the words taken nearest to ``wanted``, and those words."""
         part = ranked.where((F.col("short") == short) & (F.col("chance") > 0))
         start = part.groupBy("source").agg(F.min("amount_before").alias("start"), F.sum("size").alias("words"))
-        bounds = wanted.join(start, wanted["for"].eqNullSafe(start["source"])).drop("source")
+        # Written, so that Spark knows how few rows it has and needn't deal a source's documents to one task.
+        bounds = stored(wanted.join(start, wanted["for"].eqNullSafe(start["source"])).drop("source"), "cut-bounds")
         taken = part.join(bounds, part["source"].eqNullSafe(bounds["for"])).where(
             F.col("amount_before") - F.col("start") + F.col("size") / 2
             <= F.when(F.lit(short), F.col("extra")).otherwise(F.col("chance") * F.col("words")))
