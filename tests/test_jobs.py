@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from threatlake.plans import quality, ransomware, urls, addresses
+from threatlake.plans import addresses, quality, ransomware, report, urls
 from threatlake.operators.cidr import addresses_in_networks
 from threatlake.plans.tables import Tables
 from threatlake.sources import records as rec
@@ -108,3 +108,12 @@ def test_blocklisted_addresses_are_found_for_every_run(spark, folder):
     t = Tables(spark, folder)
     each_run = addresses_in_networks(t.merged_ips.select("period_end", "ip_address"), "ip_address", t.networks)
     assert sorted(t.blocklisted_ips.collect()) == sorted(each_run.collect())
+
+
+def test_report_document_tells_how_its_run_went(spark, small):
+    doc = report.report_document(spark, small).orderBy(F.desc("period_end")).first()
+    entry = report.run_states(Tables(spark, small)).orderBy(F.desc("run_date")).first()
+    assert doc["document"]["run_id"] == f"run-{entry['run_date']:%Y%m%d}"
+    assert doc["document"]["status"] == ("partial" if entry["failed_sources"] else "success")
+    assert doc["document"]["sources_status"] == entry["sources_status"]
+    assert '"run_id":"run-' in doc["json"]

@@ -189,15 +189,18 @@ def report_document_table(t: Tables) -> DataFrame:
                               ["value", "count", "share"], "malicious_url_threat_type_breakdown")
     cross = addresses.cross_confirmed_ips_table(t).select(
         "period_end", F.struct("confirmed", "total").alias("c2_cross_confirmed"))
+    run = run_states(t).select(
+        period_end_of(F.col("run_date")).alias("period_end"), run_id_of(period_end_of(F.col("run_date"))).alias("run_id"),
+        "status", "sources_status", "failed_sources")
     doc = base
-    for part in (cves, cwes, ips, top_urls, pool, breaches, groups, fam, asn, threat, cross):
+    for part in (run, cves, cwes, ips, top_urls, pool, breaches, groups, fam, asn, threat, cross):
         doc = doc.join(part, "period_end", "left")
     return doc.select(
         "period_end",
         F.struct(
             F.date_format(utc_date(F.col("period_start")), "yyyy-MM-dd'T'HH:mm:ss+00:00").alias("period_start"),
             F.date_format(utc_date(F.col("period_end")), "yyyy-MM-dd'T'HH:mm:ss+00:00").alias("period_end"),
-            "is_cold_start", "kpis", "cves", "malicious_ips", "malicious_urls",
+            "run_id", "status", "sources_status", "failed_sources", "is_cold_start", "kpis", "cves", "malicious_ips", "malicious_urls",
             F.coalesce("malicious_url_pool_total", F.lit(0)).alias("malicious_url_pool_total"),
             "breaches", "ransomware_groups", "top_countries", "top_vendors",
             F.coalesce("_cwes", F.array()).alias("cwe_breakdown"),
@@ -215,12 +218,12 @@ def report_document(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_report_documents(docs: DataFrame, path: str, run_token: str) -> None:
-    """Append one JSON document per period under ``period=<yyyyMMdd>/run_id=<token>``, nulls
-    kept.  Earlier runs stay; readers take the latest run id of each period."""
+    """Append one JSON document per period under ``period=<yyyyMMdd>/execution=<token>``, nulls
+    kept.  Earlier runs stay; readers take the latest execution of each period."""
     (docs.select(F.date_format(utc_date(F.col("period_end")), "yyyyMMdd").alias("period"),
-                 F.lit(run_token).alias("run_id"), "document.*")
+                 F.lit(run_token).alias("execution"), "document.*")
      .write.mode("append").option("ignoreNullFields", "false")
-     .partitionBy("period", "run_id").json(path))
+     .partitionBy("period", "execution").json(path))
 
 
 # --- history -----------------------------------------------------------------------------
@@ -319,10 +322,9 @@ RUN_SOURCES = {"nvd": "cve_feed", "kev": "kev_feed", "feodo": "c2_feed", "urlhau
                "ransomware": "ransom_post_feed", "lookups": "lookups"}
 
 
-def run_entries(t: Tables) -> DataFrame:
-    """One log entry per run date: per-source status ('ok' when the feed landed that day,
-    else 'failed:not landed'), rows kept per source, headline counters, derived status and
-    the baseline (latest earlier usable run)."""
+def run_states(t: Tables) -> DataFrame:
+    """Per run date: ``sources_status`` ('ok' when a feed landed that day, else 'failed:not landed'),
+    ``failed_sources``, the ``status`` that follows, and when the last item landed (``created_at``)."""
     landed = None
     for name, table in RUN_SOURCES.items():
         d = t.land.raw(table).select(utc_date(F.col("fetched_at")).alias("run_date"),
@@ -335,19 +337,23 @@ def run_entries(t: Tables) -> DataFrame:
         "run_date", "src", "_last",
         F.when(F.col("_last").isNotNull(), F.lit("ok")).otherwise(F.lit("failed:not landed"))
         .alias("st"))
-    per_run = status.groupBy("run_date").agg(
+    return status.groupBy("run_date").agg(
         F.map_from_entries(F.collect_list(F.struct("src", "st"))).alias("sources_status"),
-        F.bool_and(F.col("st") == "ok").alias("_all_ok"),
+        F.when(F.bool_and(F.col("st") == "ok"), "success").otherwise("partial").alias("status"),
         F.max("_last").alias("created_at"),
         F.sort_array(F.collect_list(F.when(F.col("st") != "ok", F.col("src")))).alias("failed_sources"))
+
+
+def run_entries(t: Tables) -> DataFrame:
+    """One log entry per run date: its state, rows kept per source, headline counters and the
+    baseline (latest earlier usable run)."""
     counts = source_counts_table(t).groupBy("run_date").agg(
         F.map_from_entries(F.collect_list(F.struct("source", "rows"))).alias("source_counts"))
     metrics = headline_values(t).groupBy("period_end").agg(
         F.map_from_entries(F.collect_list(F.struct("metric", "value"))).alias("counters"))
-    e = (per_run.join(counts, "run_date", "left")
+    e = (run_states(t).join(counts, "run_date", "left")
          .withColumn("period_end", period_end_of(F.col("run_date")))
          .join(metrics, "period_end", "left"))
-    e = e.withColumn("status", F.when(F.col("_all_ok"), F.lit("success")).otherwise(F.lit("partial")))
     usable = F.when(F.col("status").isin("success", "partial"), F.col("period_end"))
     w = Window.orderBy("period_end").rowsBetween(Window.unboundedPreceding, -1)
     return e.select(
