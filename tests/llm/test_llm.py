@@ -195,6 +195,29 @@ def test_language_model_scores(docs, odd, empty):
     assert katz.text_scores(empty).count() == 0
 
 
+def test_pairs_of_rare_words_count(spark):
+    """Scores equal those of a model of all pairs, also of words with less than one in 65,000 tokens."""
+    texts = ["fill " * 150_000, *(f"rare{i % 40} next{i % 40} fill w{i % 7} w{i % 5} only{i}" for i in range(60))]
+    found = {r["doc_id"]: r["score"] for r in katz.text_scores(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)).collect()}
+    tokens = {i: [*words(t), None] for i, t in enumerate(texts)}
+    learnt = [ts for i, ts in tokens.items() if zlib.crc32(str(i).encode()) % 7 != 2]
+    single, pairs = Counter(t for ts in learnt for t in ts), Counter(p for ts in learnt for p in zip(["", *ts], ts))
+    space = sum(single.values()) + len(single) + 1
+    factor = [*katz.discounts(np.array([sum(n == c for n in pairs.values()) for c in range(1, 7)], float)), 1]
+
+    def probability(before: str, word: str | None) -> float:
+        after = {w: n for (b, w), n in pairs.items() if b == before}
+        total = sum(after.values()) + 1
+        if word in after:
+            return factor[min(after[word], 6) - 1] * after[word] / total
+        left = 1 - sum(factor[min(n, 6) - 1] * n for n in after.values()) / total
+        return left / (1 - sum((single[w] + 1) / space for w in after)) * (single[word] + 1) / space
+
+    for i in range(1, len(texts)):
+        assert found[i] == pytest.approx(sum(log10(probability(*p)) for p in zip(["", *tokens[i]], tokens[i])))
+
+
 @pytest.mark.parametrize("merged", [True, False])
 def test_pieces_equal_the_library(merged):
     import sentencepiece

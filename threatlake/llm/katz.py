@@ -2,9 +2,13 @@
 
 Pairs seen up to five times are discounted by Good-Turing. What that frees, and one count more, goes
 to words that never followed, by their own frequency, so that the probabilities after every word sum
-to one. Words rarer than one in 65,000 tokens share one class in pairs; within it each has its own
-frequency. So the tables that every task reads have a fixed bound, while words and pairs are counted
-over all texts, each in the partition that its hash names.
+to one. All words and all their pairs are counted over all texts, each pair in one part, and what
+follows each word is a table partitioned by that word.
+
+A part has all pairs that end in one word, so it knows how often the word stands anywhere. Only words
+with at least one in 65,000 of all tokens, of which there is a fixed number, are spread over all parts;
+every task knows their counts. Batches of texts count their pairs before they send them, so a pair
+that is everywhere comes once from each batch.
 
 A text is lower-cased (A to Z) and cut into words; an end token follows the last one.
 """
@@ -24,7 +28,8 @@ from threatlake.llm.tokens import mixed_bits, text_bytes, word_hashes
 
 NO_ID = np.iinfo(np.int64).min
 END = np.uint64(0x51ED270B0A1F3C65)
-START_ID, RARE_ID, FIRST_ID, MOST_COMMON = 0, 1, 2, 65_000
+START = np.uint64(0x2545F4914F6CDD1D)
+MOST_COMMON = 65_000
 DISCOUNTED = 5
 #: Tokens that travel together, and documents at most; an index of 16 bits names a document.
 BATCH_TOKENS, BATCH_DOCS = 2_000_000, 60_000
@@ -69,62 +74,71 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 
 class Words:
-    """Counts of all tokens together and of the common words, which have numbers from 2 on."""
+    """Counts of all tokens together, of different words, and of the common words one by one."""
 
     def __init__(self, counts: DataFrame):
         total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("words")).first()
         self.tokens, self.different = total["n"], total["words"]
         # No more than MOST_COMMON words can each have this share of all tokens.
-        common = counts.where((F.col("n") * MOST_COMMON >= self.tokens) | (F.col("word") == int(END.view(np.int64)))
-                              ).toPandas()
+        common = counts.where(F.col("n") * MOST_COMMON >= self.tokens).toPandas()
         hashes = common["word"].to_numpy(np.int64).view(np.uint64)
         order = np.argsort(hashes)
-        self.hashes, n = hashes[order], common["n"].to_numpy(np.int64)[order]
+        self.hashes, self.n = hashes[order], common["n"].to_numpy(np.int64)[order]
         self.space = self.tokens + self.different + 1
-        self.rare_space = self.tokens - n.sum() + self.different - len(n) + 1
-        texts = n[self.hashes == END].sum()
-        #: How often each number comes before another token, and its share of all tokens.
-        self.before = np.concatenate([[texts, self.tokens - n.sum()], n]).astype(np.float64)
-        self.share = np.concatenate([[0, self.rare_space], n + 1]) / self.space
 
-    def numbers(self, tokens: np.ndarray) -> np.ndarray:
+    def common_counts(self, tokens: np.ndarray) -> np.ndarray:
+        """How often each token stands in all texts to learn from, 0 if it isn't common."""
         if not len(self.hashes):
-            return np.full(len(tokens), RARE_ID, np.uint32)
+            return np.zeros(len(tokens), np.int64)
         at = np.minimum(np.searchsorted(self.hashes, tokens), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == tokens, at + FIRST_ID, RARE_ID).astype(np.uint32)
+        return np.where(self.hashes[at] == tokens, self.n[at], 0)
+
 
+def pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mixed_bits(before * np.uint64(3) + mixed_bits(word))
 
-DEALT = ("batch long, part int, docs binary, learn binary, lengths binary, common binary, "
-         "owner binary, pair binary, rare_owner binary, rare binary")
+
+def arrow_schema(columns: str) -> pa.Schema:
+    kinds = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
+    return pa.schema([(n, kinds[k]) for n, k in (c.split() for c in columns.split(", "))])
+
+
+#: Different pairs of a batch with their counts in texts to learn from and the number of texts that have them;
+#: then those texts (owner), and how often each has the pair.
+DEALT = ("batch long, part int, docs binary, lengths binary, "
+         "before binary, word binary, n binary, texts binary, owner binary, times binary")
 
 
 def dealt(docs: DataFrame, words: Words, parts: int) -> DataFrame:
-    """Pairs and rare words of all texts by the part that counts them, a row per batch of texts and part.
+    """Pairs of all texts by the part that counts them, a row per batch of texts and part.
 
-    Part 0 also has the lengths of the texts and the log frequencies of their common words.
+    Part 0 also has the ids and lengths of the texts.
     """
     def deal(batches: Batches) -> Batches:
         def rows(runs: list, number_of_batch: int) -> pa.RecordBatch:
-            ids, learn, lengths, tokens = (np.concatenate(c) for c in zip(*runs))
+            ids, learn, lengths, word = (np.concatenate(c) for c in zip(*runs))
             owner = np.repeat(np.arange(len(ids), dtype=np.uint16), lengths)
-            number = words.numbers(tokens)
-            before = np.concatenate([[START_ID], number[:-1]]).astype(np.uint32)
-            before[np.concatenate([[0], np.cumsum(lengths)[:-1]])] = START_ID
-            pair, is_rare = before << np.uint32(16) | number, number == RARE_ID
-            common = np.bincount(owner[~is_rare], np.log10(words.share[number[~is_rare]]), len(ids))
-
-            def split(values: np.ndarray, owners: np.ndarray) -> list[tuple[bytes, bytes]]:
-                part = (mixed_bits(values.astype(np.uint64)) % np.uint64(parts)).astype(np.int32)
-                order = np.argsort(part, kind="stable")
-                cuts = np.searchsorted(part[order], np.arange(parts + 1))
-                return [(owners[order[a:b]].tobytes(), values[order[a:b]].tobytes()) for a, b in zip(cuts, cuts[1:])]
-
-            shared = {"batch": (TaskContext.get().partitionId() << 32) + number_of_batch, "docs": ids.tobytes(), "learn": learn.tobytes()}
-            extra = {"lengths": lengths.astype(np.int64).tobytes(), "common": common.tobytes()}
+            before = np.concatenate([[START], word[:-1]])
+            before[np.concatenate([[0], np.cumsum(lengths)[:-1]])] = START
+            key = pair_keys(before, word)
+            part = (mixed_bits(np.where(words.common_counts(word) > 0, key, word)) % np.uint64(parts)).astype(np.int32)
+            order = np.lexsort((key, part))  # stable, so the owners of a pair ascend
+            key, part, owner, before, word = (c[order] for c in (key, part, owner, before, word))
+            new_pair = np.concatenate([[True], key[1:] != key[:-1]])
+            pair = np.flatnonzero(new_pair)
+            entry = np.flatnonzero(new_pair | np.concatenate([[True], owner[1:] != owner[:-1]]))
+            of_pairs = {"before": before[pair], "word": word[pair],
+                        "n": np.add.reduceat(learn[owner].astype(np.int64), pair).astype(np.uint32),
+                        "texts": np.diff(np.searchsorted(entry, np.append(pair, len(key)))).astype(np.uint32)}
+            of_entries = {"owner": owner[entry], "times": np.diff(np.append(entry, len(key))).astype(np.uint32)}
+            cuts = [(columns, np.searchsorted(part[at], np.arange(parts + 1)))
+                    for columns, at in ((of_pairs, pair), (of_entries, entry))]
+            extra = {"docs": ids.tobytes(), "lengths": lengths.astype(np.int64).tobytes()}
+            batch = (TaskContext.get().partitionId() << 24) + number_of_batch
             return pa.RecordBatch.from_pylist(
-                [shared | (extra if p == 0 else {}) | {"part": p, "owner": a, "pair": b, "rare_owner": c, "rare": d}
-                 for p, ((a, b), (c, d)) in enumerate(zip(split(pair, owner), split(tokens[is_rare], owner[is_rare])))],
-                schema)
+                [{"batch": batch, "part": p} | (extra if p == 0 else {})
+                 | {name: c[cut[p]:cut[p + 1]].tobytes() for columns, cut in cuts for name, c in columns.items()}
+                 for p in range(parts) if p == 0 or cuts[0][1][p] < cuts[0][1][p + 1]], schema)
 
         runs, n_docs, n_tokens, n_batches = [], 0, 0, 0
         for run in token_runs(batches):
@@ -140,61 +154,69 @@ def dealt(docs: DataFrame, words: Words, parts: int) -> DataFrame:
         if runs:
             yield rows(runs, n_batches)
 
-    kinds = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
-    schema = pa.schema([(n, kinds[k]) for n, k in (c.split() for c in DEALT.split(", "))])
+    schema = arrow_schema(DEALT)
     return docs.mapInArrow(deal, DEALT)
 
 
-#: Of pairs with one first word: how many were seen 1 to 6 times, the counts above 5, and the share of their seconds.
-FOLLOWERS = "before int, " + "".join(f"seen{c} long, " for c in range(1, DISCOUNTED + 2)) + "seen_more long, share double"
-SUMS = "batch long, docs binary, lengths binary, common binary, n_rare binary, n_unknown binary, rare_log binary, " \
-       "few binary, pair_log binary, new_owner binary, new_pair binary"
+#: Sums of a batch's texts (owner) from one part.
+SUMS = ("batch long, docs binary, lengths binary, owner binary, unknown binary, word_log binary, few binary, "
+        "pair_log binary")
+#: Of pairs with one first word: how many were seen 1 to 6 times, the counts above 5, and the counts of their
+#: second words with one added to each.
+FOLLOWERS = "before long, " + "".join(f"seen{c} long, " for c in range(1, DISCOUNTED + 2)) + "seen_more long, share long"
+#: A text that has pairs never seen, which begin with ``before``.
+UNSEEN = "text long, times long"
 
 
 def counted(parts: DataFrame, words: Words, n_parts: int) -> DataFrame:
-    """Count pairs and rare words within each part; sums per text, and per first word of a pair."""
-    def part_rows(rows: list[dict]) -> Iterator[dict]:
-        of = lambda row, name, kind: np.frombuffer(row[name] or b"", kind)
-        owners = [of(r, "owner", np.uint16) for r in rows]
-        rare_owners = [of(r, "rare_owner", np.uint16) for r in rows]
-
-        def counts(name: str, kind: type, own: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            found, at = np.unique(np.concatenate([of(r, name, kind) for r in rows]), return_inverse=True)
-            learn = np.concatenate([of(r, "learn", np.bool_)[o] for r, o in zip(rows, own)])
-            return found, np.bincount(at[learn], minlength=len(found)), at
-
-        pairs, n, at = counts("pair", np.uint32, owners)
-        _, rare_n, rare_at = counts("rare", np.uint64, rare_owners)
-        start = rare_start = 0
-        for row, own, rare_own in zip(rows, owners, rare_owners):
-            size = len(row["docs"]) // 8
-            cells = at[start:start + len(own)]
-            seen, rare_seen = n[cells], rare_n[rare_at[rare_start:rare_start + len(rare_own)]]
-            start, rare_start = start + len(own), rare_start + len(rare_own)
-            few = np.bincount(own[(seen > 0) & (seen <= DISCOUNTED)].astype(np.int64) * DISCOUNTED
-                              + seen[(seen > 0) & (seen <= DISCOUNTED)] - 1, minlength=size * DISCOUNTED)
-            old = seen > 0
-            logs = np.log10(seen[old] / (words.before[pairs[cells[old]] >> 16] + 1))
-            yield {"batch": row["batch"], "docs": row["docs"], "lengths": row["lengths"], "common": row["common"],
-                   "n_rare": np.bincount(rare_own, minlength=size).astype(np.int32).tobytes(),
-                   "n_unknown": np.bincount(rare_own[rare_seen == 0], minlength=size).astype(np.int32).tobytes(),
-                   "rare_log": np.bincount(rare_own, np.log10(rare_seen + 1), size).tobytes(),
-                   "few": few.astype(np.int32).tobytes(), "pair_log": np.bincount(own[old], logs, size).tobytes(),
-                   "new_owner": own[~old].tobytes(), "new_pair": pairs[cells[~old]].tobytes()}
-        pairs, n = pairs[n > 0], n[n > 0]
-        before, at = np.unique(pairs >> 16, return_inverse=True)
-        few = [np.bincount(at[n == c], minlength=len(before)) for c in range(1, DISCOUNTED + 2)]
-        more = np.bincount(at, np.where(n > DISCOUNTED, n, 0), len(before))
-        share = np.bincount(at, words.share[pairs & 0xFFFF], len(before))
-        for b, *f, m, s in zip(before.tolist(), *(x.tolist() for x in few), more.tolist(), share.tolist()):
-            yield {"before": b, "seen_more": int(m), "share": s} | {f"seen{c}": x for c, x in enumerate(f, 1)}
-
-    kinds = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary(), "double": pa.float64()}
-    columns = f"{SUMS}, {FOLLOWERS}"
-    schema = pa.schema([(n, kinds[k]) for n, k in (c.split() for c in columns.split(", "))])
+    """Count pairs within each part; rows of SUMS, of FOLLOWERS, and of UNSEEN with ``before``."""
+    columns = f"{SUMS}, {FOLLOWERS}, {UNSEEN}"
+    schema = arrow_schema(columns)
+
+    def table(**values: np.ndarray | list) -> pa.RecordBatch:
+        size = len(next(iter(values.values())))
+        return pa.RecordBatch.from_arrays([pa.array(values[f.name], f.type) if f.name in values else pa.nulls(size, f.type)
+                                           for f in schema], schema=schema)
+
+    def count(rows: list[dict]) -> Batches:
+        of = lambda row, name, kind: np.frombuffer(row[name], kind)
+        before, word, n = (np.concatenate([of(r, name, kind) for r in rows])
+                           for name, kind in (("before", np.uint64), ("word", np.uint64), ("n", np.uint32)))
+        _, first, at = np.unique(pair_keys(before, word), return_index=True, return_inverse=True)
+        n = np.bincount(at, n, len(first)).astype(np.int64)
+        before, word = before[first], word[first]
+        word_n = words.common_counts(word)
+        rare = word_n == 0
+        _, which = np.unique(word[rare], return_inverse=True)
+        word_n[rare] = np.bincount(which, n[rare])[which]
+
+        start = 0
+        for row in rows:
+            texts, owner, times = of(row, "texts", np.uint32), of(row, "owner", np.uint16), of(row, "times", np.uint32)
+            pair = np.repeat(at[start:start + len(texts)], texts)
+            start += len(texts)
+            owners, own = np.unique(owner, return_inverse=True)
+            seen, logs = n[pair], np.log10(word_n[pair] + 1)
+            few, new = (seen > 0) & (seen <= DISCOUNTED), seen == 0
+            total = lambda values, size=len(owners), own=own: np.bincount(own, values, size)
+            sums = {"owner": owners, "unknown": total(times * (word_n[pair] == 0)).astype(np.int32),
+                    "word_log": total(times * logs),
+                    "few": np.bincount(own[few] * DISCOUNTED + seen[few] - 1, times[few],
+                                       len(owners) * DISCOUNTED).astype(np.int32),
+                    "pair_log": total(times * np.where(new, logs - np.log10(words.space), np.log10(np.maximum(seen, 1))))}
+            yield table(batch=[row["batch"]], docs=[row["docs"]], lengths=[row["lengths"]],
+                        **{name: [c.tobytes()] for name, c in sums.items()})
+            yield table(before=before[pair[new]].view(np.int64), times=times[new].astype(np.int64),
+                        text=(row["batch"] << 16) + owner[new].astype(np.int64))
+
+        before, n, share = before[n > 0], n[n > 0], word_n[n > 0] + 1
+        before, at = np.unique(before, return_inverse=True)
+        total = lambda values: np.bincount(at, values, len(before)).astype(np.int64)
+        yield table(before=before.view(np.int64), seen_more=total(np.where(n > DISCOUNTED, n, 0)), share=total(share),
+                    **{f"seen{c}": total(n == c) for c in range(1, DISCOUNTED + 2)})
+
     return (parts.repartition(n_parts, "part").sortWithinPartitions("part")
-            .mapInArrow(lambda batches: (pa.RecordBatch.from_pylist(list(part_rows(rows)), schema)
-                                         for rows in groups_of(batches, "part")), columns))
+            .mapInArrow(lambda batches: (out for rows in groups_of(batches, "part") for out in count(rows)), columns))
 
 
 def groups_of(batches: Batches, key: str) -> Iterator[list[dict]]:
@@ -222,6 +244,18 @@ def discounts(different: np.ndarray) -> np.ndarray:
     return out
 
 
+def backoff_weights(followers: DataFrame, factor: np.ndarray, space: int) -> DataFrame:
+    """before and weight: the log10 of what is left for words that never followed, per share of them.
+
+    It is in counts of the first word. Words that nothing is known to follow have a weight of 0.
+    """
+    names = [c.split()[0] for c in FOLLOWERS.split(", ")[1:]]
+    # Each count leaves what its discount takes off, and one count more is left for every word.
+    left = sum((F.col(f"seen{c}") * float(c * (1 - f)) for c, f in enumerate(factor, 1)), F.lit(1.0))
+    return followers.groupBy("before").agg(*(F.sum(c).alias(c) for c in names)).select(
+        "before", F.log10(left / F.greatest(1 - F.col("share") / space, F.lit(1e-12))).alias("weight"))
+
+
 def text_scores(docs: DataFrame) -> DataFrame:
     """Scores of every row of ``docs`` (doc_id, text): see ``document_scores``.
 
@@ -229,46 +263,43 @@ def text_scores(docs: DataFrame) -> DataFrame:
     unknown. Texts without a doc_id are learnt from.
     """
     docs = docs.select("doc_id", "text", learns_from(F.col("doc_id")).alias("learn"))
-    counts = stored(word_counts(docs), "word-counts")
-    words = Words(counts)
+    words = Words(stored(word_counts(docs), "word-counts"))
     parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), words.tokens // BATCH_TOKENS)
-    sums = stored(counted(dealt(docs, words, parts), words, parts), "pair-counts")
-
-    # One row for each common word at most.
-    followers = sums.where("before is not null").groupBy("before").agg(
-        *(F.sum(c.split()[0]).alias(c.split()[0]) for c in FOLLOWERS.split(", ")[1:])).toPandas()
-    few = followers[[f"seen{c}" for c in range(1, DISCOUNTED + 2)]].to_numpy(np.float64)
-    factor, few = discounts(few.sum(0)), few[:, :DISCOUNTED]
-    before = followers["before"].to_numpy(np.int64)
-    used = (few @ (factor * np.arange(1, DISCOUNTED + 1)) + followers["seen_more"].to_numpy(np.float64)) / (words.before[before] + 1)
-    backoff = np.zeros(len(words.before))
-    backoff[before] = np.log10(np.maximum(1 - used, 1e-12) / np.maximum(1 - followers["share"].to_numpy(np.float64), 1e-12))
+    found = stored(counted(dealt(docs, words, parts), words, parts), "pair-counts")
+
+    followers = found.where("share is not null")
+    different = followers.agg(*(F.coalesce(F.sum(f"seen{c}"), F.lit(0)) for c in range(1, DISCOUNTED + 2))).first()
+    factor = discounts(np.array(different, np.float64))
+    unseen = (found.where("text is not null").select("before", "text", "times")
+              .join(backoff_weights(followers, factor, words.space), "before")
+              .groupBy("text").agg(F.sum(F.col("times") * F.col("weight")).alias("backoff")))
 
     def score(batches: Batches) -> Batches:
         for rows in groups_of(batches, "batch"):
-            ids = np.frombuffer(rows[0]["docs"], np.int64)
-            rare, unknown, rare_log, pair_log = np.zeros((4, len(ids)))
+            ids, lengths = next((np.frombuffer(r["docs"], np.int64), np.frombuffer(r["lengths"], np.int64))
+                                for r in rows if r["docs"] is not None)
+            unknown, word_log, pair_log = np.zeros((3, len(ids)))
             for row in rows:
-                rare += np.frombuffer(row["n_rare"], np.int32)
-                unknown += np.frombuffer(row["n_unknown"], np.int32)
-                rare_log += np.frombuffer(row["rare_log"])
-                pair_log += np.frombuffer(row["pair_log"])
-                pair_log += np.frombuffer(row["few"], np.int32).reshape(-1, DISCOUNTED) @ np.log10(factor)
-                owner, pair = np.frombuffer(row["new_owner"], np.uint16), np.frombuffer(row["new_pair"], np.uint32)
-                pair_log += np.bincount(owner, backoff[pair >> 16] + np.log10(words.share[pair & 0xFFFF]), len(ids))
-                if row["lengths"] is not None:
-                    lengths, common = np.frombuffer(row["lengths"], np.int64), np.frombuffer(row["common"])
+                own = np.frombuffer(row["owner"], np.uint16)
+                unknown[own] += np.frombuffer(row["unknown"], np.int32)
+                word_log[own] += np.frombuffer(row["word_log"])
+                pair_log[own] += (np.frombuffer(row["pair_log"])
+                                  + np.frombuffer(row["few"], np.int32).reshape(-1, DISCOUNTED) @ np.log10(factor))
+            # Every word comes before another token as often as it stands in a text, and the start as often as
+            # the end. So the counts to divide by are those of the text's own tokens.
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, mask=ids == NO_ID), pa.array(lengths), pa.array(lengths - unknown.astype(np.int64)),
-                 pa.array(common + rare_log - rare * np.log10(words.space)),
-                 pa.array(pair_log + rare_log - rare * np.log10(words.rare_space))],
-                ["doc_id", "n_tokens", "n_known", "base_score", "score"])
-
-    scores = (sums.where("batch is not null").drop(*(c.split()[0] for c in FOLLOWERS.split(", ")))
-              .repartition("batch").sortWithinPartitions("batch")
-              .mapInArrow(score, "doc_id long, n_tokens long, n_known long, base_score double, score double"))
-    return scores.select("doc_id", (~learns_from(F.col("doc_id"))).alias("held_out"), "n_tokens", "n_known",
-                         F.lit(words.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+                [pa.array((rows[0]["batch"] << 16) + np.arange(len(ids))), pa.array(ids, mask=ids == NO_ID),
+                 pa.array(lengths), pa.array(lengths - unknown.astype(np.int64)),
+                 pa.array(word_log - lengths * np.log10(words.space)), pa.array(pair_log - word_log)],
+                ["text", "doc_id", "n_tokens", "n_known", "base_score", "pair_score"])
+
+    scores = (found.where("batch is not null").select(*(c.split()[0] for c in SUMS.split(", ")))
+              .repartition("batch").sortWithinPartitions("batch").mapInArrow(
+                  score, "text long, doc_id long, n_tokens long, n_known long, base_score double, pair_score double"))
+    return scores.join(unseen, "text", "left").select(
+        "doc_id", (~learns_from(F.col("doc_id"))).alias("held_out"), "n_tokens", "n_known",
+        F.lit(words.tokens).cast("long").alias("train_tokens"), "base_score",
+        (F.col("pair_score") + F.coalesce("backoff", F.lit(0.0))).alias("score"))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
