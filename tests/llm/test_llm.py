@@ -133,6 +133,13 @@ def test_near_duplicates_equal_brute_force(docs, odd, empty):
     assert near_duplicates.without_near_duplicates(empty).columns == empty.columns
 
 
+def test_copies_with_a_similarity_of_four_fifths_go(spark):
+    texts = [BASE, BASE.replace("word20", "x").replace("word70", "y")]  # 86 of 106 shingles in common
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r["doc_id"] for r in near_duplicates.without_near_duplicates(docs).collect()] == [0]
+    assert (1 - 0.8 ** near_duplicates.ROWS) ** near_duplicates.BANDS < 1e-6
+
+
 @pytest.mark.parametrize("width", [1, 20, 60])
 def test_large_groups_are_compared_in_blocks(spark, width):
     """Nodes are near if they are neighbours and no multiple of ``width`` lies between them."""

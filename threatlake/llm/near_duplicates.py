@@ -20,8 +20,8 @@ from threatlake.llm.storage import stored
 from threatlake.llm.tokens import mixed_bits, text_bytes, word_hashes
 
 WINDOW = 5
-#: At a similarity of 0.85, one pair in a million has no equal band.
-BANDS, ROWS = 24, 5
+#: At a similarity of 0.80, one pair in a million has no equal band.
+BANDS, ROWS = 36, 5
 REGISTERS = BANDS * ROWS
 MANTISSA_BITS = 10
 PLACES = np.random.default_rng(5).integers(0, 2 ** 63, WINDOW, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -240,10 +240,10 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))
 
 
-def without_near_duplicates(docs: DataFrame) -> DataFrame:
+def without_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """One row of ``docs`` for each group of near duplicates, with all its columns.
 
     Rows that share a doc_id and are kept by their texts all stay.
     """
-    go = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("id")).distinct()
+    go = near_duplicates(docs, percent).where("not kept").select(F.col("doc_id").alias("id")).distinct()
     return docs.join(go, F.col("doc_id") == F.col("id"), "left_anti")
