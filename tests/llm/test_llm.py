@@ -140,6 +140,15 @@ def test_copies_with_a_similarity_of_four_fifths_go(spark):
     assert (1 - 0.8 ** near_duplicates.ROWS) ** near_duplicates.BANDS < 1e-6
 
 
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    """Id 3 has a near copy of text 1 and a text without any."""
+    rows = [(1, BASE), (3, BASE + " more"), (3, "nothing like it anywhere else"), (4, "nothing like it anywhere else")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r["doc_id"], r["n_shingles"]): (r["component_id"], r["kept"]) for r in near_duplicates.near_duplicates(docs).collect()}
+    assert found == {(1, 96): (1, True), (3, 97): (1, False), (3, 1): (3, True), (4, 1): (3, False)}
+    assert sorted(map(tuple, near_duplicates.without_near_duplicates(docs).collect())) == [rows[0], rows[2]]
+
+
 @pytest.mark.parametrize("width", [1, 20, 60])
 def test_large_groups_are_compared_in_blocks(spark, width):
     """Nodes are near if they are neighbours and no multiple of ``width`` lies between them."""

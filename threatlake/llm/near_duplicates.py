@@ -171,33 +171,33 @@ def groups_within(members: DataFrame, content: str, near: Callable[[list[bytes]]
 
 
 def sketched(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, sketch, and two sums of hashes that tell different sets apart."""
+    """doc_id, text_hash, n_shingles, sketch, and two sums of hashes that tell different sets apart."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [(len(s), s.sum().astype(np.int64), mixed_bits(s).sum().astype(np.int64),
                      sketch(s).tobytes() if len(s) else None) for s in shingle_sets(batch["text"])]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], *(pa.array(c, t) for c, t in zip(zip(*sets) if sets else [()] * 4,
+                [batch["doc_id"], batch["text_hash"], *(pa.array(c, t) for c, t in zip(zip(*sets) if sets else [()] * 4,
                                                                    [pa.int64()] * 3 + [pa.binary()]))],
-                ["doc_id", "n_shingles", "sum1", "sum2", "sketch"])
+                ["doc_id", "text_hash", "n_shingles", "sum1", "sum2", "sketch"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        measure, "doc_id long, n_shingles long, sum1 long, sum2 long, sketch binary")
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
+        measure, "doc_id long, text_hash long, n_shingles long, sum1 long, sum2 long, sketch binary")
 
 
 def with_sets(docs: DataFrame) -> DataFrame:
-    """node (the doc_id) and shingles, the whole set, of each text."""
+    """node and shingles, the whole set, of each text."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([s.tobytes() for s in shingle_sets(batch["text"])], pa.binary())],
+                [batch["node"], pa.array([s.tobytes() for s in shingle_sets(batch["text"])], pa.binary())],
                 ["node", "shingles"])
 
-    return docs.select("doc_id", "text").mapInArrow(measure, "node long, shingles binary")
+    return docs.select("node", "text").mapInArrow(measure, "node long, shingles binary")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
-    """doc_id, n_shingles, component_id and kept for every row of ``docs`` (doc_id, text).
+    """doc_id, text_hash, n_shingles, component_id and kept for every row of ``docs`` (doc_id, text).
 
     Texts are linked if their shingle sets have 100 * intersection >= percent * union.
     ``component_id`` is the smallest doc_id that links lead to, and that document is kept. Texts
@@ -207,7 +207,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """
     rows = stored(sketched(docs), "sketches")
     texts = stored(rows.where("n_shingles > 0 and doc_id is not null").groupBy("sum1", "sum2")
-                   .agg(F.min("doc_id").alias("node"), F.min_by("sketch", "doc_id").alias("sketch")), "different-sets")
+                   .agg(F.min(F.struct("doc_id", "text_hash")).alias("first"), F.first("sketch").alias("sketch"))
+                   .select("sum1", "sum2", F.xxhash64("sum1", "sum2").alias("node"), "first.*", "sketch"), "different-sets")
     bands = stored(texts.select("node", F.explode(F.array(*(
         F.xxhash64(F.lit(k), F.substring("sketch", 2 * ROWS * k + 1, 2 * ROWS)) for k in range(BANDS)))).alias("grp")),
         "bands")
@@ -222,22 +223,26 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
                           lambda sketches: near_sketches(sketches, loose_least))
     loose = stored(loose.withColumnRenamed("component", "grp"), "loose-groups")
     sizes = loose.groupBy("grp").agg(F.count("*").alias("n"))
-    needed = docs.join(loose.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+    needed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).join(
+        texts.join(loose, "node").select("node", "doc_id", "text_hash"), ["doc_id", "text_hash"])
     sets = stored(with_sets(needed), "shingle-sets")
     found = groups_within(loose.join(sizes, "grp").join(sets, "node"), "shingles",
                           lambda sets: near_sets(sets, percent))
-    named = stored(texts.join(found, "node", "left").select(
-        "sum1", "sum2", F.coalesce("component", "node").alias("component_id")), "components")
+    members = stored(texts.join(found, "node").select("sum1", "sum2", "doc_id", "component"), "members")
+    names = members.groupBy("component").agg(F.min("doc_id").alias("name"))
+    named = stored(texts.select("sum1", "sum2", "doc_id").join(
+        members.join(names, "component").select("sum1", "sum2", "name"), ["sum1", "sum2"], "left").select(
+        "sum1", "sum2", F.coalesce("name", "doc_id").alias("component_id")), "components")
     return (rows.join(named, ["sum1", "sum2"], "left")
             .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.coalesce("component_id", "doc_id"))
                         .otherwise(F.col("doc_id")))
-            .select("doc_id", "n_shingles", "component_id",
+            .select("doc_id", "text_hash", "n_shingles", "component_id",
                     F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all ``documents``."""
-    return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))
+    return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet")).drop("text_hash")
 
 
 def without_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -245,5 +250,6 @@ def without_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     Rows that share a doc_id and are kept by their texts all stay.
     """
-    go = near_duplicates(docs, percent).where("not kept").select(F.col("doc_id").alias("id")).distinct()
-    return docs.join(go, F.col("doc_id") == F.col("id"), "left_anti")
+    go = near_duplicates(docs, percent).where("not kept").select(
+        F.col("doc_id").alias("id"), "text_hash").distinct()
+    return docs.join(go, (F.col("doc_id") == F.col("id")) & (F.xxhash64(docs["text"]) == F.col("text_hash")), "left_anti")
