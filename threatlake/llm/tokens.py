@@ -46,8 +46,11 @@ def text_bytes(column: pa.Array | pa.ChunkedArray, most: int = 4 << 20) -> Itera
         row = end
 
 
-def word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of a run of texts, and where each text's words begin and end in them."""
+def word_hashes(data: np.ndarray, ends: np.ndarray, values: np.ndarray = BYTE_VALUES) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of a run of texts, and where each text's words begin and end in them.
+
+    ``values`` holds a random value for each byte, the same for bytes that count as equal.
+    """
     inside = ~SPACE[data]
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
@@ -60,4 +63,4 @@ def word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
     lengths = np.diff(np.append(at, len(data)))
     place = np.arange(at[0], len(data)) - np.repeat(at, lengths)
     powers = np.cumprod(np.full(lengths.max(), STEP, np.uint64))
-    return mixed_bits(np.add.reduceat(BYTE_VALUES[data[at[0]:]] * powers[place], at - at[0])), bounds
+    return mixed_bits(np.add.reduceat(values[data[at[0]:]] * powers[place], at - at[0])), bounds
