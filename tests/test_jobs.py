@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from threatlake.plans import addresses, quality, ransomware, report, urls
+from threatlake.plans import addresses, quality, ransomware, urls
 from threatlake.operators.cidr import addresses_in_networks
 from threatlake.plans.tables import Tables
 from threatlake.sources import records as rec
@@ -81,22 +81,6 @@ def test_plans_have_no_range_or_cross_joins(spark, small):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
-def test_weekly_report_survives_a_feed_that_did_not_land(spark, small, tmp_path):
-    from threatlake.plans.report import weekly_report
-
-    landing, store = tmp_path / "landing", tmp_path / "store"
-    landing.mkdir()
-    for table in os.listdir(small):
-        if table != "kev_feed.parquet":
-            (landing / table).symlink_to(os.path.join(small, table))
-    steps = weekly_report(spark, str(landing), str(store)).collect()
-    assert {s["step"]: s["status"] for s in steps if s["status"] != "ok"} == {}
-    log = spark.read.parquet(str(store / "run_log")).orderBy("period_end").collect()[-1]
-    assert log["status"] == "partial" and any("kev" in source for source in log["failed_sources"])
-    documents = spark.read.json(str(store / "reports"))
-    assert documents.selectExpr("max(size(malicious_urls))").first()[0] > 10
-
-
 def test_lookup_service_reaches_the_scan(spark, small):
     from threatlake.plans.lookups import geo_lookups
 
@@ -108,12 +92,3 @@ def test_blocklisted_addresses_are_found_for_every_run(spark, folder):
     t = Tables(spark, folder)
     each_run = addresses_in_networks(t.merged_ips.select("period_end", "ip_address"), "ip_address", t.networks)
     assert sorted(t.blocklisted_ips.collect()) == sorted(each_run.collect())
-
-
-def test_report_document_tells_how_its_run_went(spark, small):
-    doc = report.report_document(spark, small).orderBy(F.desc("period_end")).first()
-    entry = report.run_states(Tables(spark, small)).orderBy(F.desc("run_date")).first()
-    assert doc["document"]["run_id"] == f"run-{entry['run_date']:%Y%m%d}"
-    assert doc["document"]["status"] == ("partial" if entry["failed_sources"] else "success")
-    assert doc["document"]["sources_status"] == entry["sources_status"]
-    assert '"run_id":"run-' in doc["json"]

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from threatlake.plans import (addresses, breaches, lookups, ransomware, reference_sql, report,
+from threatlake.plans import (addresses, breaches, lookups, metrics, ransomware, reference_sql,
                               urls, vulnerabilities)
 from threatlake.streaming import activity
 
@@ -71,8 +71,8 @@ CASES = {
     "top_countries": (addresses.top_countries, reference_sql.TOP_COUNTRIES),
     "feed_overlap": (addresses.feed_overlap, reference_sql.FEED_OVERLAP),
     "malware_family_count": (addresses.malware_family_count, reference_sql.MALWARE_FAMILY_COUNT),
-    "kpi_trends": (report.kpi_trends, reference_sql.KPI_TRENDS),
-    "kpi_history": (report.kpi_history, reference_sql.KPI_HISTORY),
+    "kpi_trends": (metrics.kpi_trends, reference_sql.KPI_TRENDS),
+    "kpi_history": (metrics.kpi_history, reference_sql.KPI_HISTORY),
     "ransom_group_records": (ransomware.ransom_group_records, reference_sql.RANSOM_GROUP_RECORDS),
     "breach_spotlight": (breaches.breach_spotlight, reference_sql.BREACH_SPOTLIGHT),
     "backfill_history": (vulnerabilities.backfill_history, reference_sql.BACKFILL_HISTORY),

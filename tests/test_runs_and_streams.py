@@ -101,7 +101,7 @@ def test_snapshots_of_files_out_of_order_equal_the_batch_form(spark, small, tmp_
     late = F.to_date("fetched_at").isin(days[1], days[-1])
     for part in (feed.where(~late), feed.where(late)):
         part.coalesce(1).write.mode("append").parquet(f"{tmp_path}/c2_feed.parquet")
-        snapshots.run_snapshot_stream(spark, "c2", f"{tmp_path}/c2_feed.parque[t]", f"{tmp_path}/store")
+        snapshots.run_snapshot_stream(spark, "c2", str(tmp_path), f"{tmp_path}/store")
     found = snapshots.stored_snapshots(spark, f"{tmp_path}/store").select("period_end", "key", "is_new").collect()
     assert sorted(found) == sorted(addresses.c2_snapshot_diff(spark, small).select("period_end", "ip_address", "is_new").collect())
 
@@ -124,3 +124,26 @@ def test_one_alert_per_vulnerability_also_after_a_restart(spark, small, tmp_path
     listed = {r[0] for r in Tables(spark, small).kev_records.select("cve_id").collect()}
     assert len(found) == len(listed) and {r["cve_id"] for r in found} == listed
     assert sorted(alerts.stream_kev_alerts(spark, small, store).collect(), key=repr) == sorted(found, key=repr)
+
+
+def test_streams_survive_feeds_without_valid_rows(spark, tmp_path):
+    """First empty feeds, then a file of rejected rows, then a good one; all made up."""
+    streams = {"kev": alerts.stream_kev_alerts, "posts": activity.stream_weekly_activity, "snapshots": snapshots.stream_snapshots}
+    for table in ("kev_feed", "ransom_post_feed", "c2_feed", "url_feed", "cve_feed"):
+        land(spark, tmp_path, table, [])
+
+    def found() -> dict[str, int]:
+        return {name: stream(spark, str(tmp_path), str(tmp_path / "stores" / name)).count() for name, stream in streams.items()}
+
+    assert found() == {"kev": 0, "posts": 0, "snapshots": 0}
+    for fetch, day, cve, address, time in ((1, at(1, 5), "no id", "10.0.0", "never"), (2, at(1, 12), "CVE-2026-0001", "10.0.0.1", "2026-01-07")):
+        land(spark, tmp_path, "kev_feed", [(fetch, day, 0, cve, "v", "p", "n", time, "d", "a", time, "Known", None)])
+        land(spark, tmp_path, "ransom_post_feed", [(fetch, day, 0, "Gang", "Energy", "NL", time, time, None, None, None)])
+        land(spark, tmp_path, "c2_feed", [(fetch, day, 0, address, 1, "online", None, None, None, None, time, None, "m")])
+        assert found() == ({"kev": 0, "posts": 0, "snapshots": 0} if fetch == 1 else {"kev": 1, "posts": 1, "snapshots": 1})
+
+
+def test_a_batch_reads_the_dates_around_it_only():
+    days = [dt.date(2026, 1, d) for d in range(1, 9)]
+    rebuild, needed = snapshots.dates_to_rebuild(set(days), {days[4]})
+    assert (sorted(rebuild), sorted(needed)) == (days[4:6], days[3:6])

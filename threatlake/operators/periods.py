@@ -15,11 +15,6 @@ from pyspark.sql import functions as F
 from threatlake.functions.times import MICROS_PER_DAY, utc_date, utc_midnight
 
 
-def run_dates(items: DataFrame) -> DataFrame:
-    """Distinct run dates (``run_date``) of landed items."""
-    return items.select("run_date").distinct()
-
-
 def period_end_of(run_date: Column) -> Column:
     """``period_end`` timestamp of a run date (midnight UTC)."""
     return utc_midnight(run_date)

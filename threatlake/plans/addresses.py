@@ -77,8 +77,9 @@ def _flag_blocklisted(t: Tables, df: DataFrame) -> DataFrame:
         "blocklisted", F.coalesce(F.col("_blocked"), F.lit(False))).drop("_blocked")
 
 
-def enriched_ips_table(t: Tables) -> DataFrame:
-    m = t.merged_ips
+def enriched_ips_table(t: Tables, merged: DataFrame | None = None) -> DataFrame:
+    """Enrichment of ``merged``, rows of the merged addresses; all of them by default."""
+    m = t.merged_ips if merged is None else merged
     m = asof_join(m, "ip_address", "run_date", t.geo, "target",
                   ["lat", "lon", "city", "asn", "country"], prefix="_g_")
     m = asof_join(m, "ip_address", "run_date", t.exposure, "target", ["ports", "vulns"],

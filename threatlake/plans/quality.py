@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,23 +16,26 @@ from threatlake.sources import records as rec
 QUARANTINE_COLUMNS = ["source", "fetch_id", "pos", "reasons", "item"]
 
 
+#: Feeds whose items may be rejected, and the tables that say why.
+CHECKED_TABLES = {
+    "cve_feed": "cve_checked", "kev_feed": "kev_checked", "c2_feed": "c2_checked", "url_feed": "url_checked",
+    "ioc_feed": "ioc_checked", "breach_feed": "breach_checked", "ransom_post_feed": "post_checked",
+    "cidr_lines": "network_checked", "lookups": "epss_checked",
+}
+
+
+def rejects_of(t: Tables, feed: str) -> DataFrame:
+    """Rejected items of one feed."""
+    return rec.rejects(getattr(t, CHECKED_TABLES[feed]), feed)
+
+
 def quarantine_table(t: Tables) -> DataFrame:
     """Every rejected landed item of every reader, with its source table and reasons.
 
     Leak-site posts are checked from allow-listed fields only, so their items never hold
     victim fields.
     """
-    parts = [
-        rec.rejects(t.cve_checked, "cve_feed"), rec.rejects(t.kev_checked, "kev_feed"),
-        rec.rejects(t.c2_checked, "c2_feed"), rec.rejects(t.url_checked, "url_feed"),
-        rec.rejects(t.ioc_checked, "ioc_feed"), rec.rejects(t.breach_checked, "breach_feed"),
-        rec.rejects(t.post_checked, "ransom_post_feed"),
-        rec.rejects(t.network_checked, "cidr_lines"), rec.rejects(t.epss_checked, "lookups"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, [rejects_of(t, feed) for feed in CHECKED_TABLES])
 
 
 def quarantine(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:

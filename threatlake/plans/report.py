@@ -1,149 +1,26 @@
-"""Run-level jobs: headline metrics over time, the KPI row, the nested report document,
-stored history, the run log and the whole weekly run."""
+"""The nested report document of each period, and the stored history that runs compare with."""
 
 from __future__ import annotations
 
-import time
-
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from threatlake.functions.numbers import round_half_even
-from threatlake.functions.times import plus_days, utc_date, utc_midnight
-from threatlake.operators.breakdowns import share_breakdown
+from threatlake.functions.times import utc_date
 from threatlake.operators.periods import period_end_of
+from threatlake.operators.breakdowns import share_breakdown
 from threatlake.plans import addresses, ransomware, urls, vulnerabilities
 from threatlake.plans.breaches import severity_of, top_breaches_table
-from threatlake.plans.quality import quarantine_table, source_counts_table, write_quarantine
-from threatlake.plans.stores import new_run_token
-from threatlake.plans.tables import Tables
+from threatlake.plans.metrics import list_per_period, report_kpis_table
+from threatlake.plans.runs import run_states
+from threatlake.plans.stores import new_run_token, published
+from threatlake.plans.tables import Tables, prepared_tables
 from threatlake.session import default_store
 
 SCHEMA_VERSION = 1
-HEADLINE_METRICS = ["critical", "new_kev", "active_c2", "online_urls", "families", "groups",
-                    "victims"]
-
-
-# --- headline metrics and trends ---------------------------------------------------------
-
-METRIC_FEEDS = ("cve_feed", "kev_feed", "c2_feed", "url_feed", "phish_feed", "ioc_feed",
-                "ransom_post_feed")
-
-
-def period_metrics(t: Tables) -> DataFrame:
-    """One wide row per period: every count the KPI row needs, 0 where a source has no row.
-
-    Periods are the run dates of the feeds the metrics read.  Each per-period source is
-    planned once and joined on ``period_end`` (all are one row per run date, so the joins
-    are tiny), instead of being re-planned once per metric.
-    """
-    grid = None
-    for feed in METRIC_FEEDS:
-        d = t.land.raw(feed).select(utc_date(F.col("fetched_at")).alias("run_date"))
-        grid = d if grid is None else grid.unionByName(d)
-    grid = grid.distinct().select(period_end_of(F.col("run_date")).alias("period_end"))
-    parts = [
-        vulnerabilities.cve_severity_counts_table(t).select("period_end", "critical", "high"),
-        vulnerabilities.kev_counts_table(t).select("period_end", "new_kev", "urgent", "ransomware"),
-        urls.active_threat_counts_table(t).select("period_end", "active_c2", "online_urls",
-                                                  "url_pool"),
-        addresses.malware_family_count_table(t).select("period_end", "families"),
-        ransomware.ransomware_totals_table(t).select("period_end", "groups", "victims"),
-    ]
-    wide = grid
-    for part in parts:
-        wide = wide.join(part, "period_end", "left")
-    counts = ["critical", "high", "new_kev", "urgent", "ransomware", "active_c2", "online_urls",
-              "url_pool", "families", "groups", "victims"]
-    return wide.select("period_end", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-                                       for c in counts])
-
-
-def headline_values(t: Tables) -> DataFrame:
-    """(period_end, metric, value) for the seven headline metrics; missing values are 0."""
-    return period_metrics(t).unpivot("period_end", HEADLINE_METRICS, "metric", "value")
-
-
-def trend_pct(value, previous):
-    """(value - previous) / previous * 100 at 2 decimals; null if previous is null or 0."""
-    return F.when(previous.isNull() | (previous == 0), F.lit(None).cast("double")).otherwise(
-        round_half_even((value - previous) / previous.cast("double") * 100, 2))
-
-
-def kpi_trends_table(t: Tables) -> DataFrame:
-    # The metric table has one row per (run date, metric): a handful of rows per day.
-    w = Window.partitionBy("metric").orderBy("period_end")
-    v = headline_values(t).withColumn("previous", F.lag("value").over(w))
-    return v.select("period_end", "metric", "value", "previous",
-                    trend_pct(F.col("value"), F.col("previous")).alias("trend_pct"))
-
-
-def kpi_trends(spark: SparkSession, root: str) -> DataFrame:
-    """Per period and headline metric: value, previous period's value and percent change."""
-    return kpi_trends_table(Tables(spark, root))
-
-
-def kpi_history(spark: SparkSession, root: str, points: int = 8) -> DataFrame:
-    """Per period and headline metric: up to ``points`` recent values, oldest first."""
-    w = Window.partitionBy("metric").orderBy("period_end").rowsBetween(-(points - 1), 0)
-    v = headline_values(Tables(spark, root))
-    return v.select("period_end", "metric", F.collect_list("value").over(w).alias("series"))
-
-
-# --- KPI row and report document ---------------------------------------------------------
-
-def _list_per_period(df: DataFrame, fields: list[str], name: str) -> DataFrame:
-    """Per period, an array of structs ordered by rank (groups are top-n bounded)."""
-    return df.groupBy("period_end").agg(
-        F.array_sort(F.collect_list(F.struct("rank", *fields))).alias(name))
-
-
-def report_kpis_table(t: Tables) -> DataFrame:
-    # One row per run date: an unpartitioned window over it orders a few hundred rows.
-    order = Window.orderBy("period_end")
-    wide = period_metrics(t)
-    wide = wide.select("*", *[trend_pct(F.col(m), F.lag(m).over(order)).alias(m + "_t")
-                              for m in HEADLINE_METRICS])
-    wide = wide.select("*", *[F.col(m).alias(m + "_v") for m in HEADLINE_METRICS])
-    ttk = vulnerabilities.time_to_kev_table(t).select("period_end", "mean_days")
-    countries = _list_per_period(addresses.top_countries_table(t), ["country", "count"],
-                                 "top_countries")
-    vendors = _list_per_period(vulnerabilities.top_vendors_table(t),
-                               ["vendor", "count"], "top_vendors")
-    cwes = _list_per_period(vulnerabilities.cwe_distribution_table(t).filter(F.col("rank") <= 10),
-                            ["cwe", "count"], "cwe_distribution")
-    j = (wide.join(ttk, "period_end", "left").join(countries, "period_end", "left")
-         .join(vendors, "period_end", "left").join(cwes, "period_end", "left"))
-    empty = F.array()
-    return j.select(
-        "period_end",
-        F.col("critical_v").alias("cve_critical_count"),
-        F.col("critical_t").alias("cve_critical_trend_pct"),
-        F.coalesce(F.col("high"), F.lit(0)).alias("cve_high_count"),
-        F.col("new_kev_v").alias("kev_new_count"), F.col("new_kev_t").alias("kev_new_trend_pct"),
-        F.coalesce(F.col("urgent"), F.lit(0)).alias("kev_urgent_count"),
-        F.coalesce(F.col("ransomware"), F.lit(0)).alias("kev_ransomware_count"),
-        F.col("mean_days").alias("mean_time_to_kev_days"),
-        F.col("active_c2_v").alias("c2_active_count"), F.col("active_c2_t").alias("c2_active_trend_pct"),
-        F.col("online_urls_v").alias("malicious_url_count"),
-        F.col("online_urls_t").alias("malicious_url_trend_pct"),
-        F.col("families_v").alias("malware_families_count"),
-        F.col("families_t").alias("malware_families_trend_pct"),
-        F.col("groups_v").alias("ransomware_active_groups_count"),
-        F.col("groups_t").alias("ransomware_active_groups_trend_pct"),
-        F.col("victims_v").alias("ransomware_victim_count"),
-        F.col("victims_t").alias("ransomware_victim_count_trend_pct"),
-        F.coalesce(F.col("top_countries"), empty).alias("top_countries"),
-        F.coalesce(F.col("top_vendors"), empty).alias("top_vendors"),
-        F.coalesce(F.col("cwe_distribution"), empty).alias("cwe_distribution"))
-
-
-def report_kpis(spark: SparkSession, root: str) -> DataFrame:
-    """Per period: the KPI row (ten counts, seven trends, mean time to listing, three
-    top lists)."""
-    return report_kpis_table(Tables(spark, root))
+#: What Spark raises for missing, empty and damaged folders.
+UNREADABLE = (PySparkException, Py4JJavaError)
 
 
 def report_document_table(t: Tables) -> DataFrame:
@@ -163,35 +40,41 @@ def report_document_table(t: Tables) -> DataFrame:
         F.timestamp_micros(F.unix_micros("period_end") - F.lit(7 * 86_400_000_000)).alias("period_start"),
         (F.lag("period_end").over(first).isNull()).alias("is_cold_start"),
         kpis.alias("kpis"), "top_countries", "top_vendors")
-    cwes = _list_per_period(vulnerabilities.cwe_distribution_table(t), ["cwe", "count"], "_cwes").select(
+    cwes = list_per_period(vulnerabilities.cwe_distribution_table(t), ["cwe", "count"], "_cwes").select(
         "period_end", F.transform("_cwes", lambda c: F.struct(c["cwe"].alias("cwe"), c["count"].alias("count")))
         .alias("_cwes"))
-    cves = _list_per_period(vulnerabilities.top_cves_table(t),
-                            ["cve_id", "cvss_v3_score", "cvss_v3_severity", "published_date",
-                             "vendor"], "cves")
-    ips = _list_per_period(addresses.top_ips_table(t, 10),
-                           ["ip_address", "is_new", "first_seen", "status", "malware", "country",
-                            "source"], "malicious_ips")
-    top_urls = _list_per_period(urls.url_items_table(t), ["url_full", "url_short", "threat_type", "sources"],
+    # Only the listed rows are enriched.
+    ranked = vulnerabilities.top_cves_rows(t)
+    top_cves = ranked.select("period_end", "cve_id", "rank", "cvss_v3_score", "cvss_v3_severity", "published_date", "vendor").join(
+        vulnerabilities.enriched_cves_table(t, ranked), ["period_end", "cve_id"])
+    cves = list_per_period(top_cves, ["cve_id", "cvss_v3_score", "cvss_v3_severity", "published_date", "vendor", "is_kev",
+                                      "is_ransomware", "kev_date_added", "epss_score", "epss_percentile", "cwe"], "cves")
+    ranked = addresses.top_ips_table(t, 10)
+    top_ips = ranked.select("period_end", "ip_address", "rank", "source").join(
+        addresses.enriched_ips_table(t, ranked.drop("rank")), ["period_end", "ip_address"])
+    ips = list_per_period(top_ips, ["ip_address", "is_new", "first_seen", "last_online", "status", "malware", "source", "country",
+                                    "city", "lat", "lon", "asn", "ports", "known_cves", "has_exposure", "reputation",
+                                    "blocklisted", "techniques"], "malicious_ips")
+    top_urls = list_per_period(urls.url_items_table(t), ["url_full", "url_short", "threat_type", "sources"],
                                 "malicious_urls")
     pool = t.merged_urls.groupBy("period_end").agg(F.count(F.lit(1)).alias("malicious_url_pool_total"))
-    breaches = _list_per_period(
+    breaches = list_per_period(
         top_breaches_table(t).select("period_end", "rank", "name", "title", "pwn_count",
                                      severity_of(F.col("data_classes")).alias("severity")),
         ["name", "title", "pwn_count", "severity"], "breaches")
-    groups = _list_per_period(ransomware.group_activity_table(t),
+    groups = list_per_period(ransomware.group_activity_table(t),
                               ["group_key", "display_name", "posts", "weekly",
                                "victim_count_lifetime", "is_raas"], "ransomware_groups")
-    fam = _list_per_period(share_breakdown(t.merged_ips, "period_end", "malware"),
+    fam = list_per_period(share_breakdown(t.merged_ips, "period_end", "malware"),
                            ["value", "count", "share"], "c2_malware_family_breakdown")
-    asn = _list_per_period(addresses.asn_share_table(t), ["value", "count", "share"], "c2_top_asn")
-    threat = _list_per_period(share_breakdown(t.merged_urls, "period_end", "threat"),
+    asn = list_per_period(addresses.asn_share_table(t), ["value", "count", "share"], "c2_top_asn")
+    threat = list_per_period(share_breakdown(t.merged_urls, "period_end", "threat"),
                               ["value", "count", "share"], "malicious_url_threat_type_breakdown")
     cross = addresses.cross_confirmed_ips_table(t).select(
         "period_end", F.struct("confirmed", "total").alias("c2_cross_confirmed"))
     run = run_states(t).select(
         period_end_of(F.col("run_date")).alias("period_end"), run_id_of(period_end_of(F.col("run_date"))).alias("run_id"),
-        "status", "sources_status", "failed_sources")
+        "status", "sources_status", "failed_sources", "seconds")
     doc = base
     for part in (run, cves, cwes, ips, top_urls, pool, breaches, groups, fam, asn, threat, cross):
         doc = doc.join(part, "period_end", "left")
@@ -200,7 +83,8 @@ def report_document_table(t: Tables) -> DataFrame:
         F.struct(
             F.date_format(utc_date(F.col("period_start")), "yyyy-MM-dd'T'HH:mm:ss+00:00").alias("period_start"),
             F.date_format(utc_date(F.col("period_end")), "yyyy-MM-dd'T'HH:mm:ss+00:00").alias("period_end"),
-            "run_id", "status", "sources_status", "failed_sources", "is_cold_start", "kpis", "cves", "malicious_ips", "malicious_urls",
+            F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ssXXX").alias("generated_at"),
+            "run_id", "status", "sources_status", "failed_sources", F.col("seconds").alias("duration_seconds"), "is_cold_start", "kpis", "cves", "malicious_ips", "malicious_urls",
             F.coalesce("malicious_url_pool_total", F.lit(0)).alias("malicious_url_pool_total"),
             "breaches", "ransomware_groups", "top_countries", "top_vendors",
             F.coalesce("_cwes", F.array()).alias("cwe_breakdown"),
@@ -209,12 +93,14 @@ def report_document_table(t: Tables) -> DataFrame:
             F.lit(SCHEMA_VERSION).alias("schema_version")).alias("document"))
 
 
-def report_document(spark: SparkSession, root: str) -> DataFrame:
-    """Per period: one nested report document (run metadata, KPIs, top lists, breakdowns)
-    and its JSON text."""
-    doc = report_document_table(Tables(spark, root))
-    return doc.select("period_end", "document",
-                      F.to_json("document", {"ignoreNullFields": "false"}).alias("json"))
+def report_document(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Per period: one nested report document (run metadata, KPIs, enriched top lists, breakdowns)
+    and its JSON text. Each document is also written as a JSON file of its own period."""
+    base = store or default_store(spark, root, "report_document")
+    t = prepared_tables(spark, root, f"{base}/tables/{new_run_token()}")
+    docs = published(report_document_table(t), root, "report_document", f"{base}/documents")
+    write_report_documents(docs, f"{base}/reports", new_run_token())
+    return docs.select("period_end", "document", F.to_json("document", {"ignoreNullFields": "false"}).alias("json"))
 
 
 def write_report_documents(docs: DataFrame, path: str, run_token: str) -> None:
@@ -261,13 +147,15 @@ def write_history(df: DataFrame, path: str, source: str, run_token: str) -> None
 
 
 def stored_history(spark: SparkSession, path: str) -> dict[str, DataFrame]:
-    """What the latest complete run stored of each source; sources with nothing stored are left out."""
+    """What the latest complete run stored of each source.
+
+    Sources with nothing stored, or with files that can't be read, are left out: the next run
+    starts cold there.
+    """
     def read(folder: str) -> DataFrame | None:
         try:
             return spark.read.parquet(f"{path.rstrip('/')}/{folder}")
-        except AnalysisException as exc:
-            if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-                raise
+        except UNREADABLE:
             return None
 
     runs, found = read("stored_runs"), {}
@@ -288,12 +176,22 @@ def read_history_counts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_latest_snapshots(spark: SparkSession, path: str) -> DataFrame:
-    """Keys of the latest stored snapshot of each source. Nothing stored gives no rows: a cold start."""
+    """Keys of the latest stored snapshot of each source.
+
+    A source without readable history gives no rows, so the next run starts cold there. Damage may
+    show in the rows only, so the keys are copied first.
+    """
     out = spark.createDataFrame([], "source STRING, period_end TIMESTAMP, key STRING")
+    copies = f"{path.rstrip('/')}/latest/{new_run_token()}"
     for source, rows in stored_history(spark, path).items():
         last = rows.agg(F.max("period_end").alias("period_end"))
-        out = out.union(rows.join(F.broadcast(last), "period_end", "left_semi").select(
-            F.lit(source), "period_end", HISTORY_KEYS[source]))
+        keys = rows.join(F.broadcast(last), "period_end", "left_semi").select(
+            F.lit(source).alias("source"), "period_end", F.col(HISTORY_KEYS[source]).alias("key"))
+        try:
+            keys.write.parquet(f"{copies}/{source}")
+        except UNREADABLE:
+            continue
+        out = out.union(spark.read.schema(out.schema).parquet(f"{copies}/{source}"))
     return out
 
 
@@ -313,132 +211,3 @@ def history_snapshots(spark: SparkSession, root: str, store: str | None = None)
     for source, df in history_tables(t).items():
         write_history(df, path, source, token)
     return read_history_counts(spark, path)
-
-
-# --- run log -----------------------------------------------------------------------------
-
-RUN_SOURCES = {"nvd": "cve_feed", "kev": "kev_feed", "feodo": "c2_feed", "urlhaus": "url_feed",
-               "openphish": "phish_feed", "threatfox": "ioc_feed", "breaches": "breach_feed",
-               "ransomware": "ransom_post_feed", "lookups": "lookups"}
-
-
-def run_states(t: Tables) -> DataFrame:
-    """Per run date: ``sources_status`` ('ok' when a feed landed that day, else 'failed:not landed'),
-    ``failed_sources``, the ``status`` that follows, and when the last item landed (``created_at``)."""
-    landed = None
-    for name, table in RUN_SOURCES.items():
-        d = t.land.raw(table).select(utc_date(F.col("fetched_at")).alias("run_date"),
-                                     F.col("fetched_at")).groupBy("run_date").agg(
-            F.max("fetched_at").alias("_last")).select("run_date", F.lit(name).alias("src"), "_last")
-        landed = d if landed is None else landed.unionByName(d)
-    grid = t.all_run_dates.select("run_date", F.explode(F.array(*[F.lit(n) for n in RUN_SOURCES]))
-                                  .alias("src"))
-    status = grid.join(landed, ["run_date", "src"], "left").select(
-        "run_date", "src", "_last",
-        F.when(F.col("_last").isNotNull(), F.lit("ok")).otherwise(F.lit("failed:not landed"))
-        .alias("st"))
-    return status.groupBy("run_date").agg(
-        F.map_from_entries(F.collect_list(F.struct("src", "st"))).alias("sources_status"),
-        F.when(F.bool_and(F.col("st") == "ok"), "success").otherwise("partial").alias("status"),
-        F.max("_last").alias("created_at"),
-        F.sort_array(F.collect_list(F.when(F.col("st") != "ok", F.col("src")))).alias("failed_sources"))
-
-
-def run_entries(t: Tables) -> DataFrame:
-    """One log entry per run date: its state, rows kept per source, headline counters and the
-    baseline (latest earlier usable run)."""
-    counts = source_counts_table(t).groupBy("run_date").agg(
-        F.map_from_entries(F.collect_list(F.struct("source", "rows"))).alias("source_counts"))
-    metrics = headline_values(t).groupBy("period_end").agg(
-        F.map_from_entries(F.collect_list(F.struct("metric", "value"))).alias("counters"))
-    e = (run_states(t).join(counts, "run_date", "left")
-         .withColumn("period_end", period_end_of(F.col("run_date")))
-         .join(metrics, "period_end", "left"))
-    usable = F.when(F.col("status").isin("success", "partial"), F.col("period_end"))
-    w = Window.orderBy("period_end").rowsBetween(Window.unboundedPreceding, -1)
-    return e.select(
-        run_id_of(F.col("period_end")).alias("run_id"), "period_end",
-        F.timestamp_micros(F.unix_micros("period_end") - F.lit(7 * 86_400_000_000)).alias("period_start"),
-        "status", "sources_status", "failed_sources", "source_counts", "counters",
-        F.last(usable, ignorenulls=True).over(w).alias("baseline_period_end"), "created_at")
-
-
-def run_log(spark: SparkSession, root: str) -> DataFrame:
-    """Per run: the log entry with statuses, counts, derived health and baseline run."""
-    return run_entries(Tables(spark, root))
-
-
-def append_run_log(entries: DataFrame, path: str) -> None:
-    """Append entries; readers keep the last revision per run id."""
-    entries.withColumn("logged_at", F.current_timestamp()).write.mode("append").parquet(path)
-
-
-def read_run_log(spark: SparkSession, path: str) -> DataFrame:
-    """The run log with one row (the last revision) per run id."""
-    log = spark.read.parquet(path)
-    w = Window.partitionBy("run_id").orderBy(F.col("logged_at").desc())
-    return log.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
-
-
-def latest_usable_run(log: DataFrame, before) -> DataFrame:
-    """The latest success or partial run strictly before ``before`` (a timestamp)."""
-    usable = log.filter(F.col("status").isin("success", "partial") & (F.col("period_end") < before))
-    return usable.orderBy(F.col("period_end").desc()).limit(1)
-
-
-# --- the weekly run ----------------------------------------------------------------------
-
-RUN_SCHEMA = T.StructType([
-    T.StructField("step", T.StringType()), T.StructField("status", T.StringType()),
-    T.StructField("seconds", T.DoubleType()), T.StructField("path", T.StringType()),
-])
-
-
-SHARED_TABLES = ["cve_rows", "kev_rows", "c2_rows", "url_rows", "phish_rows", "ioc_rows", "breach_rows", "post_records", "period_cves", "period_kev",
-                 "period_breaches", "period_posts", "c2_snapshot_diff", "url_snapshot_diff",
-                 "latest_ioc_per_ip", "merged_ips", "merged_urls"]
-
-
-def weekly_report(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """The whole weekly run over every landed period.
-
-    Reads and validates all feeds, stores quarantine and history (each source inside its
-    own handler, so one failing source does not stop the others), writes one report
-    document per period and appends the run-log entries.  Returns one row per step with
-    its status, duration and output path.
-    """
-    base = store or default_store(spark, root, "weekly")
-    t = Tables(spark, root)
-    t.land.missing_as_empty = True  # a source that failed counts as one without items
-    steps = []
-
-    def step(name: str, path: str, action) -> None:
-        start = time.time()
-        try:
-            action()
-            status = "ok"
-        except Exception as exc:  # the run continues and records the failure
-            status = f"failed:{type(exc).__name__}"
-        steps.append((name, status, round(time.time() - start, 3), path))
-
-    token = new_run_token()
-    # Shared intermediate tables are written once per run and read back by every output.
-    t_path = f"{base}/tables/{token}"
-    step("tables", t_path, lambda: t.materialize(SHARED_TABLES, t_path))
-    q_path = f"{base}/quarantine"
-    step("quarantine", q_path, lambda: write_quarantine(quarantine_table(t), q_path, token))
-    h_path = f"{base}/history"
-    for source, df in history_tables(t).items():
-        step(f"history:{source}", h_path,
-             lambda df=df, source=source: write_history(df, h_path, source, token))
-    r_path = f"{base}/reports"
-    step("report", r_path, lambda: write_report_documents(report_document_table(t), r_path, token))
-    l_path = f"{base}/run_log"
-    failed = [s for s in steps if s[1] != "ok"]
-    entries = run_entries(t)
-    if failed:  # only the latest run is this one
-        own = F.col("period_end") == F.max("period_end").over(Window.partitionBy())
-        status = "failed" if any(s[0] == "report" for s in failed) else "partial"
-        entries = entries.withColumn("status", F.when(own, F.lit(status)).otherwise(F.col("status")))
-    step("run_log", l_path, lambda: append_run_log(entries, l_path))
-    return spark.createDataFrame(steps, RUN_SCHEMA)

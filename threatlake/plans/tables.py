@@ -8,7 +8,9 @@ persisted, computed) once.
 
 from __future__ import annotations
 
-from functools import cached_property
+import datetime as dt
+from collections.abc import Iterable
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,15 +21,25 @@ from threatlake.functions.times import utc_date
 from threatlake.operators.cidr import addresses_in_networks
 from threatlake.operators.dedup import first_in_feed, greatest_then_first, last_in_feed
 from threatlake.operators.merge import merge_ip_feeds, merge_url_feeds
-from threatlake.operators.periods import assign_periods, in_window, period_end_of, run_dates
+from threatlake.operators.periods import assign_periods, in_window, period_end_of
 from threatlake.operators.snapshots import diff_snapshots
+from threatlake.plans.stores import write_counted
 from threatlake.sources import records as rec
 from threatlake.sources.blocklist import check_networks
-from threatlake.sources.landing import Landing, once, with_run_date
+from threatlake.sources.landing import Landing, empty_feed, once, with_run_date
 from threatlake.sources import lookups as lk
 
 ORDER = ["fetched_at", "fetch_id", "pos"]
 
+#: The table of valid rows that stands for each landed feed once the feed is taken in.
+FEED_TABLES = {
+    "cve_feed": "cve_rows", "kev_feed": "kev_rows", "c2_feed": "c2_rows", "url_feed": "url_rows",
+    "phish_feed": "phish_records", "ioc_feed": "ioc_records", "breach_feed": "breach_rows",
+    "ransom_post_feed": "post_records", "ransom_group_feed": "group_records", "cidr_lines": "networks",
+}
+#: Tables whose copies are collapsed, and the names of the same rows with copies.
+WITH_COPIES = {"phish_records": "phish_rows", "ioc_records": "ioc_rows"}
+
 
 def indicator_addresses(iocs: DataFrame) -> DataFrame:
     """The ``ip:port`` indicators that hold a valid address, with their ``ip_address``.
@@ -50,6 +62,8 @@ class Tables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.land = Landing(spark, root)
+        self.noted_arrivals: dict[str, list[tuple[dt.date, dt.datetime]]] = {}
+        self.stored_counts: dict[str, dict[dt.date, int]] = {}
 
     def items(self, name: str) -> DataFrame:
         return self.land.items(name)
@@ -58,22 +72,63 @@ class Tables:
         """Landed rows with ``run_date``. Copies of an item are all there, for jobs that keep one row per key."""
         return with_run_date(self.land.raw(name))
 
-    def materialize(self, names: list[str], folder: str) -> None:
+    def store(self, names: list[str], folder: str) -> None:
         """Write the named tables under ``folder`` and use the stored copies from then on.
 
         Tables are written in the given order, so a later one is computed from the stored
         earlier ones.  This cuts the lineage of long plans (a lost executor recomputes from
         the stored table, not from the raw feeds) and lets several outputs share one
-        computation.  ``folder`` must be new: nothing is overwritten.
+        computation.  ``folder`` must be new: nothing is overwritten.  ``stored_counts`` keeps each
+        table's rows per run date, or per day of its ``period_end``, counted while writing.
         """
         for name in names:
-            path = f"{folder.rstrip('/')}/{name}"
-            getattr(self, name).write.mode("errorifexists").parquet(path)
-            self.__dict__[name] = self.spark.read.parquet(path)
+            path, table = f"{folder.rstrip('/')}/{name}", getattr(self, name)
+            day = utc_date(F.col("period_end")) if "period_end" in table.columns else F.col("run_date")
+            self.stored_counts[name] = write_counted(table, path, day, self.known_days())
+            self.__dict__[name] = self.spark.read.schema(table.schema).parquet(path)
+            if name in WITH_COPIES:
+                self.__dict__[WITH_COPIES[name]] = self.__dict__[name]
+                self.stored_counts[WITH_COPIES[name]] = self.stored_counts[name]
+
+    def take_in(self, feed: str, folder: str) -> None:
+        """Read and check one landed table and store its valid rows.
+
+        Later steps read the stored rows and the noted arrivals instead of the feed. Lookup answers
+        are stored by service, so that each reader finds its own.
+        """
+        if feed in ("label_dims", "run_steps"):
+            path = f"{folder.rstrip('/')}/{feed}"
+            self.land.raw(feed).write.parquet(path)
+            self.land.stand_ins[feed] = self.spark.read.schema(self.land.raw(feed).schema).parquet(path)
+            return
+        self.noted_arrivals[feed] = [tuple(r) for r in self.arrivals(feed).collect()]
+        if feed == "lookups":
+            path, answers = f"{folder.rstrip('/')}/{feed}", self.land.raw(feed)
+            answers.write.partitionBy("service").parquet(path)
+            self.land.stand_ins[feed] = self.spark.read.schema(answers.schema).parquet(path)
+        else:
+            self.store([FEED_TABLES[feed]], folder)
+
+    def leave_out(self, feed: str) -> None:
+        """Treat a landed table that can't be read or checked as one without rows."""
+        self.land.stand_ins[feed] = empty_feed(self.spark, feed)
+        self.noted_arrivals[feed] = []
+        for name in [n for n, value in vars(type(self)).items() if isinstance(value, cached_property)]:
+            if name not in self.stored_counts:  # built from the feed before it failed
+                self.__dict__.pop(name, None)
+
+    def known_days(self) -> set[dt.date]:
+        return {day for arrivals in self.noted_arrivals.values() for day, _ in arrivals}
+
+    def arrivals(self, name: str) -> DataFrame:
+        """Run dates of a landed table (every landed row counts, valid or not) and when each one's last item landed."""
+        if name in self.noted_arrivals:
+            return self.spark.createDataFrame(self.noted_arrivals[name], "run_date date, landed_at timestamp")
+        return self.rows(name).groupBy("run_date").agg(F.max("fetched_at").alias("landed_at"))
 
     def runs(self, name: str) -> DataFrame:
-        """Run dates of a landed table (every landed row counts, valid or not)."""
-        return run_dates(self.rows(name))
+        """Run dates of a landed table."""
+        return self.arrivals(name).select("run_date")
 
     # --- checked feeds -------------------------------------------------------------------
 
@@ -292,10 +347,22 @@ class Tables:
     @cached_property
     def all_run_dates(self) -> DataFrame:
         """Every run date of any landed feed."""
-        names = ["cve_feed", "kev_feed", "c2_feed", "url_feed", "phish_feed", "ioc_feed",
-                 "breach_feed", "ransom_post_feed", "ransom_group_feed", "cidr_lines", "lookups"]
-        out = None
-        for n in names:
-            r = self.land.raw(n).select(utc_date(F.col("fetched_at")).alias("run_date"))
-            out = r if out is None else out.unionByName(r)
-        return out.distinct()
+        return reduce(DataFrame.union, map(self.runs, FEED_TABLES | {"lookups": ""})).distinct()
+
+
+#: Tables that several outputs of one run read.
+SHARED_TABLES = ["period_cves", "period_kev", "period_breaches", "period_posts", "c2_snapshot_diff", "url_snapshot_diff",
+                 "latest_ioc_per_ip", "merged_ips", "merged_urls", "blocklisted_ips"]
+
+
+def prepared_tables(spark: SparkSession, root: str, folder: str, feeds: Iterable[str] = (*FEED_TABLES, "lookups"),
+                    names: Iterable[str] = SHARED_TABLES) -> Tables:
+    """Tables over ``root`` whose feeds were read and checked once, with the named tables stored under ``folder``.
+
+    For jobs that need the same tables several times. ``folder`` must be new.
+    """
+    t = Tables(spark, root)
+    for feed in feeds:
+        t.take_in(feed, folder)
+    t.store(list(names), folder)
+    return t

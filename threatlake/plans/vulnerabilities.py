@@ -47,12 +47,16 @@ def period_kev(spark: SparkSession, root: str) -> DataFrame:
     return Tables(spark, root).period_kev.select(*PERIOD_KEV_COLUMNS)
 
 
-def top_cves_table(t: Tables, n: int = 10) -> DataFrame:
+def top_cves_rows(t: Tables, n: int = 10) -> DataFrame:
+    """The highest-scored rows of each period, with ``rank``."""
     order = [F.col("cvss_v3_score").desc_nulls_first(), F.col("published_date").desc_nulls_first(),
              F.col("cve_id").asc_nulls_first()]
-    return top_n(t.period_cves, ["period_end"], order, n).select(
-        "period_end", "rank", "cve_id", "cvss_v3_score", "cvss_v3_severity", "published_date",
-        "vendor")
+    return top_n(t.period_cves, ["period_end"], order, n)
+
+
+def top_cves_table(t: Tables) -> DataFrame:
+    return top_cves_rows(t).select("period_end", "rank", "cve_id", "cvss_v3_score", "cvss_v3_severity", "published_date",
+                                   "vendor")
 
 
 def top_cves(spark: SparkSession, root: str) -> DataFrame:
@@ -178,11 +182,12 @@ def _with_epss(t: Tables, df: DataFrame, columns=("epss_score", "epss_percentile
     return asof_join(req, "cve_id", "_r", t.epss, "cve_id", list(columns), prefix="_e_").drop("_r")
 
 
-def enriched_cves_table(t: Tables) -> DataFrame:
+def enriched_cves_table(t: Tables, cves: DataFrame | None = None) -> DataFrame:
+    """Enrichment of ``cves``, rows of the period table; all of them by default."""
     kev = t.period_kev.select("period_end", "cve_id", F.col("date_added").alias("kev_date_added"),
                               F.col("known_ransomware_campaign_use").alias("_use"),
                               F.lit(True).alias("_kev"))
-    j = t.period_cves.join(kev, ["period_end", "cve_id"], "left")
+    j = (t.period_cves if cves is None else cves).join(kev, ["period_end", "cve_id"], "left")
     j = _with_epss(t, j)
     return j.select(
         "period_end", "cve_id", round_half_even(F.col("cvss_v3_score"), 1).alias("score"),

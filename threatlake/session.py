@@ -71,7 +71,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 # Version of the stored layout under the default store; bump it when stored tables change
 # shape so a new layout never reads folders written by an older one.
-STORE_LAYOUT = "v3"
+STORE_LAYOUT = "v4"
 
 
 def default_store(spark: SparkSession, root: str, name: str) -> str:

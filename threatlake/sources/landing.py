@@ -8,7 +8,6 @@ and ``pos`` (position in the file).  A file may land twice; rows equal in
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,25 +86,33 @@ def landed(df: DataFrame, *same: str) -> DataFrame:
     return with_run_date(once(df, *same))
 
 
+def empty_feed(spark: SparkSession, name: str) -> DataFrame:
+    """A landed table without rows."""
+    columns = FEED_SCHEMAS[name] if name == "label_dims" else LANDING_COLUMNS + FEED_SCHEMAS[name]
+    return spark.createDataFrame([], columns)
+
+
+def stream_of(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The files of a landed table as a stream, several at a time."""
+    # A one-character class turns the file name into a glob, which the file source accepts.
+    path = f"{root.rstrip('/')}/{name}.parque[t]"
+    return spark.readStream.schema(LANDING_COLUMNS + FEED_SCHEMAS[name]).option("maxFilesPerTrigger", 16).parquet(path)
+
+
 class Landing:
     """Lazily read landed tables under one root folder.
 
-    With ``missing_as_empty`` a feed that did not land reads as a table without rows.
+    ``stand_ins`` replaces tables by name: with a copy that reads faster, or, where a source failed,
+    with an empty one.
     """
 
-    def __init__(self, spark: SparkSession, root: str, missing_as_empty: bool = False):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.missing_as_empty = missing_as_empty
+        self.stand_ins: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
-        try:
-            return read_table(self.spark, self.root, name)
-        except AnalysisException as exc:
-            if not self.missing_as_empty or exc.getCondition() != "PATH_NOT_FOUND":
-                raise
-        columns = FEED_SCHEMAS[name] if name == "label_dims" else LANDING_COLUMNS + FEED_SCHEMAS[name]
-        return self.spark.createDataFrame([], columns)
+        return self.stand_ins[name] if name in self.stand_ins else read_table(self.spark, self.root, name)
 
     def items(self, name: str) -> DataFrame:
         """Landed items of a table, copies collapsed, with ``run_date``."""

@@ -1,8 +1,8 @@
 """Stream leak-site posts into per-group weekly counts.
 
-Windows are ``(end - 7 days, end]`` with ``end`` on a Monday 00:00 UTC. Each micro-batch appends the
-windows and groups of its valid posts under its batch id, and counts are taken from all stored posts.
-So a post counts however late it lands, and copies and replayed batches count once.
+Windows are ``(end - 7 days, end]`` with ``end`` on a Monday 00:00 UTC. The stream's state holds, for each
+window and group, which items of each landed file were counted. So a run reads new posts only, posts
+count however late they land, and copies and replayed batches count once.
 """
 
 from __future__ import annotations
@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from threatlake.functions.text import name_key
 from threatlake.functions.times import utc_date
+from threatlake.plans.stores import read_stored
 from threatlake.session import default_store
 from threatlake.sources import records as rec
+from threatlake.sources.landing import stream_of
 
 # Epoch day 0 is a Thursday; windows offset by 4 days start on Mondays.
 MONDAY_OFFSET = "4 days"
@@ -31,17 +33,24 @@ def posts_in_windows(posts: DataFrame) -> DataFrame:
         name_key(F.col("group_name")).alias("group_key"))
 
 
+STORED = "window_end timestamp, group_key string, fetch_id bigint, posts int, batch_id bigint"
+
+
 def stream_weekly_activity(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Stream the landed posts under ``root`` and return (window_end, group_key, posts)."""
+    """Read posts not seen yet and return (window_end, group_key, posts) over all so far.
+
+    A feed without valid posts gives no rows. ``store`` (by default a folder under the shared checkpoint
+    folder) holds the stream's state, so calling this again resumes.
+    """
     base = store or default_store(spark, root, "stream_weekly_activity")
-    glob = f"{root.rstrip('/')}/ransom_post_feed.parque[t]"
-    source = spark.readStream.schema(spark.read.parquet(glob).schema).option("maxFilesPerTrigger", 16).parquet(glob)
+    # One state per landed file keeps each small, also for a group with very many posts.
+    counted = posts_in_windows(stream_of(spark, root, "ransom_post_feed")).groupBy("window_end", "group_key", "fetch_id").agg(
+        F.size(F.collect_set("pos")).alias("posts"))
 
-    def store_batch(batch: DataFrame, batch_id: int) -> None:
-        posts_in_windows(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy(
-            "batch_id").parquet(f"{base}/posts")
+    def store_batch(changed: DataFrame, batch_id: int) -> None:
+        changed.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{base}/counts")
 
-    (source.writeStream.foreachBatch(store_batch).option("checkpointLocation", f"{base}/checkpoint")
+    (counted.writeStream.outputMode("update").foreachBatch(store_batch).option("checkpointLocation", f"{base}/checkpoint")
      .trigger(availableNow=True).start().awaitTermination())
-    return (spark.read.parquet(f"{base}/posts").dropDuplicates(["fetch_id", "pos"])
-            .groupBy("window_end", "group_key").agg(F.count("*").alias("posts")))
+    return (read_stored(spark, f"{base}/counts", STORED).groupBy("window_end", "group_key", "fetch_id")
+            .agg(F.max_by("posts", "batch_id").alias("posts")).groupBy("window_end", "group_key").agg(F.sum("posts").alias("posts")))

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from threatlake.functions.times import utc_date
 from threatlake.operators.dedup import first_in_feed, greatest_then_first
+from threatlake.plans.stores import read_stored
 from threatlake.plans.tables import Tables
 from threatlake.session import default_store
 from threatlake.sources import records as rec
+from threatlake.sources.landing import empty_feed, stream_of, with_run_date
 
 ENTRY_COLUMNS = [*rec.KEV_COLUMNS, "fetched_at"]
 
@@ -43,12 +45,11 @@ def stream_kev_alerts(spark: SparkSession, root: str, store: str | None = None)
     """Read catalog files not seen yet and return all alerts so far.
 
     ``store`` (by default a folder under the shared checkpoint folder) holds the stream's
-    checkpoint, so calling this again resumes.
+    checkpoint, so calling this again resumes. A catalog without valid entries gives no alerts.
     """
     base = store or default_store(spark, root, "stream_kev_alerts")
-    # A one-character class turns the file name into a glob, which the file source accepts.
-    path = f"{root.rstrip('/')}/kev_feed.parque[t]"
-    stream = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", 16).parquet(path)
-    (stream.writeStream.foreachBatch(lambda entries, batch_id: store_entries(entries, batch_id, base))
+    (stream_of(spark, root, "kev_feed").writeStream
+     .foreachBatch(lambda entries, batch_id: store_entries(entries, batch_id, base))
      .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start().awaitTermination())
-    return alerts_of(spark.read.parquet(f"{base}/entries"), Tables(spark, root).cve_records)
+    columns = rec.valid(rec.check_kev(with_run_date(empty_feed(spark, "kev_feed"))), ENTRY_COLUMNS).schema
+    return alerts_of(read_stored(spark, f"{base}/entries", columns), Tables(spark, root).cve_records)
