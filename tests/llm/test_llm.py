@@ -238,7 +238,7 @@ def test_frequent_pairs_are_counted_before_they_are_sent(spark):
     docs = spark.createDataFrame([(i, "to be " * 5000) for i in range(4)], "doc_id long, text string").selectExpr(
         "*", "true AS learn").coalesce(1)
     rows = katz.dealt(docs, katz.Words(katz.word_counts(docs)), 3).collect()
-    assert sum(len(r["word"]) // 8 for r in rows) == 4  # start to, to be, be to, be end
+    assert sum(len(r["word"]) // 2 for r in rows) == 4  # start to, to be, be to, be end
     assert sum(np.frombuffer(r["n"], np.uint32).sum() for r in rows) == 4 * 10_001
     assert sum(len(r["owner"]) // 2 for r in rows) == 4 * 4
 

@@ -32,7 +32,11 @@ START = np.uint64(0x2545F4914F6CDD1D)
 MOST_COMMON = 65_000
 DISCOUNTED = 5
 #: Tokens that travel together, and documents at most; an index of 16 bits names a document.
-BATCH_TOKENS, BATCH_DOCS = 2_000_000, 60_000
+BATCH_TOKENS, BATCH_DOCS = 1_000_000, 60_000
+#: Tokens whose pairs are counted at once. A task takes one part after the other.
+PART_TOKENS = 1_500_000
+#: Common words travel as their place in the list that every task has, others as RARE and their hash.
+RARE = np.uint16(65_535)
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -86,12 +90,22 @@ class Words:
         self.hashes, self.n = hashes[order], common["n"].to_numpy(np.int64)[order]
         self.space = self.tokens + self.different + 1
 
-    def common_counts(self, tokens: np.ndarray) -> np.ndarray:
-        """How often each token stands in all texts to learn from, 0 if it isn't common."""
+    def places(self, tokens: np.ndarray) -> np.ndarray:
+        """Place of each token in the list of common words, else RARE."""
         if not len(self.hashes):
-            return np.zeros(len(tokens), np.int64)
+            return np.full(len(tokens), RARE)
         at = np.minimum(np.searchsorted(self.hashes, tokens), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == tokens, self.n[at], 0)
+        return np.where(self.hashes[at] == tokens, at.astype(np.uint16), RARE)
+
+    def common_counts(self, places: np.ndarray) -> np.ndarray:
+        """How often the word at each place stands in all texts to learn from, 0 if it isn't common."""
+        return np.append(self.n, 0)[np.where(places == RARE, len(self.n), places)]
+
+    def tokens_at(self, places: np.ndarray, rare: np.ndarray) -> np.ndarray:
+        """Tokens from their places, and the hashes of the rare ones in turn."""
+        tokens = np.append(self.hashes, np.uint64(0))[np.where(places == RARE, len(self.hashes), places)]
+        tokens[places == RARE] = rare
+        return tokens
 
 
 def pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -106,7 +120,7 @@ def arrow_schema(columns: str) -> pa.Schema:
 #: Different pairs of a batch with their counts in texts to learn from and the number of texts that have them;
 #: then those texts (owner), and how often each has the pair.
 DEALT = ("batch long, part int, docs binary, lengths binary, "
-         "before binary, word binary, n binary, texts binary, owner binary, times binary")
+         "before binary, word binary, rare_before binary, rare_word binary, n binary, texts binary, owner binary, times binary")
 
 
 def dealt(docs: DataFrame, words: Words, parts: int) -> DataFrame:
@@ -120,19 +134,25 @@ def dealt(docs: DataFrame, words: Words, parts: int) -> DataFrame:
             owner = np.repeat(np.arange(len(ids), dtype=np.uint16), lengths)
             before = np.concatenate([[START], word[:-1]])
             before[np.concatenate([[0], np.cumsum(lengths)[:-1]])] = START
-            key = pair_keys(before, word)
-            part = (mixed_bits(np.where(words.common_counts(word) > 0, key, word)) % np.uint64(parts)).astype(np.int32)
-            order = np.lexsort((key, part))  # stable, so the owners of a pair ascend
-            key, part, owner, before, word = (c[order] for c in (key, part, owner, before, word))
+            key, place = pair_keys(before, word), words.places(word)
+            place_before = np.where(before == START, RARE, np.append(RARE, place[:-1]))
+            part = (mixed_bits(np.where(place != RARE, key, word)) % np.uint64(parts)).astype(np.int32)
+            # Pairs with the same second word stand together, which packs well. Stable, so the owners of a pair ascend.
+            by_word = mixed_bits(word) >> np.uint64(32) << np.uint64(32) | key >> np.uint64(32)
+            order = np.lexsort((by_word, part))
+            key, part, owner, before, word, place, place_before = (
+                c[order] for c in (key, part, owner, before, word, place, place_before))
             new_pair = np.concatenate([[True], key[1:] != key[:-1]])
             pair = np.flatnonzero(new_pair)
             entry = np.flatnonzero(new_pair | np.concatenate([[True], owner[1:] != owner[:-1]]))
-            of_pairs = {"before": before[pair], "word": word[pair],
+            rare, rare_before = pair[place[pair] == RARE], pair[place_before[pair] == RARE]
+            of_pairs = {"before": place_before[pair], "word": place[pair],
                         "n": np.add.reduceat(learn[owner].astype(np.int64), pair).astype(np.uint32),
                         "texts": np.diff(np.searchsorted(entry, np.append(pair, len(key)))).astype(np.uint32)}
             of_entries = {"owner": owner[entry], "times": np.diff(np.append(entry, len(key))).astype(np.uint32)}
             cuts = [(columns, np.searchsorted(part[at], np.arange(parts + 1)))
-                    for columns, at in ((of_pairs, pair), (of_entries, entry))]
+                    for columns, at in ((of_pairs, pair), (of_entries, entry), ({"rare_word": word[rare]}, rare),
+                                        ({"rare_before": before[rare_before]}, rare_before))]
             extra = {"docs": ids.tobytes(), "lengths": lengths.astype(np.int64).tobytes()}
             batch = (TaskContext.get().partitionId() << 24) + number_of_batch
             return pa.RecordBatch.from_pylist(
@@ -180,12 +200,14 @@ def counted(parts: DataFrame, words: Words, n_parts: int) -> DataFrame:
 
     def count(rows: list[dict]) -> Batches:
         of = lambda row, name, kind: np.frombuffer(row[name], kind)
-        before, word, n = (np.concatenate([of(r, name, kind) for r in rows])
-                           for name, kind in (("before", np.uint64), ("word", np.uint64), ("n", np.uint32)))
+        all_of = lambda name, kind: np.concatenate([of(r, name, kind) for r in rows])
+        place, n = all_of("word", np.uint16), all_of("n", np.uint32)
+        before = words.tokens_at(all_of("before", np.uint16), all_of("rare_before", np.uint64))
+        word = words.tokens_at(place, all_of("rare_word", np.uint64))
         _, first, at = np.unique(pair_keys(before, word), return_index=True, return_inverse=True)
         n = np.bincount(at, n, len(first)).astype(np.int64)
         before, word = before[first], word[first]
-        word_n = words.common_counts(word)
+        word_n = words.common_counts(place[first])
         rare = word_n == 0
         _, which = np.unique(word[rare], return_inverse=True)
         word_n[rare] = np.bincount(which, n[rare])[which]
@@ -200,10 +222,11 @@ def counted(parts: DataFrame, words: Words, n_parts: int) -> DataFrame:
             few, new = (seen > 0) & (seen <= DISCOUNTED), seen == 0
             total = lambda values, size=len(owners), own=own: np.bincount(own, values, size)
             sums = {"owner": owners, "unknown": total(times * (word_n[pair] == 0)).astype(np.int32),
-                    "word_log": total(times * logs),
+                    "word_log": total(times * logs).astype(np.float32),
                     "few": np.bincount(own[few] * DISCOUNTED + seen[few] - 1, times[few],
                                        len(owners) * DISCOUNTED).astype(np.int32),
-                    "pair_log": total(times * np.where(new, logs - np.log10(words.space), np.log10(np.maximum(seen, 1))))}
+                    "pair_log": total(times * np.where(new, logs - np.log10(words.space), np.log10(np.maximum(seen, 1)))
+                                      ).astype(np.float32)}
             yield table(batch=[row["batch"]], docs=[row["docs"]], lengths=[row["lengths"]],
                         **{name: [c.tobytes()] for name, c in sums.items()})
             yield table(before=before[pair[new]].view(np.int64), times=times[new].astype(np.int64),
@@ -264,7 +287,7 @@ def text_scores(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text", learns_from(F.col("doc_id")).alias("learn"))
     words = Words(stored(word_counts(docs), "word-counts"))
-    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), words.tokens // BATCH_TOKENS)
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), words.tokens // PART_TOKENS)
     found = stored(counted(dealt(docs, words, parts), words, parts), "pair-counts")
 
     followers = found.where("share is not null")
@@ -282,8 +305,8 @@ def text_scores(docs: DataFrame) -> DataFrame:
             for row in rows:
                 own = np.frombuffer(row["owner"], np.uint16)
                 unknown[own] += np.frombuffer(row["unknown"], np.int32)
-                word_log[own] += np.frombuffer(row["word_log"])
-                pair_log[own] += (np.frombuffer(row["pair_log"])
+                word_log[own] += np.frombuffer(row["word_log"], np.float32)
+                pair_log[own] += (np.frombuffer(row["pair_log"], np.float32)
                                   + np.frombuffer(row["few"], np.int32).reshape(-1, DISCOUNTED) @ np.log10(factor))
             # Every word comes before another token as often as it stands in a text, and the start as often as
             # the end. So the counts to divide by are those of the text's own tokens.
