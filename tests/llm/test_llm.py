@@ -276,3 +276,44 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     article = "Big & small\nFirst bold words here\nSecond"
     assert [r["text"] for r in found] == [article, article, "", "", "", "just words"]
     assert all(r["n_chars"] == len(r["text"]) for r in found)
+
+
+def extract(spark, *pages: str | None) -> list[str]:
+    rows = [(i, None, page, "clash") for i, page in enumerate(pages)]
+    found = main_text.extracted(spark.createDataFrame(rows, "page_id long, url string, html string, text string"))
+    assert found.columns == ["page_id", "url", "text", "n_chars"]
+    return [r["text"] for r in found.orderBy("page_id").collect()]
+
+
+def test_odd_markup_costs_no_text(spark):
+    """Quotes within values, self-closed and unclosed elements, and classes that only sound like adverts."""
+    long = "<p>" + "many words " * 200_000 + "</p>"
+    assert extract(
+        spark, "<article><p class=it's>first words</p><p title=\"a>b\">second</p></article>",
+        "<article><p>before</p><svg viewBox='0'/><p>after</p><svg><text>drawn</text></svg></article>",
+        "<article><p>one</p><option>two<p>three</p></article>",
+        '<article><p>plain text here</p><div class="social-history"><p>how people lived</p></div></article>',
+        f"<nav>menu</nav><article>{long}</article>", "<article></article>") == [
+        "first words\nsecond", "before\nafter", "one\ntwo\nthree",
+        "plain text here\nhow people lived", ("many words " * 200_000).strip(), ""]
+
+
+def test_classes_are_learnt_from_marked_pages(spark):
+    """Marked pages have boxes of class x7 outside of their article and y7 inside; an unmarked page has both."""
+    marked = "<div class=x7>" + "buy now " * 20 + "</div><article><div class='y7 z'><p>" + "good words " * 30 + "</p></div></article>"
+    plain = "<div class=y7><p>The story begins here.</p><div class='x7'>Buy more</div><p>And it ends here.</p></div>"
+    assert extract(spark, *[marked] * 5, plain)[-1] == "The story begins here.\nAnd it ends here."
+    shop = "<article><div class=banner><p>" + "banners through the ages " * 20 + "</p></div></article>"
+    assert extract(spark, *[shop] * 9)[0].startswith("banners through")
+
+
+def test_no_region_scores_higher():
+    rng = np.random.default_rng(4)
+    for _ in range(300):
+        scores = rng.integers(-5, 5, rng.integers(0, 15)).astype(float).tolist()
+        start, end = main_text.best_region(scores)
+        assert sum(scores[start:end]) == max((sum(scores[a:b]) for a in range(len(scores)) for b in range(a, len(scores) + 1)), default=0)
+
+
+def test_no_pages(spark):
+    assert main_text.extracted(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
