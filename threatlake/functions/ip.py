@@ -69,9 +69,10 @@ def with_ip(df: DataFrame, text: str, prefix: str) -> DataFrame:
 
     IP grammar (compressed groups, embedded IPv4, leading-zero rules) is parsed by a
     vectorized Arrow UDF over the standard library, once per distinct text in a batch.
-    The result is opaque to the optimizer, which keeps filters and joins on it small.
+    Spark would run the parser again for each filter on its result; as a function that may change, it
+    runs once per row.
     """
-    parse = F.pandas_udf(_ip_parser(), "family INT, hi BIGINT, lo BIGINT")
+    parse = F.pandas_udf(_ip_parser(), "family INT, hi BIGINT, lo BIGINT").asNondeterministic()
     parsed = df.withColumn(prefix + "_parsed", parse(F.col(text)))
     return (parsed.withColumn(prefix + "family", F.col(prefix + "_parsed.family"))
             .withColumn(prefix + "hi", F.col(prefix + "_parsed.hi"))

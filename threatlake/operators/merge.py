@@ -66,19 +66,15 @@ def merge_url_feeds(base: DataFrame, phish: DataFrame) -> DataFrame:
     b = mark_first_in_feed(base.withColumn("_key", url_key(F.col("url"))),
                            ["period_end", "_key"], "_first")
     p = first_in_feed(phish.withColumn("_key", url_key(F.col("url"))), ["period_end", "_key"])
-    phish_keys = p.select("period_end", "_key", F.lit(True).alias("_phished"))
-    matched = b.join(phish_keys, ["period_end", "_key"], "left")
-    base_rows = matched.select(
-        "period_end", "url", "url_status", "date_added", "threat", "tags", "host", "reporter",
-        "is_new",
-        F.when(F.col("_first") & F.coalesce(F.col("_phished"), F.lit(False)),
-               F.array(F.lit("urlhaus"), F.lit("openphish")))
-         .otherwise(F.array(F.lit("urlhaus"))).alias("sources"))
-    new_rows = p.join(b.select("period_end", "_key").distinct(), ["period_end", "_key"],
-                      "left_anti").select(
-        "period_end", "url", F.lit("online").alias("url_status"),
-        F.col("fetched_at").alias("date_added"), F.lit("phishing").alias("threat"),
-        F.array().cast("array<string>").alias("tags"), F.lit(None).cast("string").alias("host"),
-        F.lit(None).cast("string").alias("reporter"), F.lit(True).alias("is_new"),
-        F.array(F.lit("openphish")).alias("sources"))
-    return base_rows.unionByName(new_rows)
+    new = {"url": F.col("p_url"), "url_status": F.lit("online"), "date_added": F.col("p_landed"), "threat": F.lit("phishing"),
+           "tags": F.array().cast("array<string>"), "host": F.lit(None).cast("string"),
+           "reporter": F.lit(None).cast("string"), "is_new": F.lit(True)}
+    # One join gives both: base rows with a phishing URL or without, and phishing URLs of their own.
+    joined = b.withColumn("_in_base", F.lit(True)).join(
+        p.select("period_end", "_key", F.col("url").alias("p_url"), F.col("fetched_at").alias("p_landed"),
+                 F.lit(True).alias("_phished")), ["period_end", "_key"], "full_outer")
+    base_row = F.col("_in_base").isNotNull()
+    return joined.select(
+        "period_end", *[F.when(base_row, F.col(name)).otherwise(value).alias(name) for name, value in new.items()],
+        F.when(base_row & F.col("_first") & F.col("_phished").isNotNull(), F.array(F.lit("urlhaus"), F.lit("openphish")))
+         .when(base_row, F.array(F.lit("urlhaus"))).otherwise(F.array(F.lit("openphish"))).alias("sources"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from threatlake.functions.text import trim_ws
 from threatlake.functions.times import utc_date
 from threatlake.functions.urls import url_key
-from threatlake.plans.tables import Tables, indicator_addresses
+from threatlake.plans.tables import Tables, indicator_addresses, with_valid_address
 from threatlake.sources import records as rec
 
 
@@ -32,7 +32,8 @@ def indicator_registry(spark: SparkSession, root: str) -> DataFrame:
     seen = [
         sightings(rec.valid(rec.check_c2(landed("c2_feed")), ["run_date", "ip_address"]), "c2_feed",
                   F.lit("ip"), F.col("ip_address")),
-        sightings(indicator_addresses(iocs), "ioc_feed", F.lit("ip"), F.col("ip_address")),
+        sightings(with_valid_address(indicator_addresses(iocs).select("ip_address", "run_date").distinct()), "ioc_feed",
+                  F.lit("ip"), F.col("ip_address")),
         sightings(rec.valid(rec.check_urls(landed("url_feed")), ["run_date", "url"]), "url_feed",
                   F.lit("url"), url_key(F.col("url"))),
         sightings(rec.phish_urls(landed("phish_feed")), "phish_feed", F.lit("url"), url_key(F.col("url"))),

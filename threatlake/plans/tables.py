@@ -42,18 +42,22 @@ WITH_COPIES = {"phish_records": "phish_rows", "ioc_records": "ioc_rows"}
 
 
 def indicator_addresses(iocs: DataFrame) -> DataFrame:
-    """The ``ip:port`` indicators that hold a valid address, with their ``ip_address``.
+    """The ``ip:port`` indicators with the text of their ``ip_address``, which may not be a valid one.
 
     ``[v6]:port`` gives the bracketed address; otherwise the text before the only ':'.
-    Several colons without brackets, or an invalid address, drop the row.
+    Several colons without brackets drop the row.
     """
     v = F.col("ioc_value")
     bracket = r"^\[(.*)\]:[^:\]]*$"
-    ips = iocs.filter(F.col("ioc_type") == "ip:port").withColumn(
+    return iocs.filter(F.col("ioc_type") == "ip:port").withColumn(
         "ip_address",
         F.when(v.rlike(bracket), F.regexp_extract(v, bracket, 1))
-         .when(F.size(F.split(v, ":")) == 2, F.substring_index(v, ":", 1)))
-    return with_ip(ips, "ip_address", "_p_").filter(F.col("_p_family").isNotNull())
+         .when(F.size(F.split(v, ":")) == 2, F.substring_index(v, ":", 1))).where("ip_address is not null")
+
+
+def with_valid_address(rows: DataFrame) -> DataFrame:
+    """Rows whose ``ip_address`` is one. Reduce rows per address first: this parses every row."""
+    return with_ip(rows, "ip_address", "_p_").filter(F.col("_p_family").isNotNull()).drop("_p_family", "_p_hi", "_p_lo")
 
 
 class Tables:
@@ -297,13 +301,13 @@ class Tables:
     @cached_property
     def c2_snapshot_diff(self) -> DataFrame:
         snap = first_in_feed(self.c2_rows, ["run_date", "ip_address"])
-        return diff_snapshots(snap, "ip_address").withColumn(
+        return diff_snapshots(snap, "ip_address", dates=self.c2_rows).withColumn(
             "period_end", period_end_of(F.col("run_date")))
 
     @cached_property
     def url_snapshot_diff(self) -> DataFrame:
         snap = first_in_feed(self.url_rows, ["run_date", "url"])
-        return diff_snapshots(snap, "url").withColumn(
+        return diff_snapshots(snap, "url", dates=self.url_rows).withColumn(
             "period_end", period_end_of(F.col("run_date")))
 
     @cached_property
@@ -314,7 +318,7 @@ class Tables:
         """
         ips = indicator_addresses(self.ioc_rows).withColumn(
             "port", F.substring_index("ioc_value", ":", -1).try_cast("bigint"))
-        best = greatest_then_first(ips, ["run_date", "ip_address"], "first_seen")
+        best = with_valid_address(greatest_then_first(ips, ["run_date", "ip_address"], "first_seen"))
         return best.select(period_end_of(F.col("run_date")).alias("period_end"), "run_date",
                            "ip_address", "port", "ioc_value", "malware_printable",
                            "first_seen", "last_seen")
