@@ -12,7 +12,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from threatlake.plans import quality, report, run_log, runs
+from threatlake.plans import metrics, quality, report, run_log, runs
 from threatlake.plans.stores import write_counted
 from threatlake.plans.tables import Tables
 from threatlake.plans.weekly import weekly_report
@@ -104,3 +104,16 @@ def test_damaged_history_is_a_cold_start(spark, small, tmp_path):
             elif name.endswith(".crc"):
                 os.remove(os.path.join(folder, name))
     assert report.read_latest_snapshots(spark, store).count() == 0
+
+
+def test_new_weeks_alone_give_the_kpis_of_a_full_run(spark, small, tmp_path):
+    """All but the last three runs land first; then those, and only their days are read."""
+    landing, store = tmp_path / "landing", str(tmp_path / "store")
+    for part in (F.col("fetched_at") < "2026-06-20", F.col("fetched_at") >= "2026-06-20"):
+        for feed in metrics.METRIC_FEEDS:
+            spark.read.parquet(f"{small}/{feed}.parquet").where(part).coalesce(1).write.mode("append").parquet(f"{landing}/{feed}.parquet")
+        if not (landing / "label_dims.parquet").exists():
+            (landing / "label_dims.parquet").symlink_to(os.path.join(small, "label_dims.parquet"))
+        found = metrics.updated_kpis(spark, str(landing), store)
+    assert sorted(found.collect(), key=repr) == sorted(metrics.report_kpis(spark, small).collect(), key=repr)
+    assert spark.read.parquet(f"{store}/facts").count() == found.count()

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from threatlake.functions.numbers import round_half_even
 from threatlake.operators.periods import period_end_of
 from threatlake.plans import addresses, ransomware, urls, vulnerabilities
+from threatlake.plans.stores import read_stored
 from threatlake.plans.tables import Tables
+from threatlake.session import default_store
 
 HEADLINE_METRICS = ["critical", "new_kev", "active_c2", "online_urls", "families", "groups",
                     "victims"]
@@ -81,44 +83,56 @@ def list_per_period(df: DataFrame, fields: list[str], name: str) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("rank", *fields))).alias(name))
 
 
-def report_kpis_table(t: Tables) -> DataFrame:
+def period_facts(t: Tables) -> DataFrame:
+    """Per period: its counts, mean time to listing and top lists. None depends on another period."""
+    ttk = vulnerabilities.time_to_kev_table(t).select("period_end", "mean_days")
+    countries = list_per_period(addresses.top_countries_table(t), ["country", "count"], "top_countries")
+    vendors = list_per_period(vulnerabilities.top_vendors_table(t), ["vendor", "count"], "top_vendors")
+    cwes = list_per_period(vulnerabilities.cwe_distribution_table(t).filter(F.col("rank") <= 10), ["cwe", "count"],
+                           "cwe_distribution")
+    facts = reduce(lambda a, b: a.join(b, "period_end", "left"), [period_metrics(t), ttk, countries, vendors, cwes])
+    return facts.withColumns({c: F.coalesce(c, F.array()) for c in ("top_countries", "top_vendors", "cwe_distribution")})
+
+
+def kpi_rows(facts: DataFrame) -> DataFrame:
+    """KPI rows from the facts of all periods: each headline count with its trend against the period before."""
     # One row per run date: an unpartitioned window over it orders a few hundred rows.
     order = Window.orderBy("period_end")
-    wide = period_metrics(t)
-    wide = wide.select("*", *[trend_pct(F.col(m), F.lag(m).over(order)).alias(m + "_t")
-                              for m in HEADLINE_METRICS])
-    wide = wide.select("*", *[F.col(m).alias(m + "_v") for m in HEADLINE_METRICS])
-    ttk = vulnerabilities.time_to_kev_table(t).select("period_end", "mean_days")
-    countries = list_per_period(addresses.top_countries_table(t), ["country", "count"],
-                                 "top_countries")
-    vendors = list_per_period(vulnerabilities.top_vendors_table(t),
-                               ["vendor", "count"], "top_vendors")
-    cwes = list_per_period(vulnerabilities.cwe_distribution_table(t).filter(F.col("rank") <= 10),
-                            ["cwe", "count"], "cwe_distribution")
-    j = (wide.join(ttk, "period_end", "left").join(countries, "period_end", "left")
-         .join(vendors, "period_end", "left").join(cwes, "period_end", "left"))
-    empty = F.array()
-    return j.select(
-        "period_end",
-        F.col("critical_v").alias("cve_critical_count"),
-        F.col("critical_t").alias("cve_critical_trend_pct"),
-        F.coalesce(F.col("high"), F.lit(0)).alias("cve_high_count"),
-        F.col("new_kev_v").alias("kev_new_count"), F.col("new_kev_t").alias("kev_new_trend_pct"),
-        F.coalesce(F.col("urgent"), F.lit(0)).alias("kev_urgent_count"),
-        F.coalesce(F.col("ransomware"), F.lit(0)).alias("kev_ransomware_count"),
-        F.col("mean_days").alias("mean_time_to_kev_days"),
-        F.col("active_c2_v").alias("c2_active_count"), F.col("active_c2_t").alias("c2_active_trend_pct"),
-        F.col("online_urls_v").alias("malicious_url_count"),
-        F.col("online_urls_t").alias("malicious_url_trend_pct"),
-        F.col("families_v").alias("malware_families_count"),
-        F.col("families_t").alias("malware_families_trend_pct"),
-        F.col("groups_v").alias("ransomware_active_groups_count"),
-        F.col("groups_t").alias("ransomware_active_groups_trend_pct"),
-        F.col("victims_v").alias("ransomware_victim_count"),
-        F.col("victims_t").alias("ransomware_victim_count_trend_pct"),
-        F.coalesce(F.col("top_countries"), empty).alias("top_countries"),
-        F.coalesce(F.col("top_vendors"), empty).alias("top_vendors"),
-        F.coalesce(F.col("cwe_distribution"), empty).alias("cwe_distribution"))
+    trend = lambda metric: trend_pct(F.col(metric), F.lag(metric).over(order))
+    named = {"cve_critical": "critical", "kev_new": "new_kev", "c2_active": "active_c2", "malicious_url": "online_urls",
+             "malware_families": "families", "ransomware_active_groups": "groups"}
+    headline = {name: [F.col(metric).alias(f"{name}_count"), trend(metric).alias(f"{name}_trend_pct")]
+                for name, metric in named.items()}
+    return facts.select(
+        "period_end", *headline["cve_critical"], F.col("high").alias("cve_high_count"), *headline["kev_new"],
+        F.col("urgent").alias("kev_urgent_count"), F.col("ransomware").alias("kev_ransomware_count"),
+        F.col("mean_days").alias("mean_time_to_kev_days"), *headline["c2_active"], *headline["malicious_url"],
+        *headline["malware_families"], *headline["ransomware_active_groups"],
+        F.col("victims").alias("ransomware_victim_count"), trend("victims").alias("ransomware_victim_count_trend_pct"),
+        "top_countries", "top_vendors", "cwe_distribution")
+
+
+def report_kpis_table(t: Tables) -> DataFrame:
+    return kpi_rows(period_facts(t))
+
+
+def updated_kpis(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The KPI rows of all periods, where only those of new run dates are computed.
+
+    ``store`` (by default a folder under the shared checkpoint folder) keeps the facts of earlier periods. Of the
+    snapshot and indicator feeds just the new days are read. A run date counts as done once it is stored, so
+    call this when all its files have landed.
+    """
+    path, everything = store or default_store(spark, root, "period_facts"), Tables(spark, root)
+    wanted = {r["run_date"] for r in reduce(DataFrame.union, map(everything.runs, METRIC_FEEDS)).distinct().collect()}
+    stored = {r["run_date"] for r in read_stored(spark, f"{path}/done", "run_date date").collect()}
+    if new := wanted - stored:
+        period_facts(Tables(spark, root, only=new)).write.mode("append").parquet(f"{path}/facts")
+        # Last, so that a run that stops halfway is done again; its rows then count once.
+        spark.createDataFrame([(day,) for day in new], "run_date date").write.mode("append").parquet(f"{path}/done")
+    if not wanted | stored:
+        return report_kpis_table(everything)
+    return kpi_rows(spark.read.parquet(f"{path}/facts").dropDuplicates(["period_end"]))
 
 
 def report_kpis(spark: SparkSession, root: str) -> DataFrame:

@@ -37,6 +37,8 @@ FEED_TABLES = {
     "phish_feed": "phish_records", "ioc_feed": "ioc_records", "breach_feed": "breach_rows",
     "ransom_post_feed": "post_records", "ransom_group_feed": "group_records", "cidr_lines": "networks",
 }
+#: Feeds whose items count for the day they land.
+DAILY_FEEDS = {"c2_feed", "url_feed", "phish_feed", "ioc_feed"}
 #: Tables whose copies are collapsed, and the names of the same rows with copies.
 WITH_COPIES = {"phish_records": "phish_rows", "ioc_records": "ioc_rows"}
 
@@ -61,10 +63,16 @@ def with_valid_address(rows: DataFrame) -> DataFrame:
 
 
 class Tables:
-    """Lazily built tables over the landed feeds under ``root``."""
+    """Lazily built tables over the landed feeds under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``only``, per-period tables hold the periods of these run dates alone, and feeds whose items count
+    for the day they land (:data:`DAILY_FEEDS`) are read for these days only. What compares a snapshot
+    with the one before (``is_new``) then needs that day too.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, only: set[dt.date] | None = None):
         self.spark = spark
+        self.only = only
         self.land = Landing(spark, root)
         self.noted_arrivals: dict[str, list[tuple[dt.date, dt.datetime]]] = {}
         self.stored_counts: dict[str, dict[dt.date, int]] = {}
@@ -74,7 +82,14 @@ class Tables:
 
     def rows(self, name: str) -> DataFrame:
         """Landed rows with ``run_date``. Copies of an item are all there, for jobs that keep one row per key."""
-        return with_run_date(self.land.raw(name))
+        rows = with_run_date(self.land.raw(name))
+        if self.only is None or name not in DAILY_FEEDS:
+            return rows
+        # The bounds on the landing time reach the scan.
+        first, end = (dt.datetime.combine(day, dt.time(), dt.timezone.utc) for day in
+                      (min(self.only), max(self.only) + dt.timedelta(days=1)))
+        return rows.where((F.col("fetched_at") >= F.lit(first)) & (F.col("fetched_at") < F.lit(end))
+                          & F.col("run_date").isin(*self.only))
 
     def store(self, names: list[str], folder: str) -> None:
         """Write the named tables under ``folder`` and use the stored copies from then on.
@@ -132,7 +147,8 @@ class Tables:
 
     def runs(self, name: str) -> DataFrame:
         """Run dates of a landed table."""
-        return self.arrivals(name).select("run_date")
+        days = self.arrivals(name).select("run_date")
+        return days if self.only is None else days.where(F.col("run_date").isin(*self.only))
 
     # --- checked feeds -------------------------------------------------------------------
 
