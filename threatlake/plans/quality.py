@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,6 +12,7 @@ from threatlake.functions.times import utc_date
 from threatlake.plans.stores import published
 from threatlake.plans.tables import Tables
 from threatlake.sources import records as rec
+from threatlake.sources.landing import once
 
 QUARANTINE_COLUMNS = ["source", "fetch_id", "pos", "reasons", "item"]
 
@@ -193,3 +194,27 @@ def contract_violations(spark: SparkSession, root: str) -> DataFrame:
         v = check_contract(df, name, CONTRACTS[name])
         out = v if out is None else out.unionByName(v)
     return out
+
+
+def volume_anomalies(spark: SparkSession, root: str, earlier: int = 7) -> DataFrame:
+    """Per run date and feed: valid items against the mean of up to ``earlier`` runs before, flagged if half as many
+    or half as many again, or none at all."""
+    t = Tables(spark, root)
+    tables = {"cve_feed": t.cve_rows, "kev_feed": t.kev_rows, "c2_feed": t.c2_rows, "url_feed": t.url_rows, "phish_feed": t.phish_rows,
+              "ioc_feed": t.ioc_rows, "breach_feed": t.breach_rows, "ransom_post_feed": t.post_records}
+    counts = reduce(DataFrame.union, [
+        once(rows.select("fetch_id", "pos", "run_date")).groupBy("run_date", F.lit(feed).alias("source")).agg(F.count("*").alias("items"))
+        for feed, rows in tables.items()])
+    runs = reduce(DataFrame.union, map(t.runs, tables)).distinct().select(
+        "run_date", F.explode(F.array(*map(F.lit, tables))).alias("source"))
+    before = Window.partitionBy("source").orderBy("run_date").rowsBetween(-earlier, -1)
+    items, total, n = F.col("items"), F.sum("items").over(before), F.count("items").over(before)
+    compared = runs.join(counts, ["run_date", "source"], "left").na.fill(0, ["items"]).select(
+        "run_date", "source", "items", total.alias("total"), n.alias("n"), (total / n).alias("expected"))
+    # Whole numbers decide, so that exactly half is never an anomaly.
+    double = 2 * items * F.col("n")
+    return compared.select(
+        "run_date", "source", "items", "expected",
+        F.when(F.col("total") > 0, (items - F.col("expected")) / F.col("expected") * 100).alias("change_pct"),
+        F.when(F.col("total") > 0, F.when(items == 0, "empty").when(double < F.col("total"), "drop")
+               .when(double > 3 * F.col("total"), "spike")).alias("anomaly"))

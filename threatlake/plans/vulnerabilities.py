@@ -10,7 +10,7 @@ from threatlake.functions.times import plus_days, utc_date, whole_days
 from threatlake.operators.asof import asof_join
 from threatlake.operators.labels import cwe_names
 from threatlake.operators.periods import assign_periods, period_end_of
-from threatlake.operators.dedup import first_in_feed, greatest_then_first
+from threatlake.operators.dedup import first_in_feed, greatest_then_first, last_in_feed
 from threatlake.operators.ranking import top_n
 from threatlake.plans.stores import day_key, published
 from threatlake.plans.tables import Tables
@@ -303,3 +303,23 @@ def backfill_history(spark: SparkSession, root: str, store: str | None = None, p
         F.explode(F.array(F.lit("cves"), F.lit("kev"))).alias("source"), F.lit(None).cast("string").alias("cve_id"))
     return published(backfill_table(t, periods).unionByName(written), root, "backfill_history", store,
                      of_source=F.col("source"), of_period=day_key("period_end")).where("cve_id is not null")
+
+
+def product_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Per affected product: its vulnerabilities, how many are critical, exploited or used for ransom, and the worst scores.
+
+    The latest version of each vulnerability names its products. Rows are reduced per vulnerability before
+    they are dealt by product.
+    """
+    t = Tables(spark, root)
+    checked = rec.valid(rec.check_cves(t.rows("cve_feed")), ["cve_id", "last_modified_date", "cvss_v3_score", "cvss_v3_severity",
+                                                             "products", "fetched_at", "fetch_id", "pos"])
+    latest = greatest_then_first(checked, ["cve_id"], "last_modified_date").where(F.size("products") > 0)
+    listed = first_in_feed(t.kev_rows, ["cve_id"]).select(
+        "cve_id", F.lit(True).alias("listed"), (F.col("known_ransomware_campaign_use") == "Known").alias("ransom"))
+    scores = last_in_feed(t.epss, ["cve_id"]).select("cve_id", "epss_score")
+    return (latest.join(listed, "cve_id", "left").join(scores, "cve_id", "left")
+            .select("*", F.inline("products")).groupBy("vendor", "product").agg(
+                F.count("*").alias("vulnerabilities"), F.count_if(F.col("cvss_v3_severity") == "CRITICAL").alias("critical"),
+                F.count_if("listed").alias("exploited"), F.count_if("ransom").alias("ransomware"),
+                F.max("cvss_v3_score").alias("max_score"), F.max("epss_score").alias("max_epss")))

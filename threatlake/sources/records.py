@@ -51,6 +51,14 @@ CVE_COLUMNS = LANDING + ["cve_id", "published_date", "last_modified_date", "cvss
                          "cvss_v3_severity", "description", "cwe_ids", "vendor", "references"]
 
 
+def _products(matches: Column) -> Column:
+    """Distinct (vendor, product) that the criteria of a record call vulnerable, without placeholders."""
+    named = F.transform(F.filter(matches, lambda m: m["vulnerable"]), lambda m: F.struct(
+        F.get(F.split(F.lower(m["criteria"]), ":"), 3).alias("vendor"), F.get(F.split(F.lower(m["criteria"]), ":"), 4).alias("product")))
+    known = lambda part: F.coalesce(~part.isin("", "*", "-"), F.lit(False))
+    return F.array_distinct(F.filter(named, lambda p: known(p["vendor"]) & known(p["product"])))
+
+
 def check_cves(items: DataFrame) -> DataFrame:
     """Flatten vulnerability records and check the id, dates, score and severity."""
     cve = F.col("cve")
@@ -65,11 +73,10 @@ def check_cves(items: DataFrame) -> DataFrame:
             F.filter(F.coalesce(w["description"], F.array()),
                      lambda d: (d["lang"] == "en") & (F.coalesce(d["value"], F.lit("")) != "")),
             lambda d: d["value"])))
-    criteria = F.flatten(F.transform(
+    matches = F.flatten(F.transform(
         F.coalesce(cve["configurations"], F.array()),
-        lambda c: F.flatten(F.transform(
-            F.coalesce(c["nodes"], F.array()),
-            lambda n: F.transform(F.coalesce(n["cpeMatch"], F.array()), lambda m: m["criteria"])))))
+        lambda c: F.flatten(F.transform(F.coalesce(c["nodes"], F.array()), lambda n: F.coalesce(n["cpeMatch"], F.array())))))
+    criteria = F.transform(matches, lambda m: m["criteria"])
     vendors = F.filter(F.transform(criteria, lambda c: F.get(F.split(c, ":"), 3)),
                        lambda v: F.coalesce(v, F.lit("")) != "")
     refs = F.filter(F.transform(F.coalesce(cve["references"], F.array()), lambda r: r["url"]),
@@ -85,6 +92,7 @@ def check_cves(items: DataFrame) -> DataFrame:
         F.coalesce(cwe, F.array().cast("array<string>")).alias("cwe_ids"),
         F.get(vendors, 0).alias("vendor"),
         F.coalesce(refs, F.array().cast("array<string>")).alias("references"),
+        _products(matches).alias("products"),
         F.to_json(cve).alias("item"),
     )
     return typed.withColumn("reasons", _reasons(
