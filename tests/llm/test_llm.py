@@ -174,6 +174,25 @@ def test_mix_meets_targets_and_repeats_itself(spark, odd, empty):
     assert mixing.mixed(empty).count() == 0
 
 
+def test_documents_are_drawn_by_chances_of_their_own(spark):
+    """The chances solve their equation, and one walk through the ranks takes the same documents."""
+    sizes = spark.range(900).selectExpr(
+        "id AS doc_id", "CASE WHEN id % 3 > 0 THEN 'a' WHEN id % 2 = 0 THEN 'b' END AS source",
+        "CASE WHEN id % 100 = 7 THEN 5000 ELSE id % 41 END AS size")
+    rule = mixing.sampling_rule(sizes, near=0.0)
+    assert rule.where("scale > 0").count() > 0
+    rows = mixing.taken_copies(sizes, rule).collect()
+    for source in {r["source"] for r in rows}:
+        own = sorted((r for r in rows if r["source"] == source), key=lambda r: r["rank"])
+        missing = own[0]["target"] - own[0]["copies"] * own[0]["source_size"]
+        assert sum(r["chance"] * r["size"] for r in own) == pytest.approx(missing, abs=1e-6)
+        assert all(r["chance"] == pytest.approx(min(1, r["scale"] * r["size"] ** 0.5)) for r in own)
+        for r in own:
+            takes = 0 < r["size"] <= missing
+            assert r["taken_copies"] == r["copies"] + takes
+            missing -= takes * r["size"]
+
+
 def test_quality_model_learns_an_interaction():
     x = np.random.default_rng(1).random((4000, 3)).astype(np.float32)
     y = ((x[:, 0] > 0.5) ^ (x[:, 1] > 0.5)).astype(float)
