@@ -118,6 +118,31 @@ def test_shared_lines_stay_in_the_largest_document(docs, empty):
     assert shared_lines.without_shared_lines(empty, shared_lines.shared_line_bitmaps(empty)).count() == 0
 
 
+@pytest.mark.parametrize("ranges", [1, 7])
+def test_lines_that_go_on_over_ranges(spark, ranges):
+    """One line in all documents, others in up to nine, repeated rows, repeated lines and rows without an id."""
+    line = lambda k: f"  Line {k} " + "x" * 40
+    texts = {i: "\n".join([line("all"), *(line(k) for k in range(60) if i % 60 in range(k, k + k % 10)), "short", line("all")])
+             for i in range(120)}
+    rows = [*texts.items(), *list(texts.items())[:5], (None, texts[3])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    holders: dict[str, set[int]] = {}
+    for i, text in texts.items():
+        for x in text.split("\n"):
+            holders.setdefault(x, set()).add(i)
+    kept = lambda i, text: "\n".join(x for x in text.split("\n") if i is None or x == "short" or len(holders[x]) < 5
+                                     or i == max(holders[x]))
+    before = spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.shuffle.partitions", ranges)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        found = shared_lines.without_shared_lines(docs, shared_lines.shared_line_bitmaps(docs)).select("doc_id", "text").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before[0])
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before[1])
+    assert Counter(map(tuple, found)) == Counter((i, kept(i, text)) for i, text in rows)
+
+
 def test_near_duplicates_equal_brute_force(docs, odd, empty):
     sets = {i: {tuple(ws[k:k + 5]) for k in range(max(1, len(ws) - 4))} if (ws := words(lower(t))) else set()
             for i, t in enumerate(TEXTS)}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threatlake.llm.storage import stored
@@ -23,11 +23,14 @@ def shared_line_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int = 5)
     A line whose key has at least ``min_chars`` code points and stands in at least ``min_docs``
     documents stays only in the largest doc_id that holds it, at all its places there. ``dropped``
     is a bitmap cut into words of 32 lines, of which only those with a dropped line are kept;
-    documents that keep every line have no row. Rows with one doc_id count as one document.
+    documents that keep every line have no row. Rows with one doc_id count as one document; those
+    without one count as none and keep their lines.
 
-    Line hashes are dealt into ranges and sorted within them by document, largest first. A range
+    Line hashes are dealt into ranges and ordered within them by document, largest first. A range
     ends between two documents even within one hash, so a line that very many documents share
-    spreads over many tasks; each task gives one partial count per hash and the first document.
+    spreads over many tasks. One walk through each range finds the first document of a line and
+    counts the others. Only the first and last line of a range can go on in another; their
+    counts are added up apart, which takes two rows per range.
     """
     lines = docs.select("doc_id", F.xxhash64(whole("text")).alias("text_hash"),
                         F.posexplode(F.split(whole("text"), "\n")).alias("place", "line"))
@@ -37,14 +40,20 @@ def shared_line_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int = 5)
     # Written first: ranges are drawn in a pass of their own, which should not split texts again.
     hashes = stored(keys.select(F.xxhash64("key").alias("hash"), F.xxhash64(F.lit(1), "key").alias("hash2"),
                                 "doc_id", "text_hash", "place"), "line-hashes")
-    places = stored(
-        hashes.repartitionByRange("hash", "hash2", F.desc("doc_id"))
-        .sortWithinPartitions("hash", "hash2", F.desc("doc_id"), "place"), "line-places")
-    shared = stored(
-        places.groupBy("hash", "hash2").agg(F.count_distinct("doc_id").alias("n_docs"),
-                                         F.max("doc_id").alias("first_doc"))
-        .where(F.col("n_docs") >= min_docs).drop("n_docs"), "shared-lines")
-    lost = places.join(shared, ["hash", "hash2"]).where(F.col("doc_id") < F.col("first_doc"))
+    line = ["hash", "hash2"]
+    places = stored(hashes.repartitionByRange(*line, F.desc("doc_id")).withColumn("part", F.spark_partition_id()), "line-ranges")
+    ends = places.groupBy("part").agg(F.min(F.struct(*line)).alias("from"), F.max(F.struct(*line)).alias("to")).select(
+        F.explode(F.array("from", "to")).alias("end")).select("end.*").distinct()
+    going_on = places.join(F.broadcast(ends), line).groupBy(*line).agg(
+        F.count_distinct("doc_id").alias("all_docs"), F.max("doc_id").alias("first_of_all"))
+
+    here = Window.partitionBy("part", *line)
+    walk = here.orderBy(F.desc("doc_id"))
+    walked = (places.withColumn("first_doc", F.first("doc_id").over(walk))
+              .withColumn("nth", F.when(F.col("doc_id").isNotNull(), F.dense_rank().over(walk)))
+              .withColumn("n_docs", F.max("nth").over(here)))
+    lost = walked.join(F.broadcast(going_on), line, "left").where(
+        (F.coalesce("all_docs", "n_docs") >= min_docs) & (F.col("doc_id") < F.coalesce("first_of_all", "first_doc")))
     bit = F.expr(f"shiftleft(1L, place % {WORD_BITS})")
     return (lost.groupBy("doc_id", "text_hash", F.floor(F.col("place") / WORD_BITS).cast("int").alias("word"))
             .agg(F.bit_or(bit).alias("bits"))
