@@ -11,6 +11,9 @@ from threatlake.plans.stores import day_key, new_run_token
 from threatlake.plans.tables import Tables
 from threatlake.session import default_store
 
+#: Tasks that share the connections to one address.
+USER_SLOTS = 32
+
 
 def blocklist_export(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Per run: the fewest networks that hold exactly the merged addresses that are online.
@@ -36,12 +39,14 @@ def listed_contacts(connections: DataFrame, merged: DataFrame) -> DataFrame:
     before the address was first listed counted apart: no check at their time could find them.
 
     Listings shrink to one row per address first. Connections meet them before they are grouped, so only
-    hits are shuffled by user; adaptive execution broadcasts a short list, and for a long one splits
-    addresses that very many connections share.
+    hits are shuffled by user. An address may have very many of the connections, so the users of
+    each are dealt to ``USER_SLOTS`` tasks, and its listing goes to all of them.
     """
     listed = merged.groupBy("ip_address").agg(F.min("period_end").alias("first_listed"),
                                               F.max_by("malware", "period_end").alias("malware"))
-    hits = connections.where("user_id is not null and seen_at is not null").join(listed, "ip_address")
+    everywhere = listed.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(USER_SLOTS - 1))))
+    hits = (connections.where("user_id is not null and seen_at is not null and ip_address is not null")
+            .withColumn("slot", F.pmod(F.hash("user_id"), F.lit(USER_SLOTS))).join(everywhere, ["ip_address", "slot"]))
     return hits.groupBy("user_id", "ip_address").agg(
         F.count("*").alias("connections"), F.min("seen_at").alias("first_contact"), F.max("seen_at").alias("last_contact"),
         F.first("first_listed").alias("first_listed"),
