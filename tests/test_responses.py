@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from threatlake.sources import responses
 
 GOOD = ('{"query_status":"ok","data":[{"id":"1","pos":3,"ioc":"10.0.0.1:5","tags":["a\\"b"],"first_seen_utc":"2026-01-01"},'
@@ -32,3 +34,17 @@ def test_items_keep_their_text_and_invalid_ones_are_quarantined(spark, tmp_path)
     assert spark.read.parquet(str(tmp_path / "iocs" / "responses")).count() == len(INDICATORS)
     urls = responses.take_in_responses(landed(spark, URLS), "url_feed", str(tmp_path / "urls")).collect()
     assert sorted((r["valid"], r["value"]) for r in urls) == [(False, None), (True, "http://x")]
+
+
+def test_responses_are_opened_once(spark, tmp_path):
+    opened = spark.sparkContext.accumulator(0)
+
+    def noted(body):
+        opened.add(1)
+        return body
+
+    read = F.udf(noted, "string").asNondeterministic()
+    responses.take_in_responses(landed(spark, INDICATORS).withColumn("body", read("body")), "ioc_feed", str(tmp_path / "iocs")).collect()
+    assert opened.value == len(INDICATORS)
+    states = spark.read.parquet(str(tmp_path / "iocs" / "responses")).orderBy("fetch_id").collect()
+    assert [r["status"] for r in states] == [status for _, status in INDICATORS]

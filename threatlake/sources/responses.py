@@ -42,38 +42,40 @@ def opened_responses(responses: DataFrame, feed: str) -> DataFrame:
 def response_items(opened: DataFrame, feed: str) -> DataFrame:
     """Landed rows of all items of the responses that could be read, each with its raw text ``raw``.
 
-    An item's place is its own ``pos``, or else its place in the document. The columns are those of the
-    landed table, so the feed's usual checks apply.
+    An item's place is its own ``pos``, or else its ``place`` in the document. The other columns are those of
+    the landed table, so the feed's usual checks apply. A response that is empty or failed has one row without
+    a place, so that the state of every response is known from the same rows.
     """
     item = F.from_json("raw", f"pos bigint, {FEED_SCHEMAS[feed]}")
-    rows = opened.where("status = 'read'").select("fetch_id", "fetched_at", F.posexplode("items").alias("place", "raw"))
+    rows = opened.select("fetch_id", "fetched_at", "status", F.posexplode_outer(
+        F.when(F.col("status") == "read", F.col("items"))).alias("place", "raw"))
     return with_run_date(rows.withColumn("item", item).select(
-        "fetch_id", "fetched_at", F.coalesce("item.pos", F.col("place").cast("long")).alias("pos"), "raw",
+        "fetch_id", "fetched_at", "status", "place", F.coalesce("item.pos", F.col("place").cast("long")).alias("pos"), "raw",
         *[F.col("item")[f.name].alias(f.name) for f in rows.select(item.alias("i")).schema["i"].dataType if f.name != "pos"]))
 
 
 def checked_items(items: DataFrame, feed: str) -> DataFrame:
     """Every item once: source, fetch_id, pos, run_date, valid, value, seen_at, tags, reasons and its raw text."""
     check, value, time = ITEM_CHECKS[feed]
-    raw = items.select("fetch_id", "pos", "raw").dropDuplicates(["fetch_id", "pos"])
     valid = F.size("reasons") == 0
     typed = lambda name: F.when(valid, F.col(name))
-    return once(check(items)).join(raw, ["fetch_id", "pos"]).select(
+    return once(check(items, "raw").select(
         F.lit(feed).alias("source"), "fetch_id", "pos", "run_date", valid.alias("valid"), typed(value).alias("value"),
-        typed(time).alias("seen_at"), typed("tags").alias("tags"), "reasons", F.col("raw").alias("item"))
+        typed(time).alias("seen_at"), typed("tags").alias("tags"), "reasons", F.col("raw").alias("item")))
 
 
 def take_in_responses(responses: DataFrame, feed: str, folder: str) -> DataFrame:
     """Read responses of one feed and return all their items, as :func:`checked_items` describes them.
 
-    Written under ``folder``, which must be new: ``responses`` (fetch_id and status of each), ``landed``
-    (all items as the feed's table has them), ``items``, and ``quarantine`` with the raw text and the reasons of invalid ones.
+    Written under ``folder``, which must be new: ``landed`` (all items as the feed's table has them, see
+    :func:`response_items`), ``responses`` (fetch_id and status of each), ``items``, and ``quarantine`` with the raw
+    text and the reasons of invalid ones. The responses are large, so they are opened only once.
     """
     spark = responses.sparkSession
-    opened = opened_responses(responses, feed)
-    opened.select("fetch_id", "status").write.parquet(f"{folder}/responses")
-    response_items(opened, feed).write.parquet(f"{folder}/landed")
-    checked_items(spark.read.parquet(f"{folder}/landed"), feed).write.parquet(f"{folder}/items")
+    response_items(opened_responses(responses, feed), feed).write.parquet(f"{folder}/landed", compression="zstd")
+    landed = spark.read.parquet(f"{folder}/landed")
+    landed.where("place is null or place = 0").select("fetch_id", "status").write.parquet(f"{folder}/responses")
+    checked_items(landed.where("status = 'read'"), feed).write.parquet(f"{folder}/items", compression="zstd")
     items = spark.read.parquet(f"{folder}/items")
     items.where("not valid").select("source", "fetch_id", "pos", "reasons", "item").write.json(f"{folder}/quarantine")
     return items
