@@ -117,3 +117,13 @@ def test_new_weeks_alone_give_the_kpis_of_a_full_run(spark, small, tmp_path):
         found = metrics.updated_kpis(spark, str(landing), store)
     assert sorted(found.collect(), key=repr) == sorted(metrics.report_kpis(spark, small).collect(), key=repr)
     assert spark.read.parquet(f"{store}/facts").count() == found.count()
+
+
+def test_run_log_stores_what_it_counts(spark, small, tmp_path):
+    found = run_log.run_log(spark, small, str(tmp_path / "log"))
+    [cves] = (tmp_path / "log" / "tables").glob("*/cve_rows")
+    assert "cve_id" in spark.read.parquet(str(cves)).columns and "description" not in spark.read.parquet(str(cves)).columns
+    columns = ["period_end", "status", "sources_status", "source_counts", "counters"]
+    # Tables that aren't stored have all columns.
+    whole = run_log.run_entries(Tables(spark, small)).select(columns).orderBy("period_end").collect()
+    assert found.select(columns).orderBy("period_end").collect() == whole != []

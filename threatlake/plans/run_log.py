@@ -16,7 +16,7 @@ from threatlake.plans.quality import source_counts_table
 from threatlake.plans.report import run_id_of
 from threatlake.plans.runs import run_states
 from threatlake.plans.stores import new_run_token
-from threatlake.plans.tables import Tables, prepared_tables
+from threatlake.plans.tables import FEED_TABLES, Tables, prepared_tables
 from threatlake.session import default_store
 
 ENTRY_COLUMNS = (
@@ -24,6 +24,13 @@ ENTRY_COLUMNS = (
     "failed_sources array<string>, source_counts map<string, bigint>, counters map<string, bigint>, "
     "step_seconds map<string, double>, seconds double, baseline_period_end timestamp")
 
+#: What the states and counts of an entry need of the stored tables.
+COUNTED_COLUMNS = {
+    "fetch_id", "pos", "fetched_at", "run_date", "period_end", "cve_id", "published_date", "last_modified_date", "cvss_v3_severity",
+    "date_added", "due_date", "known_ransomware_campaign_use", "ip_address", "status", "url", "url_status", "ioc_type", "ioc_value",
+    "malware_printable", "first_seen", "name", "added_date", "group_name", "group_key", "discovered", "in_period",
+    "family", "prefix_len", "hi", "lo"}
+
 
 def entry_schema() -> T.StructType:
     return T.StructType.fromDDL(ENTRY_COLUMNS)
@@ -73,6 +80,7 @@ def read_run_log(spark: SparkSession, path: str) -> DataFrame:
 def run_log(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Log every run with its state, durations, counts and baseline, and return the log."""
     base = store or default_store(spark, root, "run_log")
-    t = prepared_tables(spark, root, f"{base}/tables/{new_run_token()}")
+    # Of the lookup answers only the run dates count.
+    t = prepared_tables(spark, root, f"{base}/tables/{new_run_token()}", feeds=FEED_TABLES, columns=COUNTED_COLUMNS)
     append_entries(run_entries(t), f"{base}/log")
     return read_run_log(spark, f"{base}/log")
